@@ -19,5 +19,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_curated(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """A curated table written by the publishing job, read back with its declared schema."""
-    return spark.read.schema(schemas.CURATED_TABLES[name]).parquet(table_dir)
+    """A curated table written by the publishing job, read back with its declared schema
+    and column order (partition columns included)."""
+    schema = schemas.CURATED_TABLES[name]
+    return spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
