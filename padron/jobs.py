@@ -11,7 +11,7 @@ under the session's work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,22 +49,27 @@ def publish_and_read(spark: SparkSession, df: DataFrame, out_dir: str, name: str
     return read_curated(spark, path, name)
 
 
-def curated_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six curated tables, built lazily from the raw inputs."""
-    grid = read_raw(spark, data_dir, "census_grid")
-    raw_deaths = read_raw(spark, data_dir, "death_records")
-    raw_facilities = read_raw(spark, data_dir, "health_facilities")
-    categories = read_raw(spark, data_dir, "cause_categories")
+def curated_builders(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the six curated tables from the raw inputs; each reads only the inputs
+    its table needs."""
+    def raw(name: str) -> DataFrame:
+        return read_raw(spark, data_dir, name)
+
     return {
-        "census": census.build_census(census.flatten_census(grid)),
-        "facilities": facilities.build_facilities(raw_facilities),
-        "departments": facilities.build_departments(raw_facilities),
-        "deaths": deaths.build_deaths(raw_deaths, categories),
-        "causes": deaths.build_causes(raw_deaths),
-        "provinces": deaths.provinces_from_deaths(raw_deaths),
+        "census": lambda: census.build_census(census.flatten_census(raw("census_grid"))),
+        "facilities": lambda: facilities.build_facilities(raw("health_facilities")),
+        "departments": lambda: facilities.build_departments(raw("health_facilities")),
+        "deaths": lambda: deaths.build_deaths(raw("death_records"), raw("cause_categories")),
+        "causes": lambda: deaths.build_causes(raw("death_records")),
+        "provinces": lambda: deaths.provinces_from_deaths(raw("death_records")),
     }
 
 
+def curated_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six curated tables, built lazily from the raw inputs."""
+    return {name: build() for name, build in curated_builders(spark, data_dir).items()}
+
+
 def publish_curated_tables(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Writes the six curated tables and reports each table's row count read back
@@ -81,6 +86,63 @@ def publish_curated_tables(spark: SparkSession, data_dir: str,
     return result
 
 
+# Sort order of the curated dimensions, written in this order and returned in it after the
+# read back (a Parquet read does not keep the order of the files).
+DIMENSION_ORDER = {
+    "departments": ["provincia_id", "id", "nombre"],
+    "causes": ["codigo", "clasificacion"],
+    "provinces": ["id", "nombre"],
+}
+
+
+def publish_one(spark: SparkSession, data_dir: str, name: str,
+                out_dir: str | None = None) -> DataFrame:
+    """Builds one curated table from the raw inputs, writes it under ``out_dir/name`` and
+    returns it as read back with its declared schema (dimensions in their sort order).
+
+    The death facts are written by year; the cause table fails to write if a described code
+    already equals the unknown-cause code.
+    """
+    out_dir = out_dir or work_dir(spark, name)
+    back = publish_and_read(spark, curated_builders(spark, data_dir)[name](), out_dir, name)
+    order = DIMENSION_ORDER.get(name)
+    return back.orderBy(*[F.asc_nulls_last(c) for c in order]) if order else back
+
+
+def publish_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the curated census table; returns it as read back."""
+    return publish_one(spark, data_dir, "census", out_dir)
+
+
+def publish_facilities(spark: SparkSession, data_dir: str,
+                       out_dir: str | None = None) -> DataFrame:
+    """Writes the curated facility table; returns it as read back."""
+    return publish_one(spark, data_dir, "facilities", out_dir)
+
+
+def publish_departments(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Writes the department table ordered by jurisdiction and key; returns it as read
+    back."""
+    return publish_one(spark, data_dir, "departments", out_dir)
+
+
+def publish_deaths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the death facts partitioned by year; returns them as read back."""
+    return publish_one(spark, data_dir, "deaths", out_dir)
+
+
+def publish_causes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the cause table ordered by code; returns it as read back."""
+    return publish_one(spark, data_dir, "causes", out_dir)
+
+
+def publish_provinces(spark: SparkSession, data_dir: str,
+                      out_dir: str | None = None) -> DataFrame:
+    """Writes the jurisdiction table ordered by id; returns it as read back."""
+    return publish_one(spark, data_dir, "provinces", out_dir)
+
+
 def _subquery_count(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS tabla, CAST(count(*) AS BIGINT) AS filas FROM ({sql})"
 
