@@ -26,8 +26,13 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def membership_flag(c: ColumnOrName, values: Iterable[str]) -> Column:
-    """True exactly when the value equals one of ``values``; null or unlisted gives false."""
-    return F.coalesce(_col(c).isin(list(values)), F.lit(False))
+    """True exactly when the value equals one of ``values``; null or unlisted gives false.
+
+    Written as a conjunction of a null test and an ``IN`` list (never null, since the list
+    holds no null), so a filter on the flag reaches the Parquet scan as pushed filters.
+    """
+    c = _col(c)
+    return c.isNotNull() & c.isin([v for v in values if v is not None])
 
 
 def recode_values(c: ColumnOrName, mapping: Mapping) -> Column:
