@@ -79,3 +79,6 @@ DEATH_YEARS = (2010, 2022)
 
 # Largest lookup, in rows, that may be broadcast to every task of a join with a fact table.
 BROADCAST_MAX_ROWS = 1_000_000
+
+# Inhabitants per which the death rate report counts deaths.
+RATE_BASE = 100_000

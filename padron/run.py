@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.plans import audits, census, deaths, facilities
+from padron.plans import audits, census, deaths, facilities, rates
 from padron.sources.tables import read_raw
 
 
@@ -263,6 +263,20 @@ def cause_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.cause_code_conflicts(_categories(spark, data_dir))
 
 
+# Rates --------------------------------------------------------------------------------------
+
+def coverage_share_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of inhabitants without coverage per census year and jurisdiction."""
+    return rates.coverage_share_by_province(_census(spark, data_dir),
+                                            _provinces(spark, data_dir))
+
+
+def death_rate_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per 100,000 inhabitants per census year and jurisdiction."""
+    return rates.death_rate_by_province(_deaths(spark, data_dir), _census(spark, data_dir),
+                                        _provinces(spark, data_dir))
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print("usage: python -m padron.run JOB DATA_DIR", file=sys.stderr)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from padron import run
-from padron.plans import census_sql, deaths_sql, facilities_sql
+from padron.plans import census_sql, deaths_sql, facilities_sql, rates_sql
 
 from compare import assert_same_rows
 
@@ -58,6 +58,9 @@ CASES = {
     "uncategorized_death_codes": (run.uncategorized_death_codes,
                                   deaths_sql.UNCATEGORIZED_DEATH_CODES),
     "cause_code_conflicts": (run.cause_code_conflicts, deaths_sql.CAUSE_CODE_CONFLICTS),
+    "coverage_share_by_province": (run.coverage_share_by_province,
+                                   rates_sql.COVERAGE_SHARE_BY_PROVINCE),
+    "death_rate_by_province": (run.death_rate_by_province, rates_sql.DEATH_RATE_BY_PROVINCE),
 }
 
 
