@@ -122,6 +122,53 @@ def coverage_by_age_band(census: DataFrame, provinces: DataFrame,
                          bands: Sequence[str] = defaults.AGE_BAND_LABELS) -> DataFrame:
     """Inhabitants with and without coverage per jurisdiction name and age band, for two
     census years, ordered by name and band."""
+    return (_coverage_by_band(census, provinces, years, covered, edges, bands)
+            .orderBy(F.asc_nulls_last("Provincia"), F.asc_nulls_last("Rango_etario")))
+
+
+def coverage_change_by_age_band(census: DataFrame, provinces: DataFrame,
+                                years: Sequence[int] = defaults.CENSUS_YEARS,
+                                covered: Sequence[str] = defaults.COVERED_LABELS,
+                                edges: Sequence[int] = defaults.AGE_BAND_EDGES,
+                                bands: Sequence[str] = defaults.AGE_BAND_LABELS) -> DataFrame:
+    """Change in inhabitants without coverage from the first to the second census year per
+    jurisdiction name and age band (``Provincia, Rango_etario,
+    Habitantes_sin_cobertura_en_<first>, Habitantes_sin_cobertura_en_<second>, Cambio``),
+    largest rise first, then by name and band."""
+    before, after = (f"Habitantes_sin_cobertura_en_{year}" for year in years)
+    return (_coverage_by_band(census, provinces, years, covered, edges, bands)
+            .select("Provincia", "Rango_etario", before, after,
+                    (F.col(after) - F.col(before)).alias("Cambio"))
+            .orderBy(F.desc_nulls_last("Cambio"), F.asc_nulls_last("Provincia"),
+                     F.asc_nulls_last("Rango_etario")))
+
+
+def coverage_by_sex(census: DataFrame, provinces: DataFrame,
+                    covered: Sequence[str] = defaults.COVERED_LABELS) -> DataFrame:
+    """Inhabitants with and without coverage per census year, jurisdiction name and sex
+    (``anio, nombre, sexo, con_cobertura, sin_cobertura``), ordered by year, name and sex.
+
+    The census is summed per year, jurisdiction, sex and coverage flag before it meets the
+    names, so the join is between aggregates bounded by the curated grain.
+    """
+    flagged = (census.groupBy("anio", "provincia", "sexo",
+                              membership_flag("cobertura_medica", covered).alias("_cubierto"))
+               .agg(F.sum("cantidad").alias("_cantidad")))
+
+    def total(is_covered: bool):
+        cond = F.col("_cubierto") == F.lit(is_covered)
+        return F.sum(F.when(cond, F.col("_cantidad")).otherwise(F.lit(0))).cast("bigint")
+
+    return (_with_names(flagged, provinces)
+            .groupBy("anio", "nombre", "sexo")
+            .agg(total(True).alias("con_cobertura"), total(False).alias("sin_cobertura"))
+            .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre"),
+                     F.asc_nulls_last("sexo")))
+
+
+def _coverage_by_band(census: DataFrame, provinces: DataFrame, years: Sequence[int],
+                      covered: Sequence[str], edges: Sequence[int],
+                      bands: Sequence[str]) -> DataFrame:
     first, second = years
     rows = _with_names(census, provinces).select(
         F.col("nombre").alias("Provincia"),
@@ -137,8 +184,7 @@ def coverage_by_age_band(census: DataFrame, provinces: DataFrame,
             .agg(total(first, True).alias(f"Habitantes_con_cobertura_en_{first}"),
                  total(first, False).alias(f"Habitantes_sin_cobertura_en_{first}"),
                  total(second, True).alias(f"Habitantes_con_cobertura_en_{second}"),
-                 total(second, False).alias(f"Habitantes_sin_cobertura_en_{second}"))
-            .orderBy(F.asc_nulls_last("Provincia"), F.asc_nulls_last("Rango_etario")))
+                 total(second, False).alias(f"Habitantes_sin_cobertura_en_{second}")))
 
 
 def population_by_province(census: DataFrame, provinces: DataFrame) -> DataFrame:

@@ -142,6 +142,16 @@ def deaths_by_category_year(deaths: DataFrame) -> DataFrame:
                      F.asc_nulls_last("categoria_defuncion")))
 
 
+def deaths_by_age_group_and_sex(deaths: DataFrame) -> DataFrame:
+    """Deaths per year, age group and sex of the curated facts
+    (``anio, grupo_edad, sexo, cantidad``), ordered by year, age group and sex; null values
+    form groups of their own."""
+    return (deaths.groupBy("anio", "grupo_edad", "sexo")
+            .agg(F.sum("cantidad").cast("bigint").alias("cantidad"))
+            .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("grupo_edad"),
+                     F.asc_nulls_last("sexo")))
+
+
 def category_peak_rank(series: DataFrame) -> DataFrame:
     """Categories ranked by their peak yearly count (``categoria_defuncion, peak, rank``)."""
     return rank_by_peak(series, "categoria_defuncion", "cantidad")

@@ -141,3 +141,10 @@ SELECT codigo_def, CAST(count(*) AS BIGINT) AS filas,
             AS BIGINT) AS categorias
 FROM cause_categories GROUP BY codigo_def HAVING count(*) >= 2
 """
+
+# Deaths per year, age group and sex of the curated facts.
+DEATHS_BY_AGE_GROUP_AND_SEX = DEATH_STEPS + """
+SELECT anio, grupo_edad, sexo, CAST(sum(cantidad) AS BIGINT) AS cantidad
+FROM deaths GROUP BY anio, grupo_edad, sexo
+ORDER BY anio, grupo_edad, sexo
+"""

@@ -17,7 +17,7 @@ provinces AS (
 )"""
 
 
-def _facility_steps(padded: bool) -> str:
+def facility_steps(padded: bool) -> str:
     key = ("lpad(CAST(provincia_id AS VARCHAR), 2, '0') || lpad(CAST(departamento_id AS VARCHAR), 3, '0')"
            if padded else "CAST(provincia_id AS VARCHAR) || CAST(departamento_id AS VARCHAR)")
     return f"""
@@ -51,29 +51,29 @@ WITH facilities AS (
 """
 
 
-BUILD_FACILITIES = _facility_steps(True) + """
+BUILD_FACILITIES = facility_steps(True) + """
 SELECT id, nombre, id_departamento, es_publico, terapia_intensiva FROM facilities
 """
 
-BUILD_DEPARTMENTS = _facility_steps(True) + """
+BUILD_DEPARTMENTS = facility_steps(True) + """
 SELECT id, provincia_id, nombre FROM departments ORDER BY provincia_id, id, nombre
 """
 
-ICU_BY_FUNDING = _facility_steps(True) + """
+ICU_BY_FUNDING = facility_steps(True) + """
 SELECT provincia, financiamiento, cantidad FROM icu ORDER BY provincia, financiamiento
 """
 
-ICU_BY_FUNDING_UNPADDED_KEYS = _facility_steps(False) + """
+ICU_BY_FUNDING_UNPADDED_KEYS = facility_steps(False) + """
 SELECT provincia, financiamiento, cantidad FROM icu ORDER BY provincia, financiamiento
 """
 
-ICU_SELECTED_PROVINCES = _facility_steps(True) + """
+ICU_SELECTED_PROVINCES = facility_steps(True) + """
 SELECT provincia, financiamiento, cantidad FROM icu
 WHERE provincia IN ('Buenos Aires', 'Ciudad Autónoma de Buenos Aires', 'Santa Fe')
 ORDER BY provincia, financiamiento
 """
 
-ICU_FACILITIES_UNMATCHED = _facility_steps(True) + """
+ICU_FACILITIES_UNMATCHED = facility_steps(True) + """
 SELECT f.id, f.nombre, f.id_departamento,
        CASE WHEN f.id_departamento IS NULL THEN 'sin_clave'
             WHEN NOT EXISTS (SELECT 1 FROM departments d WHERE d.id = f.id_departamento)

@@ -2,6 +2,7 @@
 registered as views under their own names. The tests compare the Spark plans with them."""
 
 from padron.plans.census_sql import CENSUS_STEPS
+from padron.plans.facilities_sql import facility_steps
 
 # Share of inhabitants without coverage per census year and jurisdiction name.
 COVERAGE_SHARE_BY_PROVINCE = CENSUS_STEPS + """
@@ -48,3 +49,22 @@ SELECT anio, nombre, defunciones, habitantes,
            AS tasa
 FROM totals ORDER BY anio, nombre
 """
+
+# Intensive-care facilities per 100,000 inhabitants of the latest census, per jurisdiction
+# name and funding label; the facility steps continue the census steps' WITH list.
+ICU_PER_INHABITANT = CENSUS_STEPS + ", " + facility_steps(True).strip().removeprefix("WITH") + """
+, latest AS (
+    SELECT max(anio) AS anio FROM census_table
+), living_latest AS (
+    SELECT p.nombre AS provincia, max(c.anio) AS anio_censo,
+           CAST(sum(c.cantidad) AS BIGINT) AS habitantes
+    FROM census_table c JOIN death_provinces p ON c.provincia = p.id
+    WHERE c.anio = (SELECT anio FROM latest)
+    GROUP BY p.nombre
+)
+SELECT i.provincia, i.financiamiento, i.cantidad, l.anio_censo, l.habitantes,
+       CASE WHEN l.habitantes <> 0 THEN CAST(i.cantidad AS DOUBLE) * 100000.0 / l.habitantes END
+           AS tasa
+FROM icu i LEFT JOIN living_latest l ON l.provincia = i.provincia
+ORDER BY i.provincia, i.financiamiento
+"""

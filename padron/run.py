@@ -104,6 +104,17 @@ def coverage_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.coverage_by_age_band(_census(spark, data_dir), _provinces(spark, data_dir))
 
 
+def coverage_change_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in inhabitants without coverage per jurisdiction and age band."""
+    return census.coverage_change_by_age_band(_census(spark, data_dir),
+                                              _provinces(spark, data_dir))
+
+
+def coverage_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inhabitants with and without coverage per year, jurisdiction and sex."""
+    return census.coverage_by_sex(_census(spark, data_dir), _provinces(spark, data_dir))
+
+
 def population_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Census population per year and jurisdiction name."""
     return census.population_by_province(_census(spark, data_dir), _provinces(spark, data_dir))
@@ -217,6 +228,11 @@ def deaths_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(spark, data_dir)
 
 
+def deaths_by_age_group_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per year, age group and sex."""
+    return deaths.deaths_by_age_group_and_sex(_deaths(spark, data_dir))
+
+
 def category_peak_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cause categories ranked by peak yearly deaths."""
     return deaths.category_peak_rank(_series(spark, data_dir))
@@ -277,6 +293,12 @@ def death_rate_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _provinces(spark, data_dir))
 
 
+def icu_per_inhabitant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intensive-care facilities per 100,000 inhabitants of the latest census."""
+    return rates.icu_per_inhabitant(icu_by_funding(spark, data_dir), _census(spark, data_dir),
+                                    _provinces(spark, data_dir))
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print("usage: python -m padron.run JOB DATA_DIR", file=sys.stderr)

@@ -61,6 +61,12 @@ CASES = {
     "coverage_share_by_province": (run.coverage_share_by_province,
                                    rates_sql.COVERAGE_SHARE_BY_PROVINCE),
     "death_rate_by_province": (run.death_rate_by_province, rates_sql.DEATH_RATE_BY_PROVINCE),
+    "icu_per_inhabitant": (run.icu_per_inhabitant, rates_sql.ICU_PER_INHABITANT),
+    "coverage_change_by_age_band": (run.coverage_change_by_age_band,
+                                    census_sql.COVERAGE_CHANGE_BY_AGE_BAND),
+    "coverage_by_sex": (run.coverage_by_sex, census_sql.COVERAGE_BY_SEX),
+    "deaths_by_age_group_and_sex": (run.deaths_by_age_group_and_sex,
+                                    deaths_sql.DEATHS_BY_AGE_GROUP_AND_SEX),
 }
 
 

@@ -1,10 +1,10 @@
-"""Hand-worked inputs of the rate reports, with a jurisdiction of zero population, one
-without census counts and a null count."""
+"""Hand-worked inputs of the rate and breakdown reports, with a jurisdiction of zero
+population, one without census counts, a null count and a null coverage label."""
 
 from pyspark.sql import Row
 
 from padron import schemas
-from padron.plans import rates
+from padron.plans import census, deaths, rates
 
 COVERED = "Programas o planes estatales de salud"
 
@@ -63,3 +63,78 @@ def test_death_rate(spark):
         Row(anio=2010, nombre="Sur", defunciones=2, habitantes=0, tasa=None),
         Row(anio=2022, nombre="Norte", defunciones=5, habitantes=50, tasa=10000.0),
     ]
+
+
+def _icu(spark):
+    rows = [("Norte", "estatal", 2), ("Norte", "privado", 1), ("Sur", "privado", 3),
+            ("Oeste", "estatal", 4)]
+    return spark.createDataFrame(rows, "provincia string, financiamiento string, cantidad long")
+
+
+def test_icu_per_inhabitant_uses_latest_census(spark):
+    out = rates.icu_per_inhabitant(_icu(spark), _census(spark), _provinces(spark)).collect()
+    # 2022 is the latest year; only Norte has inhabitants there.
+    assert out == [
+        Row(provincia="Norte", financiamiento="estatal", cantidad=2, anio_censo=2022,
+            habitantes=50, tasa=4000.0),
+        Row(provincia="Norte", financiamiento="privado", cantidad=1, anio_censo=2022,
+            habitantes=50, tasa=2000.0),
+        Row(provincia="Oeste", financiamiento="estatal", cantidad=4, anio_censo=None,
+            habitantes=None, tasa=None),
+        Row(provincia="Sur", financiamiento="privado", cantidad=3, anio_censo=None,
+            habitantes=None, tasa=None),
+    ]
+
+
+def test_icu_per_inhabitant_given_year(spark):
+    out = rates.icu_per_inhabitant(_icu(spark), _census(spark), _provinces(spark),
+                                   year=2010).collect()
+    by_name = {(r.provincia, r.financiamiento): (r.habitantes, r.tasa) for r in out}
+    assert by_name == {
+        ("Norte", "estatal"): (50, 4000.0),
+        ("Norte", "privado"): (50, 2000.0),
+        ("Sur", "privado"): (0, None),
+        ("Oeste", "estatal"): (None, None),
+    }
+
+
+def test_coverage_by_sex(spark):
+    out = census.coverage_by_sex(_census(spark), _provinces(spark)).collect()
+    assert out == [
+        Row(anio=2001, nombre="Norte", sexo="Varón", con_cobertura=999, sin_cobertura=0),
+        Row(anio=2010, nombre="Este", sexo="Varón", con_cobertura=0, sin_cobertura=None),
+        Row(anio=2010, nombre="Norte", sexo="Mujer", con_cobertura=0, sin_cobertura=20),
+        Row(anio=2010, nombre="Norte", sexo="Varón", con_cobertura=30, sin_cobertura=0),
+        Row(anio=2010, nombre="Sur", sexo="Varón", con_cobertura=0, sin_cobertura=0),
+        Row(anio=2022, nombre="Norte", sexo="Varón", con_cobertura=50, sin_cobertura=0),
+    ]
+
+
+def test_coverage_change_by_age_band(spark):
+    out = census.coverage_change_by_age_band(_census(spark), _provinces(spark)).collect()
+    assert out == [
+        Row(Provincia="Sur", Rango_etario="0 a 14", Habitantes_sin_cobertura_en_2010=0,
+            Habitantes_sin_cobertura_en_2022=0, Cambio=0),
+        Row(Provincia="Norte", Rango_etario="0 a 14", Habitantes_sin_cobertura_en_2010=20,
+            Habitantes_sin_cobertura_en_2022=0, Cambio=-20),
+        Row(Provincia="Este", Rango_etario="0 a 14", Habitantes_sin_cobertura_en_2010=None,
+            Habitantes_sin_cobertura_en_2022=0, Cambio=None),
+    ]
+
+
+def test_deaths_by_age_group_and_sex(spark):
+    rows = [
+        (2010, 2, "I10", "Circulatorio", "masculino", "75 o más", 3),
+        (2010, 6, "J18", "Respiratorio", "masculino", "75 o más", 2),
+        (2010, 2, "I10", "Circulatorio", None, "75 o más", 1),
+        (2010, 2, "I10", "Circulatorio", "femenino", None, 4),
+        (2022, 2, "I10", "Circulatorio", "femenino", "0 a 14", None),
+    ]
+    out = deaths.deaths_by_age_group_and_sex(
+        spark.createDataFrame(rows, schemas.DEATHS)).collect()
+    assert out == [
+        Row(anio=2010, grupo_edad="75 o más", sexo="masculino", cantidad=5),
+        Row(anio=2010, grupo_edad="75 o más", sexo=None, cantidad=1),
+        Row(anio=2010, grupo_edad=None, sexo="femenino", cantidad=4),
+        Row(anio=2022, grupo_edad="0 a 14", sexo="femenino", cantidad=None),
+    ]
