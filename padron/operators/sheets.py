@@ -6,8 +6,9 @@ a ``total`` terminator row). These operators recover that structure from rows of
 ``(path, sheet, sheet_index, row_idx, cells)`` without walking a cursor:
 
 * one shuffle puts every row of a workbook in one partition (hash on ``path``);
-* one window order, ``row_idx`` within ``path``, carries the latest marker downwards and
-  counts the terminators above each row; all windows share it, so there is a single sort.
+* one window order, ``row_idx`` within ``path``, carries the latest marker downwards; the
+  terminators above each row are counted within its section, ``(path, seq)``, which the
+  same partitioning already clusters, so no second shuffle is needed.
 
 A window partition is one sheet, which the workbook format caps at 1,048,576 rows, so no
 partition grows with the number of workbooks. Row numbers may have gaps (blank rows omitted)
@@ -85,7 +86,6 @@ def annotate_sheet_rows(grid: DataFrame, marker: str = defaults.SECTION_MARKER,
     * ``label``: cell 1 of the first section's label row of the row's block.
     """
     upto = _by_row().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = _by_row().rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("path")
 
     rows = (first_sheet(grid, sheet_index)
@@ -103,23 +103,21 @@ def annotate_sheet_rows(grid: DataFrame, marker: str = defaults.SECTION_MARKER,
     is_term = ((F.col("row_idx") >= first_data)
                & F.coalesce(normalize_text(cell(2)) == F.lit(terminator), F.lit(False)))
     rows = rows.where(F.col("_section").isNotNull()).select(
-        "path", "row_idx", "cells", "is_marker", "seq",
+        "path", "row_idx", "cells", "seq",
         F.col("_section.section_row").alias("section_row"),
         F.col("_section.provincia").alias("provincia"),
         is_term.alias("is_term"),
     )
+    # A section is the rows sharing ``seq``; hash partitioning on ``path`` already clusters
+    # them, so this window adds a local sort but no exchange.
+    in_section = _by_row("seq").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.select(
         "*",
-        F.coalesce(F.sum(F.col("is_term").cast("int")).over(before), F.lit(0))
+        F.coalesce(F.sum(F.col("is_term").cast("int")).over(in_section), F.lit(0))
         .alias("_terms_before"),
-        F.last(F.when(F.col("is_term"), F.col("row_idx")), ignorenulls=True).over(before)
+        F.last(F.when(F.col("is_term"), F.col("row_idx")), ignorenulls=True).over(in_section)
         .alias("_prev_term"),
     )
-    rows = rows.select(
-        "*",
-        F.last(F.when(F.col("is_marker"), F.col("_terms_before")), ignorenulls=True)
-        .over(upto).alias("_terms_at_marker"),
-    )
     anio = year_from_path(F.col("path"))
     label_row = ((F.col("row_idx") == F.col("section_row") + F.lit(data_offset - 1))
                  | (F.col("_prev_term") == F.col("row_idx") - F.lit(1)))
@@ -131,7 +129,7 @@ def annotate_sheet_rows(grid: DataFrame, marker: str = defaults.SECTION_MARKER,
         anio.alias("anio"),
         blocks_for_year(anio, blocks_by_year, default_blocks).alias("n_blocks"),
         (F.col("row_idx") >= F.col("section_row") + F.lit(data_offset - 1)).alias("in_blocks"),
-        (F.col("_terms_before") - F.col("_terms_at_marker")).cast("int").alias("block"),
+        F.col("_terms_before").cast("int").alias("block"),
         kind.alias("kind"),
     )
     rows = rows.withColumn(
