@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron import defaults
-from padron.functions.columns import membership_flag
+from padron.functions.columns import band_values, membership_flag
 
 
 def _ratio(numerator: str, denominator: str, scale: float = 1.0) -> Column:
@@ -100,3 +100,35 @@ def icu_per_inhabitant(icu: DataFrame, census: DataFrame, provinces: DataFrame,
             .select("provincia", "financiamiento", "cantidad", "anio_censo", "habitantes",
                     _ratio("cantidad", "habitantes", float(per)).alias("tasa"))
             .orderBy(F.asc_nulls_last("provincia"), F.asc_nulls_last("financiamiento")))
+
+
+def death_rate_by_age_band(deaths: DataFrame, census: DataFrame, provinces: DataFrame,
+                           years: Sequence[int] = defaults.CENSUS_YEARS,
+                           per: int = defaults.RATE_BASE,
+                           edges: Sequence[int] = defaults.AGE_BAND_EDGES,
+                           bands: Sequence[str] = defaults.AGE_BAND_LABELS) -> DataFrame:
+    """Deaths per ``per`` inhabitants per census year, jurisdiction name and age band
+    (``anio, nombre, Rango_etario, defunciones, habitantes, tasa``), ordered by year, name
+    and band.
+
+    The census ages are banded with the labels the death records use for their age groups,
+    so the two meet on equal labels; a death group without such a label (unspecified or
+    null) and a band without deaths in the year have no row.
+    """
+    listed = list(years)
+    died = (deaths.where(F.col("anio").isin(listed))
+            .groupBy("anio", F.col("provincia_id").alias("provincia"),
+                     F.col("grupo_edad").alias("Rango_etario"))
+            .agg(F.sum("cantidad").alias("_defunciones")))
+    living = (census.where(F.col("anio").isin(listed))
+              .groupBy("anio", "provincia",
+                       band_values("edad", edges, bands).alias("Rango_etario"))
+              .agg(F.sum("cantidad").alias("_habitantes")))
+    rows = (died.join(living, ["anio", "provincia", "Rango_etario"], "inner")
+            .join(_names(provinces), "provincia", "inner"))
+    return (rows.groupBy("anio", "nombre", "Rango_etario")
+            .agg(F.sum("_defunciones").cast("bigint").alias("defunciones"),
+                 F.sum("_habitantes").cast("bigint").alias("habitantes"))
+            .withColumn("tasa", _ratio("defunciones", "habitantes", float(per)))
+            .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre"),
+                     F.asc_nulls_last("Rango_etario")))

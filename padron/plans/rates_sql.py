@@ -2,6 +2,7 @@
 registered as views under their own names. The tests compare the Spark plans with them."""
 
 from padron.plans.census_sql import CENSUS_STEPS
+from padron.plans.deaths_sql import DEATH_STEPS
 from padron.plans.facilities_sql import facility_steps
 
 # Share of inhabitants without coverage per census year and jurisdiction name.
@@ -68,3 +69,34 @@ SELECT i.provincia, i.financiamiento, i.cantidad, l.anio_censo, l.habitantes,
 FROM icu i LEFT JOIN living_latest l ON l.provincia = i.provincia
 ORDER BY i.provincia, i.financiamiento
 """
+
+# Deaths per 100,000 inhabitants per census year, jurisdiction name and age band; the death
+# steps continue the census steps' WITH list.
+DEATH_RATE_BY_AGE_BAND = CENSUS_STEPS + ", " + DEATH_STEPS.strip().removeprefix("WITH") + """
+, died AS (
+    SELECT anio, provincia_id AS provincia, grupo_edad AS Rango_etario,
+           sum(cantidad) AS defunciones
+    FROM deaths WHERE anio IN (2010, 2022) GROUP BY ALL
+), living AS (
+    SELECT anio, provincia,
+           CASE WHEN edad < 15 THEN '0 a 14'
+                WHEN edad < 35 THEN '15 a 34'
+                WHEN edad < 55 THEN '35 a 54'
+                WHEN edad < 75 THEN '55 a 74'
+                WHEN edad >= 75 THEN '75 o más' END AS Rango_etario,
+           sum(cantidad) AS habitantes
+    FROM census_table WHERE anio IN (2010, 2022) GROUP BY ALL
+), totals AS (
+    SELECT d.anio, p.nombre, d.Rango_etario, CAST(sum(d.defunciones) AS BIGINT) AS defunciones,
+           CAST(sum(l.habitantes) AS BIGINT) AS habitantes
+    FROM died d
+    JOIN living l ON l.anio = d.anio AND l.provincia = d.provincia
+                 AND l.Rango_etario = d.Rango_etario
+    JOIN death_provinces p ON p.id = d.provincia
+    GROUP BY d.anio, p.nombre, d.Rango_etario
+)
+SELECT anio, nombre, Rango_etario, defunciones, habitantes,
+       CASE WHEN habitantes <> 0 THEN CAST(defunciones AS DOUBLE) * 100000.0 / habitantes END
+           AS tasa
+FROM totals ORDER BY anio, nombre, Rango_etario
+"""

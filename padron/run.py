@@ -299,6 +299,12 @@ def icu_per_inhabitant(spark: SparkSession, data_dir: str) -> DataFrame:
                                     _provinces(spark, data_dir))
 
 
+def death_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per 100,000 inhabitants per census year, jurisdiction and age band."""
+    return rates.death_rate_by_age_band(_deaths(spark, data_dir), _census(spark, data_dir),
+                                        _provinces(spark, data_dir))
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print("usage: python -m padron.run JOB DATA_DIR", file=sys.stderr)

@@ -138,3 +138,24 @@ def test_deaths_by_age_group_and_sex(spark):
         Row(anio=2010, grupo_edad=None, sexo="femenino", cantidad=4),
         Row(anio=2022, grupo_edad="0 a 14", sexo="femenino", cantidad=None),
     ]
+
+
+def test_death_rate_by_age_band(spark):
+    rows = [
+        (2010, 2, "I10", "Circulatorio", "masculino", "0 a 14", 3),
+        (2010, 2, "I10", "Circulatorio", "femenino", "0 a 14", 2),
+        (2010, 2, "I10", "Circulatorio", "femenino", "Sin especificar", 9),
+        (2010, 2, "I10", "Circulatorio", "femenino", None, 9),
+        (2010, 2, "I10", "Circulatorio", "femenino", "75 o más", 1),
+        (2010, 6, "I10", "Circulatorio", "masculino", "0 a 14", 1),
+        (2015, 2, "I10", "Circulatorio", "masculino", "0 a 14", 7),
+    ]
+    out = rates.death_rate_by_age_band(spark.createDataFrame(rows, schemas.DEATHS),
+                                       _census(spark), _provinces(spark)).collect()
+    # Only the "0 a 14" band has census inhabitants in 2010; 2015 is no census year.
+    assert out == [
+        Row(anio=2010, nombre="Norte", Rango_etario="0 a 14", defunciones=5, habitantes=50,
+            tasa=10000.0),
+        Row(anio=2010, nombre="Sur", Rango_etario="0 a 14", defunciones=1, habitantes=0,
+            tasa=None),
+    ]
