@@ -12,6 +12,7 @@ under the session's work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,22 @@ def publish_and_read(spark: SparkSession, df: DataFrame, out_dir: str, name: str
     return read_curated(spark, path, name)
 
 
+def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame],
+                out_dir: str) -> dict[str, DataFrame]:
+    """Publishes several tables under ``out_dir`` and reads each back, as in
+    ``publish_and_read``.
+
+    The writes are independent Spark jobs, so they are submitted together from driver
+    threads and the scheduler runs their tasks side by side: the small dimensions fill the
+    cores the large facts leave idle, and the whole takes about as long as the largest
+    table. A failed write raises once all writes have ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        pending = {name: pool.submit(publish_and_read, spark, df, out_dir, name)
+                   for name, df in tables.items()}
+        return {name: future.result() for name, future in pending.items()}
+
+
 def curated_builders(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """Builders of the six curated tables from the raw inputs; each reads only the inputs
     its table needs."""
@@ -76,8 +93,7 @@ def publish_curated_tables(spark: SparkSession, data_dir: str,
     (``tabla, filas``)."""
     out_dir = out_dir or work_dir(spark, "curated")
     counts = []
-    for name, table in curated_tables(spark, data_dir).items():
-        back = publish_and_read(spark, table, out_dir, name)
+    for name, back in publish_all(spark, curated_tables(spark, data_dir), out_dir).items():
         counts.append(back.agg(F.count(F.lit(1)).alias("filas"))
                       .select(F.lit(name).alias("tabla"), "filas"))
     result = counts[0]
@@ -161,11 +177,11 @@ PUBLISHED_ROW_COUNTS_SQL = "\nUNION ALL\n".join([
 def _census_and_provinces(spark: SparkSession, data_dir: str, out_dir: str):
     grid = read_raw(spark, data_dir, "census_grid")
     raw_deaths = read_raw(spark, data_dir, "death_records")
-    table = publish_and_read(spark, census.build_census(census.flatten_census(grid)),
-                             out_dir, "census")
-    provinces = publish_and_read(spark, deaths.provinces_from_deaths(raw_deaths),
-                                 out_dir, "provinces")
-    return table, provinces
+    written = publish_all(spark, {
+        "census": census.build_census(census.flatten_census(grid)),
+        "provinces": deaths.provinces_from_deaths(raw_deaths),
+    }, out_dir)
+    return written["census"], written["provinces"]
 
 
 def census_coverage_job(spark: SparkSession, data_dir: str,
@@ -197,19 +213,25 @@ def facility_icu_job(spark: SparkSession, data_dir: str,
     out_dir = out_dir or work_dir(spark, "facility-icu")
     raw = read_raw(spark, data_dir, "health_facilities")
     raw_deaths = read_raw(spark, data_dir, "death_records")
-    table = publish_and_read(spark, facilities.build_facilities(raw), out_dir, "facilities")
-    depts = publish_and_read(spark, facilities.build_departments(raw), out_dir, "departments")
-    provinces = publish_and_read(spark, deaths.provinces_from_deaths(raw_deaths), out_dir,
-                                 "provinces")
-    report = facilities.icu_by_funding(table, depts, provinces)
+    written = publish_all(spark, {
+        "facilities": facilities.build_facilities(raw),
+        "departments": facilities.build_departments(raw),
+        "provinces": deaths.provinces_from_deaths(raw_deaths),
+    }, out_dir)
+    report = facilities.icu_by_funding(written["facilities"], written["departments"],
+                                       written["provinces"])
     publish(facilities.icu_selected_provinces(report, names), f"{out_dir}/icu_selected_provinces")
     return report
 
 
-def _deaths_published(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def _curated_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir, "death_records")
     categories = read_raw(spark, data_dir, "cause_categories")
-    return publish_and_read(spark, deaths.build_deaths(raw, categories), out_dir, "deaths")
+    return deaths.build_deaths(raw, categories)
+
+
+def _deaths_published(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    return publish_and_read(spark, _curated_deaths(spark, data_dir), out_dir, "deaths")
 
 
 def death_cause_change_job(spark: SparkSession, data_dir: str,
@@ -218,10 +240,13 @@ def death_cause_change_job(spark: SparkSession, data_dir: str,
     description between the two compared years."""
     out_dir = out_dir or work_dir(spark, "death-cause-change")
     raw = read_raw(spark, data_dir, "death_records")
-    facts = _deaths_published(spark, data_dir, out_dir)
-    causes = publish_and_read(spark, deaths.build_causes(raw), out_dir, "causes")
-    publish_and_read(spark, deaths.provinces_from_deaths(raw), out_dir, "provinces")
-    return deaths.cause_change(deaths.deaths_by_cause_periods(facts, causes))
+    written = publish_all(spark, {
+        "deaths": _curated_deaths(spark, data_dir),
+        "causes": deaths.build_causes(raw),
+        "provinces": deaths.provinces_from_deaths(raw),
+    }, out_dir)
+    return deaths.cause_change(deaths.deaths_by_cause_periods(written["deaths"],
+                                                              written["causes"]))
 
 
 def death_trend_job(spark: SparkSession, data_dir: str,

@@ -68,6 +68,22 @@ def test_cause_table_fails_on_existing_unknown_code(spark, tmp_path):
         jobs.publish_causes(spark, str(folder), str(tmp_path / "out")).collect()
 
 
+def test_concurrent_publish_raises_a_failed_write_and_finishes_the_others(spark, tmp_path):
+    from padron.plans import deaths
+
+    # A described A00 code is made up for the test: it collides with the unknown-cause code.
+    raw = spark.createDataFrame([
+        Row(anio=2010, jurisdiccion_de_residencia_id=2, jurisdicion_residencia_nombre="X",
+            cie10_causa_id="A00", cie10_clasificacion="Cólera", Sexo="1",
+            grupo_edad="01", cantidad=3),
+    ], schemas.DEATH_RECORDS)
+    out = tmp_path / "out"
+    with pytest.raises(Exception, match="unknown member"):
+        jobs.publish_all(spark, {"causes": deaths.build_causes(raw),
+                                 "provinces": deaths.provinces_from_deaths(raw)}, str(out))
+    assert spark.read.parquet(str(out / "provinces")).collect() == [Row(id=2, nombre="X")]
+
+
 def test_published_row_counts(spark, small_dir, tmp_path):
     report = jobs.publish_curated_tables(spark, small_dir, str(tmp_path))
     assert_same_rows(report, jobs.PUBLISHED_ROW_COUNTS_SQL, small_dir)
