@@ -38,7 +38,9 @@ def cell(i: int) -> Column:
 
 
 def _by_row(*extra: str) -> Window:
-    return Window.partitionBy("path", *extra).orderBy("row_idx")
+    # The year is a function of the path, so partitioning by both gives the same groups
+    # while letting a filter on the year pass below the windows to the scan.
+    return Window.partitionBy("path", "anio", *extra).orderBy("row_idx")
 
 
 def first_sheet(grid: DataFrame, sheet_index: int = 0) -> DataFrame:
@@ -86,10 +88,10 @@ def annotate_sheet_rows(grid: DataFrame, marker: str = defaults.SECTION_MARKER,
     * ``label``: cell 1 of the first section's label row of the row's block.
     """
     upto = _by_row().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("path")
+    whole = Window.partitionBy("path", "anio")
 
     rows = (first_sheet(grid, sheet_index)
-            .select("path", "row_idx", "cells",
+            .select("path", "row_idx", "cells", year_from_path(F.col("path")).alias("anio"),
                     contains_text(cell(1), marker).alias("is_marker")))
     marker_info = F.struct(F.col("row_idx").alias("section_row"),
                            token_as_int(cell(1), 2).alias("provincia"))
@@ -103,7 +105,7 @@ def annotate_sheet_rows(grid: DataFrame, marker: str = defaults.SECTION_MARKER,
     is_term = ((F.col("row_idx") >= first_data)
                & F.coalesce(normalize_text(cell(2)) == F.lit(terminator), F.lit(False)))
     rows = rows.where(F.col("_section").isNotNull()).select(
-        "path", "row_idx", "cells", "seq",
+        "path", "row_idx", "cells", "anio", "seq",
         F.col("_section.section_row").alias("section_row"),
         F.col("_section.provincia").alias("provincia"),
         is_term.alias("is_term"),
@@ -118,7 +120,7 @@ def annotate_sheet_rows(grid: DataFrame, marker: str = defaults.SECTION_MARKER,
         F.last(F.when(F.col("is_term"), F.col("row_idx")), ignorenulls=True).over(in_section)
         .alias("_prev_term"),
     )
-    anio = year_from_path(F.col("path"))
+    anio = F.col("anio")
     label_row = ((F.col("row_idx") == F.col("section_row") + F.lit(data_offset - 1))
                  | (F.col("_prev_term") == F.col("row_idx") - F.lit(1)))
     kind = (F.when(F.col("is_term"), F.lit("terminator"))

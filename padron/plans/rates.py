@@ -74,25 +74,22 @@ def death_rate_by_province(deaths: DataFrame, census: DataFrame, provinces: Data
 
 
 def icu_per_inhabitant(icu: DataFrame, census: DataFrame, provinces: DataFrame,
-                       year: int | None = None, per: int = defaults.RATE_BASE) -> DataFrame:
+                       year: int = max(defaults.CENSUS_YEARS),
+                       per: int = defaults.RATE_BASE) -> DataFrame:
     """Intensive-care facilities per ``per`` inhabitants, per jurisdiction name and funding
     label (``provincia, financiamiento, cantidad, anio_censo, habitantes, tasa``), ordered by
     name and label.
 
     ``icu`` is the intensive-care report (``provincia, financiamiento, cantidad``). The
-    population is that of census ``year``, by default the latest year in the census. Every
-    row of the report stays; a jurisdiction without census count there has null population
-    and rate. The latest year is found by a one-row aggregate that joins the yearly sums on
-    equality, so nothing leaves the cluster to pick it.
+    population is that of census ``year``, by default the later of the compared census
+    years. Every row of the report stays; a jurisdiction without census count in that year
+    has null population and rate. The year filter reaches the census sheets before they are
+    flattened, so only that year's workbooks are processed.
     """
-    living = (census.groupBy("anio", "provincia")
-              .agg(F.sum("cantidad").alias("_habitantes")))
-    if year is None:
-        chosen = living.agg(F.max("anio").alias("anio"))
-        living = living.join(chosen, "anio", "left_semi")
-    else:
-        living = living.where(F.col("anio") == F.lit(year))
-    population = (living.join(_names(provinces), "provincia", "inner")
+    population = (census.where(F.col("anio") == F.lit(year))
+                  .groupBy("anio", "provincia")
+                  .agg(F.sum("cantidad").alias("_habitantes"))
+                  .join(_names(provinces), "provincia", "inner")
                   .groupBy(F.col("nombre").alias("provincia"))
                   .agg(F.max("anio").alias("anio_censo"),
                        F.sum("_habitantes").cast("bigint").alias("habitantes")))

@@ -51,16 +51,14 @@ SELECT anio, nombre, defunciones, habitantes,
 FROM totals ORDER BY anio, nombre
 """
 
-# Intensive-care facilities per 100,000 inhabitants of the latest census, per jurisdiction
+# Intensive-care facilities per 100,000 inhabitants of the 2022 census, per jurisdiction
 # name and funding label; the facility steps continue the census steps' WITH list.
 ICU_PER_INHABITANT = CENSUS_STEPS + ", " + facility_steps(True).strip().removeprefix("WITH") + """
-, latest AS (
-    SELECT max(anio) AS anio FROM census_table
-), living_latest AS (
+, living_latest AS (
     SELECT p.nombre AS provincia, max(c.anio) AS anio_censo,
            CAST(sum(c.cantidad) AS BIGINT) AS habitantes
     FROM census_table c JOIN death_provinces p ON c.provincia = p.id
-    WHERE c.anio = (SELECT anio FROM latest)
+    WHERE c.anio = 2022
     GROUP BY p.nombre
 )
 SELECT i.provincia, i.financiamiento, i.cantidad, l.anio_censo, l.habitantes,

@@ -294,7 +294,7 @@ def death_rate_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def icu_per_inhabitant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intensive-care facilities per 100,000 inhabitants of the latest census."""
+    """Intensive-care facilities per 100,000 inhabitants of the 2022 census."""
     return rates.icu_per_inhabitant(icu_by_funding(spark, data_dir), _census(spark, data_dir),
                                     _provinces(spark, data_dir))
 

@@ -71,9 +71,9 @@ def _icu(spark):
     return spark.createDataFrame(rows, "provincia string, financiamiento string, cantidad long")
 
 
-def test_icu_per_inhabitant_uses_latest_census(spark):
+def test_icu_per_inhabitant_defaults_to_later_census_year(spark):
     out = rates.icu_per_inhabitant(_icu(spark), _census(spark), _provinces(spark)).collect()
-    # 2022 is the latest year; only Norte has inhabitants there.
+    # 2022 is the later compared census year; only Norte has inhabitants there.
     assert out == [
         Row(provincia="Norte", financiamiento="estatal", cantidad=2, anio_censo=2022,
             habitantes=50, tasa=4000.0),
