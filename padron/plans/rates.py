@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron import defaults
@@ -129,3 +129,54 @@ def death_rate_by_age_band(deaths: DataFrame, census: DataFrame, provinces: Data
             .withColumn("tasa", _ratio("defunciones", "habitantes", float(per)))
             .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre"),
                      F.asc_nulls_last("Rango_etario")))
+
+
+def age_adjusted_death_rate(deaths: DataFrame, census: DataFrame, provinces: DataFrame,
+                            years: Sequence[int] = defaults.CENSUS_YEARS,
+                            per: int = defaults.RATE_BASE,
+                            edges: Sequence[int] = defaults.AGE_BAND_EDGES,
+                            bands: Sequence[str] = defaults.AGE_BAND_LABELS) -> DataFrame:
+    """Crude and age-adjusted deaths per ``per`` inhabitants per census year and
+    jurisdiction name (``anio, nombre, defunciones, habitantes, tasa_bruta,
+    tasa_ajustada``), ordered by year and name.
+
+    The adjusted rate is directly standardised: each age band's rate of the jurisdiction is
+    weighted by that band's share of the whole census population of the year (every
+    jurisdiction, ages in a band), so jurisdictions with older or younger populations can be
+    compared. Bands are those of ``death_rate_by_age_band``: a band without deaths or without
+    inhabitants in the jurisdiction adds nothing. The adjusted rate is rounded to 6 decimals.
+
+    The weights come from windows over the census summed per year, jurisdiction and band,
+    partitioned by year and band, so the census is flattened once and every window group is
+    bounded by the number of jurisdictions.
+    """
+    listed = list(years)
+    living = (census.where(F.col("anio").isin(listed))
+              .select("anio", "provincia", "cantidad",
+                      band_values("edad", edges, bands).alias("Rango_etario"))
+              .where(F.col("Rango_etario").isNotNull())
+              .groupBy("anio", "provincia", "Rango_etario")
+              .agg(F.sum("cantidad").alias("_habitantes")))
+    weighted = living.select(
+        "*",
+        F.sum("_habitantes").over(Window.partitionBy("anio", "Rango_etario")).alias("_banda"),
+        F.sum("_habitantes").over(Window.partitionBy("anio")).alias("_total"))
+    died = (deaths.where(F.col("anio").isin(listed))
+            .groupBy("anio", F.col("provincia_id").alias("provincia"),
+                     F.col("grupo_edad").alias("Rango_etario"))
+            .agg(F.sum("cantidad").alias("_defunciones")))
+    per_band = (died.join(weighted, ["anio", "provincia", "Rango_etario"], "inner")
+                .join(_names(provinces), "provincia", "inner")
+                .groupBy("anio", "nombre", "Rango_etario")
+                .agg(F.sum("_defunciones").alias("_defunciones"),
+                     F.sum("_habitantes").alias("_habitantes"),
+                     F.max("_banda").alias("_banda"), F.max("_total").alias("_total")))
+    band_rate = _ratio("_defunciones", "_habitantes") * _ratio("_banda", "_total")
+    return (per_band.groupBy("anio", "nombre")
+            .agg(F.sum("_defunciones").cast("bigint").alias("defunciones"),
+                 F.sum("_habitantes").cast("bigint").alias("habitantes"),
+                 F.sum(band_rate).alias("_ajustada"))
+            .select("anio", "nombre", "defunciones", "habitantes",
+                    _ratio("defunciones", "habitantes", float(per)).alias("tasa_bruta"),
+                    F.round(F.col("_ajustada") * F.lit(float(per)), 6).alias("tasa_ajustada"))
+            .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre")))

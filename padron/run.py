@@ -305,6 +305,13 @@ def death_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _provinces(spark, data_dir))
 
 
+def age_adjusted_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crude and age-adjusted deaths per 100,000 inhabitants per census year and
+    jurisdiction."""
+    return rates.age_adjusted_death_rate(_deaths(spark, data_dir), _census(spark, data_dir),
+                                         _provinces(spark, data_dir))
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print("usage: python -m padron.run JOB DATA_DIR", file=sys.stderr)

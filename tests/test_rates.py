@@ -159,3 +159,31 @@ def test_death_rate_by_age_band(spark):
         Row(anio=2010, nombre="Sur", Rango_etario="0 a 14", defunciones=1, habitantes=0,
             tasa=None),
     ]
+
+
+def test_age_adjusted_death_rate(spark):
+    import pytest
+
+    other = "No tiene obra social, prepaga ni plan estatal"
+    census_rows = [
+        (2010, 2, "Varón", 1, COVERED, 100), (2010, 2, "Mujer", 80, other, 100),
+        (2010, 6, "Varón", 1, COVERED, 300), (2010, 6, "Varón", 80, COVERED, 100),
+        (2010, 7, "Mujer", 1, other, 100), (2010, 7, "Mujer", 80, other, 0),
+    ]
+    death_rows = [
+        (2010, 2, "I10", "Circulatorio", "masculino", "0 a 14", 1),
+        (2010, 2, "I10", "Circulatorio", "femenino", "75 o más", 10),
+        (2010, 2, "I10", "Circulatorio", "femenino", "Sin especificar", 40),
+        (2010, 6, "I10", "Circulatorio", "masculino", "0 a 14", 3),
+        (2010, 6, "I10", "Circulatorio", "masculino", "75 o más", 5),
+        (2015, 6, "I10", "Circulatorio", "masculino", "75 o más", 5),
+    ]
+    out = rates.age_adjusted_death_rate(spark.createDataFrame(death_rows, schemas.DEATHS),
+                                        spark.createDataFrame(census_rows, schemas.CENSUS),
+                                        _provinces(spark)).collect()
+    # Standard 2010: 500 inhabitants aged 0-14 and 200 aged 75 or more, 700 in all.
+    assert [(r.anio, r.nombre, r.defunciones, r.habitantes, r.tasa_bruta) for r in out] == [
+        (2010, "Norte", 11, 200, 5500.0), (2010, "Sur", 8, 400, 2000.0)]
+    assert [r.tasa_ajustada for r in out] == pytest.approx(
+        [100000 * (0.01 * 500 + 0.1 * 200) / 700, 100000 * (0.01 * 500 + 0.05 * 200) / 700],
+        abs=1e-6)
