@@ -59,8 +59,9 @@ def start_census_stream(spark: SparkSession, source_dir: str, result_dir: str,
         partial = build_census(flatten_census(batch))
         _write_partition(partial, f"{result_dir}/partials", batch_id)
         if (batch_id + 1) % compact_every == 0:
-            base = _latest_total(spark, result_dir, before=batch_id)
-            total = _sum_from(spark, result_dir, base, batch_id)
+            session = batch.sparkSession
+            base = _latest_total(session, result_dir, before=batch_id)
+            total = _sum_from(session, result_dir, base, batch_id)
             _write_partition(total, f"{result_dir}/totals", batch_id)
 
     writer = (grid.writeStream.option("checkpointLocation", checkpoint_dir)
