@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +59,12 @@ def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame],
     The writes are independent Spark jobs, so they are submitted together from driver
     threads and the scheduler runs their tasks side by side: the small dimensions fill the
     cores the large facts leave idle, and the whole takes about as long as the largest
-    table. A failed write raises once all writes have ended.
+    table. The threads inherit the caller's job tags, group and other local properties.
+    A failed write raises once all writes have ended.
     """
+    task = inheritable_thread_target(spark)(publish_and_read)
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        pending = {name: pool.submit(publish_and_read, spark, df, out_dir, name)
+        pending = {name: pool.submit(task, spark, df, out_dir, name)
                    for name, df in tables.items()}
         return {name: future.result() for name, future in pending.items()}
 
