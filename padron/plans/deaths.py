@@ -142,6 +142,19 @@ def deaths_by_category_year(deaths: DataFrame) -> DataFrame:
                      F.asc_nulls_last("categoria_defuncion")))
 
 
+def deaths_by_province_year(deaths: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Deaths per year and jurisdiction name (``anio, nombre, cantidad``), ordered by year and
+    name. The facts are summed per year and jurisdiction id before they meet the names;
+    ids that share a name are merged."""
+    names = provinces.select(F.col("id").alias("provincia_id"), "nombre")
+    return (deaths.groupBy("anio", "provincia_id")
+            .agg(F.sum("cantidad").alias("_cantidad"))
+            .join(names, "provincia_id", "inner")
+            .groupBy("anio", "nombre")
+            .agg(F.sum("_cantidad").cast("bigint").alias("cantidad"))
+            .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre")))
+
+
 def deaths_by_age_group_and_sex(deaths: DataFrame) -> DataFrame:
     """Deaths per year, age group and sex of the curated facts
     (``anio, grupo_edad, sexo, cantidad``), ordered by year, age group and sex; null values

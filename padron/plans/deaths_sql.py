@@ -148,3 +148,21 @@ SELECT anio, grupo_edad, sexo, CAST(sum(cantidad) AS BIGINT) AS cantidad
 FROM deaths GROUP BY anio, grupo_edad, sexo
 ORDER BY anio, grupo_edad, sexo
 """
+
+# Deaths per year and jurisdiction name of the curated facts.
+DEATHS_BY_PROVINCE_YEAR = DEATH_STEPS + """
+, names AS (
+    SELECT DISTINCT CAST(jurisdiccion_de_residencia_id AS INTEGER) AS id,
+           CASE WHEN length(jurisdicion_residencia_nombre) > 1
+                 AND starts_with(jurisdicion_residencia_nombre, '"')
+                 AND ends_with(jurisdicion_residencia_nombre, '"')
+                THEN substring(jurisdicion_residencia_nombre, 2,
+                               length(jurisdicion_residencia_nombre) - 2)
+                ELSE jurisdicion_residencia_nombre END AS nombre
+    FROM death_records WHERE jurisdiccion_de_residencia_id <> 98
+)
+SELECT d.anio, n.nombre, CAST(sum(d.cantidad) AS BIGINT) AS cantidad
+FROM deaths d JOIN names n ON n.id = d.provincia_id
+GROUP BY d.anio, n.nombre
+ORDER BY anio, nombre
+"""

@@ -81,6 +81,38 @@ def icu_by_funding(facilities: DataFrame, departments: DataFrame, provinces: Dat
             .orderBy(F.asc_nulls_last("provincia"), F.asc_nulls_last("financiamiento")))
 
 
+def facilities_by_department(facilities: DataFrame, departments: DataFrame,
+                             provinces: DataFrame) -> DataFrame:
+    """Facilities per jurisdiction name and department (``provincia, id_departamento,
+    departamento, establecimientos, terapia_intensiva, publicos``): all registry rows, those
+    with intensive care and those publicly funded, ordered by name, key and department name.
+
+    The registry is counted per department key before it meets the dimensions; as in the
+    intensive-care report, a key with two names gives a row per name, and rows with a null
+    or unmatched key drop out.
+    """
+    def flagged(flag: str):
+        return F.sum(F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0)))
+
+    counts = (facilities.groupBy("id_departamento")
+              .agg(F.count(F.lit(1)).alias("_filas"),
+                   flagged("terapia_intensiva").alias("_terapia"),
+                   flagged("es_publico").alias("_publicos")))
+    depts = departments.select(F.col("id").alias("id_departamento"),
+                               F.col("provincia_id").alias("_provincia_id"),
+                               F.col("nombre").alias("departamento"))
+    names = provinces.select(F.col("id").alias("_provincia_id"),
+                             F.col("nombre").alias("provincia"))
+    return (counts.join(depts, "id_departamento", "inner")
+            .join(names, "_provincia_id", "inner")
+            .groupBy("provincia", "id_departamento", "departamento")
+            .agg(F.sum("_filas").cast("bigint").alias("establecimientos"),
+                 F.sum("_terapia").cast("bigint").alias("terapia_intensiva"),
+                 F.sum("_publicos").cast("bigint").alias("publicos"))
+            .orderBy(F.asc_nulls_last("provincia"), F.asc_nulls_last("id_departamento"),
+                     F.asc_nulls_last("departamento")))
+
+
 def icu_selected_provinces(report: DataFrame,
                            names: Sequence[str] = defaults.SELECTED_PROVINCES) -> DataFrame:
     """Rows of the intensive-care report whose jurisdiction name is in ``names`` (exact)."""

@@ -121,3 +121,16 @@ SELECT 'tipologia', tipologia_nombre, CAST(count(*) AS BIGINT),
                 'Alto riesgo con terapia intensiva especializada'), false)
 FROM health_facilities GROUP BY tipologia_nombre
 """
+
+# Facilities per jurisdiction name and department, with intensive-care and public counts.
+FACILITIES_BY_DEPARTMENT = facility_steps(True) + """
+SELECT p.nombre AS provincia, f.id_departamento, d.nombre AS departamento,
+       CAST(count(*) AS BIGINT) AS establecimientos,
+       CAST(sum(CASE WHEN f.terapia_intensiva THEN 1 ELSE 0 END) AS BIGINT) AS terapia_intensiva,
+       CAST(sum(CASE WHEN f.es_publico THEN 1 ELSE 0 END) AS BIGINT) AS publicos
+FROM facilities f
+JOIN departments d ON d.id = f.id_departamento
+JOIN provinces p ON p.id = d.provincia_id
+GROUP BY p.nombre, f.id_departamento, d.nombre
+ORDER BY provincia, id_departamento, departamento
+"""

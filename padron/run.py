@@ -157,6 +157,14 @@ def icu_by_funding(spark: SparkSession, data_dir: str, widths=(2, 3)) -> DataFra
                                      _provinces(spark, data_dir))
 
 
+def facilities_by_department(spark: SparkSession, data_dir: str, widths=(2, 3)) -> DataFrame:
+    """Facilities per jurisdiction and department, with intensive-care and public counts."""
+    raw = _raw_facilities(spark, data_dir)
+    return facilities.facilities_by_department(facilities.build_facilities(raw, widths),
+                                               facilities.build_departments(raw, widths),
+                                               _provinces(spark, data_dir))
+
+
 def icu_selected_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intensive-care report for the three largest jurisdictions."""
     return facilities.icu_selected_provinces(icu_by_funding(spark, data_dir))
@@ -228,6 +236,11 @@ def deaths_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(spark, data_dir)
 
 
+def deaths_by_province_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per year and jurisdiction name."""
+    return deaths.deaths_by_province_year(_deaths(spark, data_dir), _provinces(spark, data_dir))
+
+
 def deaths_by_age_group_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per year, age group and sex."""
     return deaths.deaths_by_age_group_and_sex(_deaths(spark, data_dir))

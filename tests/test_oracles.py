@@ -64,6 +64,9 @@ CASES = {
     "icu_per_inhabitant": (run.icu_per_inhabitant, rates_sql.ICU_PER_INHABITANT),
     "death_rate_by_age_band": (run.death_rate_by_age_band, rates_sql.DEATH_RATE_BY_AGE_BAND),
     "age_adjusted_death_rate": (run.age_adjusted_death_rate, rates_sql.AGE_ADJUSTED_DEATH_RATE),
+    "deaths_by_province_year": (run.deaths_by_province_year, deaths_sql.DEATHS_BY_PROVINCE_YEAR),
+    "facilities_by_department": (run.facilities_by_department,
+                                 facilities_sql.FACILITIES_BY_DEPARTMENT),
     "coverage_change_by_age_band": (run.coverage_change_by_age_band,
                                     census_sql.COVERAGE_CHANGE_BY_AGE_BAND),
     "coverage_by_sex": (run.coverage_by_sex, census_sql.COVERAGE_BY_SEX),

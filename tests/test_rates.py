@@ -187,3 +187,39 @@ def test_age_adjusted_death_rate(spark):
     assert [r.tasa_ajustada for r in out] == pytest.approx(
         [100000 * (0.01 * 500 + 0.1 * 200) / 700, 100000 * (0.01 * 500 + 0.05 * 200) / 700],
         abs=1e-6)
+
+
+def test_deaths_by_province_year_merges_ids_of_one_name(spark):
+    rows = [
+        (2010, 2, "I10", "Circulatorio", "masculino", "0 a 14", 3),
+        (2010, 6, "I10", "Circulatorio", "masculino", "0 a 14", 2),
+        (2010, 9, "I10", "Circulatorio", "masculino", "0 a 14", 4),
+        (2011, 2, "I10", "Circulatorio", "masculino", "0 a 14", None),
+    ]
+    names = spark.createDataFrame([(2, "Norte"), (6, "Norte"), (7, "Este")], schemas.PROVINCES)
+    out = deaths.deaths_by_province_year(spark.createDataFrame(rows, schemas.DEATHS),
+                                         names).collect()
+    assert out == [Row(anio=2010, nombre="Norte", cantidad=5),
+                   Row(anio=2011, nombre="Norte", cantidad=None)]
+
+
+def test_facilities_by_department(spark):
+    from padron.plans import facilities
+
+    registry = spark.createDataFrame([
+        (1, "Uno", "02001", True, True), (2, "Dos", "02001", False, True),
+        (3, "Tres", "02001", False, False), (4, "Cuatro", "06010", True, False),
+        (5, "Cinco", None, True, True), (6, "Seis", "09999", False, True),
+    ], schemas.FACILITIES)
+    depts = spark.createDataFrame([("02001", 2, "Capital"), ("02001", 2, "Capital Sur"),
+                                   ("06010", 6, "Lago")], schemas.DEPARTMENTS)
+    out = facilities.facilities_by_department(registry, depts, _provinces(spark)).collect()
+    # The key with two names counts its facilities under each; null and unknown keys drop.
+    assert out == [
+        Row(provincia="Norte", id_departamento="02001", departamento="Capital",
+            establecimientos=3, terapia_intensiva=2, publicos=1),
+        Row(provincia="Norte", id_departamento="02001", departamento="Capital Sur",
+            establecimientos=3, terapia_intensiva=2, publicos=1),
+        Row(provincia="Sur", id_departamento="06010", departamento="Lago",
+            establecimientos=1, terapia_intensiva=0, publicos=1),
+    ]
