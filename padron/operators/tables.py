@@ -34,9 +34,12 @@ def pivot_periods(df: DataFrame, index: Sequence[str], period: str, value: str,
 
 
 def null_safe_semi_join(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose ``on`` value occurs in ``keys``; a null matches a null member."""
+    """Rows of ``df`` whose ``on`` value occurs in ``keys``; a null matches a null member.
+
+    No broadcast is forced: adaptive execution measures the distinct members once they are
+    computed and broadcasts them only below its threshold, else the join shuffles."""
     members = keys.select(F.col(on).alias("_member")).distinct()
-    return (df.join(F.broadcast(members), df[on].eqNullSafe(members["_member"]), "left_semi"))
+    return df.join(members, df[on].eqNullSafe(members["_member"]), "left_semi")
 
 
 def rank_by_peak(series: DataFrame, key: str, value: str) -> DataFrame:

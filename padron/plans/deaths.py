@@ -183,10 +183,13 @@ def death_category_count(deaths: DataFrame) -> DataFrame:
 
 def death_series_by_tier(series: DataFrame) -> DataFrame:
     """Every yearly row with its category's rank and tier
-    (``anio, categoria_defuncion, cantidad, rank, tier``)."""
+    (``anio, categoria_defuncion, cantidad, rank, tier``).
+
+    The tiers have one row per category; adaptive execution broadcasts them once their
+    measured size is below its threshold."""
     tiers = category_tiers(series).select(
         F.col("categoria_defuncion").alias("_categoria"), "rank", "tier")
-    joined = series.join(F.broadcast(tiers),
+    joined = series.join(tiers,
                          series["categoria_defuncion"].eqNullSafe(tiers["_categoria"]),
                          "inner")
     return (joined.select("anio", "categoria_defuncion", "cantidad", "rank", "tier")
