@@ -1,11 +1,13 @@
-"""Properties of the census and rate reports over generated curated rows: the breakdowns
-keep the population, and direct age standardisation of equal band rates gives the crude
-rate."""
+"""Properties of the census and rate reports: the breakdowns keep the population of
+generated curated rows, direct age standardisation of equal band rates gives the crude rate,
+and flattening does not depend on how the grid rows are partitioned or ordered."""
 
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from padron import defaults, schemas
 from padron.plans import census, rates
@@ -80,3 +82,13 @@ def test_equal_band_rates_adjust_to_the_crude_rate(spark, populations, factors):
     assert len(out) == 2
     for r in out:
         assert abs(r.tasa_ajustada - r.tasa_bruta) <= 1e-6 * max(1.0, r.tasa_bruta)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.integers(1, 12), st.integers(0, 2**31 - 1))
+def test_flattening_ignores_partitioning_and_row_order(spark, small_dir, partitions, seed):
+    grid = spark.read.schema(schemas.CENSUS_GRID).parquet(
+        os.path.join(small_dir, "census_grid.parquet"))
+    scattered = grid.orderBy(F.rand(seed)).repartition(partitions)
+    expected = Counter(tuple(r) for r in census.flatten_census(grid).collect())
+    assert Counter(tuple(r) for r in census.flatten_census(scattered).collect()) == expected
