@@ -1,8 +1,9 @@
 """Rate reports that put the census population under other counts: the share of inhabitants
-without health coverage, and deaths per inhabitant, per jurisdiction and census year.
+without health coverage, deaths per inhabitant (per jurisdiction, per age band and age
+adjusted) and intensive-care facilities per inhabitant, per census year.
 
-Both sides are summed to one row per year and jurisdiction before they meet, so every join
-here is between aggregates whose size is bounded by years x jurisdictions.
+Both sides are summed to one row per year and jurisdiction (and age band) before they meet,
+so every join here is between aggregates whose size is bounded by the grain, not the facts.
 """
 
 from __future__ import annotations
@@ -26,6 +27,26 @@ def _names(provinces: DataFrame) -> DataFrame:
     return provinces.select(F.col("id").alias("provincia"), "nombre")
 
 
+def _deaths_by_band(deaths: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Deaths per year, jurisdiction id and age group (``_defunciones``)."""
+    return (deaths.where(F.col("anio").isin(list(years)))
+            .groupBy("anio", F.col("provincia_id").alias("provincia"),
+                     F.col("grupo_edad").alias("Rango_etario"))
+            .agg(F.sum("cantidad").alias("_defunciones")))
+
+
+def _census_by_band(census: DataFrame, years: Sequence[int], edges: Sequence[int],
+                    bands: Sequence[str]) -> DataFrame:
+    """Inhabitants per year, jurisdiction id and age band (``_habitantes``); ages outside
+    every band are left out."""
+    return (census.where(F.col("anio").isin(list(years)))
+            .select("anio", "provincia", "cantidad",
+                    band_values("edad", edges, bands).alias("Rango_etario"))
+            .where(F.col("Rango_etario").isNotNull())
+            .groupBy("anio", "provincia", "Rango_etario")
+            .agg(F.sum("cantidad").alias("_habitantes")))
+
+
 def coverage_share_by_province(census: DataFrame, provinces: DataFrame,
                                covered: Sequence[str] = defaults.COVERED_LABELS) -> DataFrame:
     """Inhabitants, inhabitants without coverage and their share per census year and
@@ -112,15 +133,8 @@ def death_rate_by_age_band(deaths: DataFrame, census: DataFrame, provinces: Data
     so the two meet on equal labels; a death group without such a label (unspecified or
     null) and a band without deaths in the year have no row.
     """
-    listed = list(years)
-    died = (deaths.where(F.col("anio").isin(listed))
-            .groupBy("anio", F.col("provincia_id").alias("provincia"),
-                     F.col("grupo_edad").alias("Rango_etario"))
-            .agg(F.sum("cantidad").alias("_defunciones")))
-    living = (census.where(F.col("anio").isin(listed))
-              .groupBy("anio", "provincia",
-                       band_values("edad", edges, bands).alias("Rango_etario"))
-              .agg(F.sum("cantidad").alias("_habitantes")))
+    died = _deaths_by_band(deaths, years)
+    living = _census_by_band(census, years, edges, bands)
     rows = (died.join(living, ["anio", "provincia", "Rango_etario"], "inner")
             .join(_names(provinces), "provincia", "inner"))
     return (rows.groupBy("anio", "nombre", "Rango_etario")
@@ -150,22 +164,12 @@ def age_adjusted_death_rate(deaths: DataFrame, census: DataFrame, provinces: Dat
     partitioned by year and band, so the census is flattened once and every window group is
     bounded by the number of jurisdictions.
     """
-    listed = list(years)
-    living = (census.where(F.col("anio").isin(listed))
-              .select("anio", "provincia", "cantidad",
-                      band_values("edad", edges, bands).alias("Rango_etario"))
-              .where(F.col("Rango_etario").isNotNull())
-              .groupBy("anio", "provincia", "Rango_etario")
-              .agg(F.sum("cantidad").alias("_habitantes")))
-    weighted = living.select(
+    weighted = _census_by_band(census, years, edges, bands).select(
         "*",
         F.sum("_habitantes").over(Window.partitionBy("anio", "Rango_etario")).alias("_banda"),
         F.sum("_habitantes").over(Window.partitionBy("anio")).alias("_total"))
-    died = (deaths.where(F.col("anio").isin(listed))
-            .groupBy("anio", F.col("provincia_id").alias("provincia"),
-                     F.col("grupo_edad").alias("Rango_etario"))
-            .agg(F.sum("cantidad").alias("_defunciones")))
-    per_band = (died.join(weighted, ["anio", "provincia", "Rango_etario"], "inner")
+    per_band = (_deaths_by_band(deaths, years)
+                .join(weighted, ["anio", "provincia", "Rango_etario"], "inner")
                 .join(_names(provinces), "provincia", "inner")
                 .groupBy("anio", "nombre", "Rango_etario")
                 .agg(F.sum("_defunciones").alias("_defunciones"),
