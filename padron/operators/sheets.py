@@ -5,10 +5,11 @@ each opened by a marker row and made of coverage blocks (a label row, one data r
 a ``total`` terminator row). These operators recover that structure from rows of
 ``(path, sheet, sheet_index, row_idx, cells)`` without walking a cursor:
 
-* one shuffle puts every row of a workbook in one partition (hash on ``path``);
-* one window order, ``row_idx`` within ``path``, carries the latest marker downwards; the
-  terminators above each row are counted within its section, ``(path, seq)``, which the
-  same partitioning already clusters, so no second shuffle is needed.
+* one shuffle puts every row of a workbook in one partition (hash on ``path`` and the year
+  read from it, which names the same groups and lets year filters pass below the windows);
+* one window order, ``row_idx`` within the workbook, carries the latest marker downwards;
+  the terminators above each row are counted within its section, ``(path, year, seq)``,
+  which the same partitioning already clusters, so no second shuffle is needed.
 
 A window partition is one sheet, which the workbook format caps at 1,048,576 rows, so no
 partition grows with the number of workbooks. Row numbers may have gaps (blank rows omitted)
