@@ -60,3 +60,14 @@ def test_census_year_filter_reaches_the_scan(spark, small_dir, capsys):
     after = plan[grid_scan:]
     condition = after[after.index("Condition"):].splitlines()[0]
     assert "censo" in condition and "2022" in condition
+
+
+def test_flattening_shuffles_once_by_workbook(spark, small_dir, capsys):
+    plan = _plan(run.flatten_census(spark, small_dir), capsys)
+    exchanges = [line for line in plan.splitlines()
+                 if line.startswith("Arguments: hashpartitioning")
+                 or line.startswith("Arguments: rangepartitioning")
+                 or line.startswith("Arguments: SinglePartition")]
+    assert len(exchanges) == 1
+    assert exchanges[0].startswith("Arguments: hashpartitioning(path#")
+    assert ", anio#" in exchanges[0]
