@@ -94,6 +94,33 @@ def death_rate_by_province(deaths: DataFrame, census: DataFrame, provinces: Data
             .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre")))
 
 
+def death_rate_by_category(deaths: DataFrame, census: DataFrame, provinces: DataFrame,
+                           years: Sequence[int] = defaults.CENSUS_YEARS,
+                           per: int = defaults.RATE_BASE) -> DataFrame:
+    """Deaths per ``per`` inhabitants per census year, jurisdiction name and cause category
+    (``anio, nombre, categoria_defuncion, defunciones, habitantes, tasa``), ordered by year,
+    name and category; a null category is a group of its own.
+
+    The facts are summed per year, jurisdiction and category, and the census per year and
+    jurisdiction, before they meet; a jurisdiction needs both counts in the year.
+    """
+    listed = list(years)
+    died = (deaths.where(F.col("anio").isin(listed))
+            .groupBy("anio", F.col("provincia_id").alias("provincia"), "categoria_defuncion")
+            .agg(F.sum("cantidad").alias("_defunciones")))
+    living = (census.where(F.col("anio").isin(listed))
+              .groupBy("anio", "provincia")
+              .agg(F.sum("cantidad").alias("_habitantes")))
+    rows = (died.join(living, ["anio", "provincia"], "inner")
+            .join(_names(provinces), "provincia", "inner"))
+    return (rows.groupBy("anio", "nombre", "categoria_defuncion")
+            .agg(F.sum("_defunciones").cast("bigint").alias("defunciones"),
+                 F.sum("_habitantes").cast("bigint").alias("habitantes"))
+            .withColumn("tasa", _ratio("defunciones", "habitantes", float(per)))
+            .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre"),
+                     F.asc_nulls_last("categoria_defuncion")))
+
+
 def icu_per_inhabitant(icu: DataFrame, census: DataFrame, provinces: DataFrame,
                        year: int = max(defaults.CENSUS_YEARS),
                        per: int = defaults.RATE_BASE) -> DataFrame:

@@ -144,3 +144,26 @@ SELECT anio, nombre, defunciones, habitantes,
        round(ajustada * 100000.0, 6) AS tasa_ajustada
 FROM totals ORDER BY anio, nombre
 """
+
+# Deaths per cause category per 100,000 inhabitants, per census year and jurisdiction name.
+DEATH_RATE_BY_CATEGORY = CENSUS_STEPS + ", " + DEATH_STEPS.strip().removeprefix("WITH") + """
+, died AS (
+    SELECT anio, provincia_id AS provincia, categoria_defuncion, sum(cantidad) AS defunciones
+    FROM deaths WHERE anio IN (2010, 2022) GROUP BY ALL
+), living AS (
+    SELECT anio, provincia, sum(cantidad) AS habitantes
+    FROM census_table WHERE anio IN (2010, 2022) GROUP BY ALL
+), totals AS (
+    SELECT d.anio, p.nombre, d.categoria_defuncion,
+           CAST(sum(d.defunciones) AS BIGINT) AS defunciones,
+           CAST(sum(l.habitantes) AS BIGINT) AS habitantes
+    FROM died d
+    JOIN living l ON l.anio = d.anio AND l.provincia = d.provincia
+    JOIN death_provinces p ON p.id = d.provincia
+    GROUP BY d.anio, p.nombre, d.categoria_defuncion
+)
+SELECT anio, nombre, categoria_defuncion, defunciones, habitantes,
+       CASE WHEN habitantes <> 0 THEN CAST(defunciones AS DOUBLE) * 100000.0 / habitantes END
+           AS tasa
+FROM totals ORDER BY anio, nombre, categoria_defuncion
+"""

@@ -306,6 +306,12 @@ def death_rate_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _provinces(spark, data_dir))
 
 
+def death_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per cause category per 100,000 inhabitants per census year and jurisdiction."""
+    return rates.death_rate_by_category(_deaths(spark, data_dir), _census(spark, data_dir),
+                                        _provinces(spark, data_dir))
+
+
 def icu_per_inhabitant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intensive-care facilities per 100,000 inhabitants of the 2022 census."""
     return rates.icu_per_inhabitant(icu_by_funding(spark, data_dir), _census(spark, data_dir),

@@ -65,6 +65,7 @@ CASES = {
     "death_rate_by_age_band": (run.death_rate_by_age_band, rates_sql.DEATH_RATE_BY_AGE_BAND),
     "age_adjusted_death_rate": (run.age_adjusted_death_rate, rates_sql.AGE_ADJUSTED_DEATH_RATE),
     "deaths_by_province_year": (run.deaths_by_province_year, deaths_sql.DEATHS_BY_PROVINCE_YEAR),
+    "death_rate_by_category": (run.death_rate_by_category, rates_sql.DEATH_RATE_BY_CATEGORY),
     "facilities_by_department": (run.facilities_by_department,
                                  facilities_sql.FACILITIES_BY_DEPARTMENT),
     "coverage_change_by_age_band": (run.coverage_change_by_age_band,

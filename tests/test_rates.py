@@ -223,3 +223,19 @@ def test_facilities_by_department(spark):
         Row(provincia="Sur", id_departamento="06010", departamento="Lago",
             establecimientos=1, terapia_intensiva=0, publicos=1),
     ]
+
+
+def test_death_rate_by_category(spark):
+    out = rates.death_rate_by_category(_deaths(spark), _census(spark),
+                                       _provinces(spark)).collect()
+    # Jurisdiction 8 has no census counts and 2015 is no census year.
+    assert out == [
+        Row(anio=2010, nombre="Norte", categoria_defuncion="Circulatorio", defunciones=3,
+            habitantes=50, tasa=6000.0),
+        Row(anio=2010, nombre="Norte", categoria_defuncion="Respiratorio", defunciones=1,
+            habitantes=50, tasa=2000.0),
+        Row(anio=2010, nombre="Sur", categoria_defuncion="Circulatorio", defunciones=2,
+            habitantes=0, tasa=None),
+        Row(anio=2022, nombre="Norte", categoria_defuncion="Circulatorio", defunciones=5,
+            habitantes=50, tasa=10000.0),
+    ]
