@@ -143,6 +143,19 @@ def coverage_change_by_age_band(census: DataFrame, provinces: DataFrame,
                      F.asc_nulls_last("Rango_etario")))
 
 
+def coverage_by_age_band_and_sex(census: DataFrame, provinces: DataFrame,
+                                 years: Sequence[int] = defaults.CENSUS_YEARS,
+                                 covered: Sequence[str] = defaults.COVERED_LABELS,
+                                 edges: Sequence[int] = defaults.AGE_BAND_EDGES,
+                                 bands: Sequence[str] = defaults.AGE_BAND_LABELS) -> DataFrame:
+    """The coverage report by age band split by sex (``Provincia, Rango_etario, Sexo`` and
+    the four counts of the two census years), ordered by name, band and sex."""
+    return (_coverage_by_band(census, provinces, years, covered, edges, bands,
+                              extra={"sexo": "Sexo"})
+            .orderBy(F.asc_nulls_last("Provincia"), F.asc_nulls_last("Rango_etario"),
+                     F.asc_nulls_last("Sexo")))
+
+
 def coverage_by_sex(census: DataFrame, provinces: DataFrame,
                     covered: Sequence[str] = defaults.COVERED_LABELS) -> DataFrame:
     """Inhabitants with and without coverage per census year, jurisdiction name and sex
@@ -168,11 +181,14 @@ def coverage_by_sex(census: DataFrame, provinces: DataFrame,
 
 def _coverage_by_band(census: DataFrame, provinces: DataFrame, years: Sequence[int],
                       covered: Sequence[str], edges: Sequence[int],
-                      bands: Sequence[str]) -> DataFrame:
+                      bands: Sequence[str], extra: dict[str, str] | None = None) -> DataFrame:
+    # ``extra`` maps further census columns to output names that split the bands.
     first, second = years
+    extra = extra or {}
     rows = _with_names(census, provinces).select(
         F.col("nombre").alias("Provincia"),
         band_values("edad", edges, bands).alias("Rango_etario"),
+        *[F.col(source).alias(name) for source, name in extra.items()],
         "anio", "cantidad",
         membership_flag("cobertura_medica", covered).alias("_cubierto"))
 
@@ -180,7 +196,7 @@ def _coverage_by_band(census: DataFrame, provinces: DataFrame, years: Sequence[i
         cond = (F.col("anio") == F.lit(year)) & (F.col("_cubierto") == F.lit(is_covered))
         return F.sum(F.when(cond, F.col("cantidad")).otherwise(F.lit(0))).cast("bigint")
 
-    return (rows.groupBy("Provincia", "Rango_etario")
+    return (rows.groupBy("Provincia", "Rango_etario", *extra.values())
             .agg(total(first, True).alias(f"Habitantes_con_cobertura_en_{first}"),
                  total(first, False).alias(f"Habitantes_sin_cobertura_en_{first}"),
                  total(second, True).alias(f"Habitantes_con_cobertura_en_{second}"),

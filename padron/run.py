@@ -110,6 +110,12 @@ def coverage_change_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame
                                               _provinces(spark, data_dir))
 
 
+def coverage_by_age_band_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inhabitants with and without coverage per jurisdiction, age band and sex."""
+    return census.coverage_by_age_band_and_sex(_census(spark, data_dir),
+                                               _provinces(spark, data_dir))
+
+
 def coverage_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inhabitants with and without coverage per year, jurisdiction and sex."""
     return census.coverage_by_sex(_census(spark, data_dir), _provinces(spark, data_dir))

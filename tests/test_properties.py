@@ -60,6 +60,14 @@ def test_breakdowns_keep_the_population(spark, rows):
                                              + (r[f"Habitantes_sin_cobertura_en_{year}"] or 0))
     assert {k: v for k, v in by_band.items() if v} == {k: v for k, v in expected.items() if v}
 
+    by_band_and_sex = defaultdict(int)
+    for r in census.coverage_by_age_band_and_sex(table, provinces).collect():
+        for year in defaults.CENSUS_YEARS:
+            by_band_and_sex[(year, r.Provincia)] += (
+                (r[f"Habitantes_con_cobertura_en_{year}"] or 0)
+                + (r[f"Habitantes_sin_cobertura_en_{year}"] or 0))
+    assert by_band_and_sex == by_band
+
 
 band_ages = [5, 20, 40, 60, 80]
 

@@ -110,6 +110,19 @@ def test_coverage_by_sex(spark):
     ]
 
 
+def test_coverage_by_age_band_and_sex(spark):
+    out = census.coverage_by_age_band_and_sex(_census(spark), _provinces(spark)).collect()
+    counts = [r[3:] for r in out]
+    assert [tuple(r[:3]) for r in out] == [
+        ("Este", "0 a 14", "Varón"), ("Norte", "0 a 14", "Mujer"),
+        ("Norte", "0 a 14", "Varón"), ("Sur", "0 a 14", "Varón"),
+    ]
+    # 2010 with and without coverage, then 2022; the 2001 row adds nothing.
+    assert [tuple(c) for c in counts] == [
+        (0, None, 0, 0), (0, 20, 0, 0), (30, 0, 50, 0), (0, 0, 0, 0),
+    ]
+
+
 def test_coverage_change_by_age_band(spark):
     out = census.coverage_change_by_age_band(_census(spark), _provinces(spark)).collect()
     assert out == [
