@@ -56,16 +56,35 @@ def coverage_share_by_province(census: DataFrame, provinces: DataFrame,
     The census is summed per year, jurisdiction and coverage flag first; only those sums
     meet the jurisdiction names.
     """
+    return _coverage_share(census, provinces, covered, {})
+
+
+def coverage_share_by_age_band(census: DataFrame, provinces: DataFrame,
+                               covered: Sequence[str] = defaults.COVERED_LABELS,
+                               edges: Sequence[int] = defaults.AGE_BAND_EDGES,
+                               bands: Sequence[str] = defaults.AGE_BAND_LABELS) -> DataFrame:
+    """The coverage share per census year, jurisdiction name and age band (``anio, nombre,
+    Rango_etario, habitantes, sin_cobertura, proporcion_sin_cobertura``), ordered by year,
+    name and band: which ages go without coverage, as a share rather than a count."""
+    return _coverage_share(census, provinces, covered,
+                           {"Rango_etario": band_values("edad", edges, bands)})
+
+
+def _coverage_share(census: DataFrame, provinces: DataFrame, covered: Sequence[str],
+                    extra: dict[str, Column]) -> DataFrame:
+    # ``extra`` names further census expressions that split the year and jurisdiction.
     flagged = (census.groupBy("anio", "provincia",
+                              *[column.alias(name) for name, column in extra.items()],
                               membership_flag("cobertura_medica", covered).alias("_cubierto"))
                .agg(F.sum("cantidad").alias("_cantidad")))
     rows = flagged.join(_names(provinces), "provincia", "inner")
     uncovered = F.when(~F.col("_cubierto"), F.col("_cantidad")).otherwise(F.lit(0))
-    return (rows.groupBy("anio", "nombre")
+    keys = ["anio", "nombre", *extra]
+    return (rows.groupBy(*keys)
             .agg(F.sum("_cantidad").cast("bigint").alias("habitantes"),
                  F.sum(uncovered).cast("bigint").alias("sin_cobertura"))
             .withColumn("proporcion_sin_cobertura", _ratio("sin_cobertura", "habitantes"))
-            .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre")))
+            .orderBy(*[F.asc_nulls_last(key) for key in keys]))
 
 
 def death_rate_by_province(deaths: DataFrame, census: DataFrame, provinces: DataFrame,

@@ -24,6 +24,32 @@ SELECT anio, nombre, habitantes, sin_cobertura,
 FROM totals ORDER BY anio, nombre
 """
 
+# Inhabitants, inhabitants without coverage and their share per census year, jurisdiction
+# name and age band.
+COVERAGE_SHARE_BY_AGE_BAND = CENSUS_STEPS + """
+, flagged AS (
+    SELECT c.anio, p.nombre,
+           CASE WHEN c.edad < 15 THEN '0 a 14'
+                WHEN c.edad < 35 THEN '15 a 34'
+                WHEN c.edad < 55 THEN '35 a 54'
+                WHEN c.edad < 75 THEN '55 a 74'
+                WHEN c.edad >= 75 THEN '75 o más' END AS Rango_etario,
+           c.cantidad,
+           coalesce(c.cobertura_medica IN ('Obra social o prepaga (incluye PAMI)',
+                                           'Programas o planes estatales de salud'), false)
+               AS cubierto
+    FROM census_table c JOIN death_provinces p ON c.provincia = p.id
+), totals AS (
+    SELECT anio, nombre, Rango_etario, CAST(sum(cantidad) AS BIGINT) AS habitantes,
+           CAST(sum(CASE WHEN NOT cubierto THEN cantidad ELSE 0 END) AS BIGINT) AS sin_cobertura
+    FROM flagged GROUP BY anio, nombre, Rango_etario
+)
+SELECT anio, nombre, Rango_etario, habitantes, sin_cobertura,
+       CASE WHEN habitantes <> 0 THEN CAST(sin_cobertura AS DOUBLE) * 1.0 / habitantes END
+           AS proporcion_sin_cobertura
+FROM totals ORDER BY anio, nombre, Rango_etario
+"""
+
 # Deaths of the curated facts per 100,000 inhabitants, per census year and jurisdiction name.
 DEATH_RATE_BY_PROVINCE = CENSUS_STEPS + """
 , died AS (

@@ -300,6 +300,12 @@ def cause_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Rates --------------------------------------------------------------------------------------
 
+def coverage_share_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of inhabitants without coverage per census year, jurisdiction and age band."""
+    return rates.coverage_share_by_age_band(_census(spark, data_dir),
+                                            _provinces(spark, data_dir))
+
+
 def coverage_share_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of inhabitants without coverage per census year and jurisdiction."""
     return rates.coverage_share_by_province(_census(spark, data_dir),

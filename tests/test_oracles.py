@@ -73,6 +73,8 @@ CASES = {
     "coverage_by_sex": (run.coverage_by_sex, census_sql.COVERAGE_BY_SEX),
     "coverage_by_age_band_and_sex": (run.coverage_by_age_band_and_sex,
                                      census_sql.COVERAGE_BY_AGE_BAND_AND_SEX),
+    "coverage_share_by_age_band": (run.coverage_share_by_age_band,
+                                   rates_sql.COVERAGE_SHARE_BY_AGE_BAND),
     "deaths_by_age_group_and_sex": (run.deaths_by_age_group_and_sex,
                                     deaths_sql.DEATHS_BY_AGE_GROUP_AND_SEX),
 }

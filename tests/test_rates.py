@@ -55,6 +55,26 @@ def test_coverage_share(spark):
     ]
 
 
+def test_coverage_share_by_age_band(spark):
+    older = spark.createDataFrame([(2010, 2, "Mujer", 40, COVERED, 5)], schemas.CENSUS)
+    out = rates.coverage_share_by_age_band(_census(spark).unionByName(older),
+                                           _provinces(spark)).collect()
+    assert out == [
+        Row(anio=2001, nombre="Norte", Rango_etario="0 a 14", habitantes=999,
+            sin_cobertura=0, proporcion_sin_cobertura=0.0),
+        Row(anio=2010, nombre="Este", Rango_etario="0 a 14", habitantes=None,
+            sin_cobertura=None, proporcion_sin_cobertura=None),
+        Row(anio=2010, nombre="Norte", Rango_etario="0 a 14", habitantes=50,
+            sin_cobertura=20, proporcion_sin_cobertura=0.4),
+        Row(anio=2010, nombre="Norte", Rango_etario="35 a 54", habitantes=5,
+            sin_cobertura=0, proporcion_sin_cobertura=0.0),
+        Row(anio=2010, nombre="Sur", Rango_etario="0 a 14", habitantes=0,
+            sin_cobertura=0, proporcion_sin_cobertura=None),
+        Row(anio=2022, nombre="Norte", Rango_etario="0 a 14", habitantes=50,
+            sin_cobertura=0, proporcion_sin_cobertura=0.0),
+    ]
+
+
 def test_death_rate(spark):
     out = rates.death_rate_by_province(_deaths(spark), _census(spark),
                                        _provinces(spark)).collect()
