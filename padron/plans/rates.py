@@ -56,7 +56,7 @@ def coverage_share_by_province(census: DataFrame, provinces: DataFrame,
     The census is summed per year, jurisdiction and coverage flag first; only those sums
     meet the jurisdiction names.
     """
-    return _coverage_share(census, provinces, covered, {})
+    return _ordered(_coverage_share(census, provinces, covered, {}), ["anio", "nombre"])
 
 
 def coverage_share_by_age_band(census: DataFrame, provinces: DataFrame,
@@ -66,8 +66,37 @@ def coverage_share_by_age_band(census: DataFrame, provinces: DataFrame,
     """The coverage share per census year, jurisdiction name and age band (``anio, nombre,
     Rango_etario, habitantes, sin_cobertura, proporcion_sin_cobertura``), ordered by year,
     name and band: which ages go without coverage, as a share rather than a count."""
-    return _coverage_share(census, provinces, covered,
-                           {"Rango_etario": band_values("edad", edges, bands)})
+    extra = {"Rango_etario": band_values("edad", edges, bands)}
+    return _ordered(_coverage_share(census, provinces, covered, extra),
+                    ["anio", "nombre", "Rango_etario"])
+
+
+def coverage_share_change(census: DataFrame, provinces: DataFrame,
+                          years: Sequence[int] = defaults.CENSUS_YEARS,
+                          covered: Sequence[str] = defaults.COVERED_LABELS) -> DataFrame:
+    """Share of inhabitants without coverage in the two census years per jurisdiction name
+    and its change (``nombre, proporcion_sin_cobertura_<first>,
+    proporcion_sin_cobertura_<second>, cambio``), largest rise first, then by name.
+
+    The year filter passes below the sheet windows to the census scan; the pivot runs over
+    one row per year and jurisdiction, so the census is flattened once.
+    """
+    first, second = years
+    shares = _coverage_share(census.where(F.col("anio").isin(list(years))), provinces,
+                             covered, {})
+
+    def share_in(year: int) -> Column:
+        return F.max(F.when(F.col("anio") == F.lit(year), F.col("proporcion_sin_cobertura")))
+
+    before, after = (f"proporcion_sin_cobertura_{year}" for year in years)
+    return (shares.groupBy("nombre")
+            .agg(share_in(first).alias(before), share_in(second).alias(after))
+            .withColumn("cambio", F.col(after) - F.col(before))
+            .orderBy(F.desc_nulls_last("cambio"), F.asc_nulls_last("nombre")))
+
+
+def _ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.orderBy(*[F.asc_nulls_last(key) for key in keys])
 
 
 def _coverage_share(census: DataFrame, provinces: DataFrame, covered: Sequence[str],
@@ -79,12 +108,10 @@ def _coverage_share(census: DataFrame, provinces: DataFrame, covered: Sequence[s
                .agg(F.sum("cantidad").alias("_cantidad")))
     rows = flagged.join(_names(provinces), "provincia", "inner")
     uncovered = F.when(~F.col("_cubierto"), F.col("_cantidad")).otherwise(F.lit(0))
-    keys = ["anio", "nombre", *extra]
-    return (rows.groupBy(*keys)
+    return (rows.groupBy("anio", "nombre", *extra)
             .agg(F.sum("_cantidad").cast("bigint").alias("habitantes"),
                  F.sum(uncovered).cast("bigint").alias("sin_cobertura"))
-            .withColumn("proporcion_sin_cobertura", _ratio("sin_cobertura", "habitantes"))
-            .orderBy(*[F.asc_nulls_last(key) for key in keys]))
+            .withColumn("proporcion_sin_cobertura", _ratio("sin_cobertura", "habitantes")))
 
 
 def death_rate_by_province(deaths: DataFrame, census: DataFrame, provinces: DataFrame,

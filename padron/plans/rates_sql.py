@@ -50,6 +50,35 @@ SELECT anio, nombre, Rango_etario, habitantes, sin_cobertura,
 FROM totals ORDER BY anio, nombre, Rango_etario
 """
 
+# Share of inhabitants without coverage in 2010 and 2022 per jurisdiction name, and its change.
+COVERAGE_SHARE_CHANGE = CENSUS_STEPS + """
+, flagged AS (
+    SELECT c.anio, p.nombre, c.cantidad,
+           coalesce(c.cobertura_medica IN ('Obra social o prepaga (incluye PAMI)',
+                                           'Programas o planes estatales de salud'), false)
+               AS cubierto
+    FROM census_table c JOIN death_provinces p ON c.provincia = p.id
+    WHERE c.anio IN (2010, 2022)
+), totals AS (
+    SELECT anio, nombre, CAST(sum(cantidad) AS BIGINT) AS habitantes,
+           CAST(sum(CASE WHEN NOT cubierto THEN cantidad ELSE 0 END) AS BIGINT) AS sin_cobertura
+    FROM flagged GROUP BY anio, nombre
+), shares AS (
+    SELECT anio, nombre,
+           CASE WHEN habitantes <> 0 THEN CAST(sin_cobertura AS DOUBLE) * 1.0 / habitantes END
+               AS proporcion
+    FROM totals
+), wide AS (
+    SELECT nombre,
+           max(CASE WHEN anio = 2010 THEN proporcion END) AS proporcion_sin_cobertura_2010,
+           max(CASE WHEN anio = 2022 THEN proporcion END) AS proporcion_sin_cobertura_2022
+    FROM shares GROUP BY nombre
+)
+SELECT nombre, proporcion_sin_cobertura_2010, proporcion_sin_cobertura_2022,
+       proporcion_sin_cobertura_2022 - proporcion_sin_cobertura_2010 AS cambio
+FROM wide ORDER BY cambio DESC NULLS LAST, nombre
+"""
+
 # Deaths of the curated facts per 100,000 inhabitants, per census year and jurisdiction name.
 DEATH_RATE_BY_PROVINCE = CENSUS_STEPS + """
 , died AS (

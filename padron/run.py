@@ -306,6 +306,11 @@ def coverage_share_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
                                             _provinces(spark, data_dir))
 
 
+def coverage_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of inhabitants without coverage in the two census years per jurisdiction."""
+    return rates.coverage_share_change(_census(spark, data_dir), _provinces(spark, data_dir))
+
+
 def coverage_share_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of inhabitants without coverage per census year and jurisdiction."""
     return rates.coverage_share_by_province(_census(spark, data_dir),

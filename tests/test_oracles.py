@@ -75,6 +75,7 @@ CASES = {
                                      census_sql.COVERAGE_BY_AGE_BAND_AND_SEX),
     "coverage_share_by_age_band": (run.coverage_share_by_age_band,
                                    rates_sql.COVERAGE_SHARE_BY_AGE_BAND),
+    "coverage_share_change": (run.coverage_share_change, rates_sql.COVERAGE_SHARE_CHANGE),
     "deaths_by_age_group_and_sex": (run.deaths_by_age_group_and_sex,
                                     deaths_sql.DEATHS_BY_AGE_GROUP_AND_SEX),
 }

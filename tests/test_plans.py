@@ -10,7 +10,7 @@ from padron import run
 REPORTS = [
     "flatten_census", "build_census", "coverage_by_age_band", "coverage_change_by_age_band",
     "coverage_by_sex", "coverage_by_age_band_and_sex", "coverage_share_by_province",
-    "coverage_share_by_age_band", "population_by_province",
+    "coverage_share_by_age_band", "coverage_share_change", "population_by_province",
     "population_comparison", "census_total_row_check", "census_label_inventory",
     "build_facilities", "build_departments", "icu_by_funding", "icu_selected_provinces",
     "icu_facilities_unmatched", "facilities_by_department", "build_deaths", "build_causes",

@@ -75,6 +75,24 @@ def test_coverage_share_by_age_band(spark):
     ]
 
 
+def test_coverage_share_change(spark):
+    later = spark.createDataFrame(
+        [(2022, 2, "Mujer", 3, "No tiene obra social, prepaga ni plan estatal", 50),
+         (2022, 6, "Varón", 3, COVERED, 10)], schemas.CENSUS)
+    out = rates.coverage_share_change(_census(spark).unionByName(later),
+                                      _provinces(spark)).collect()
+    # Norte goes from 20 of 50 to 50 of 100 without coverage; Sur has no 2010 share (no
+    # inhabitants); Este has no count at all; the 2001 census is left out.
+    assert out == [
+        Row(nombre="Norte", proporcion_sin_cobertura_2010=0.4,
+            proporcion_sin_cobertura_2022=0.5, cambio=0.5 - 0.4),
+        Row(nombre="Este", proporcion_sin_cobertura_2010=None,
+            proporcion_sin_cobertura_2022=None, cambio=None),
+        Row(nombre="Sur", proporcion_sin_cobertura_2010=None,
+            proporcion_sin_cobertura_2022=0.0, cambio=None),
+    ]
+
+
 def test_death_rate(spark):
     out = rates.death_rate_by_province(_deaths(spark), _census(spark),
                                        _provinces(spark)).collect()
