@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron import defaults, schemas
@@ -155,6 +155,28 @@ def deaths_by_province_year(deaths: DataFrame, provinces: DataFrame) -> DataFram
             .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre")))
 
 
+def death_share_by_category(deaths: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Deaths per year, jurisdiction name and cause category with the category's share of
+    the year's deaths in the jurisdiction (``anio, nombre, categoria_defuncion, cantidad,
+    proporcion``), ordered by year, name and category.
+
+    The facts are summed per year, jurisdiction id and category before they meet the names;
+    the share's denominator is a window over that aggregate, one partition per year and
+    name holding at most one row per category.
+    """
+    names = provinces.select(F.col("id").alias("provincia_id"), "nombre")
+    counts = (deaths.groupBy("anio", "provincia_id", "categoria_defuncion")
+              .agg(F.sum("cantidad").alias("_cantidad"))
+              .join(names, "provincia_id", "inner")
+              .groupBy("anio", "nombre", "categoria_defuncion")
+              .agg(F.sum("_cantidad").cast("bigint").alias("cantidad")))
+    total = F.sum("cantidad").over(Window.partitionBy("anio", "nombre"))
+    share = F.when(total != F.lit(0), F.col("cantidad").cast("double") / total)
+    return (counts.withColumn("proporcion", share)
+            .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre"),
+                     F.asc_nulls_last("categoria_defuncion")))
+
+
 def deaths_by_age_group_and_sex(deaths: DataFrame) -> DataFrame:
     """Deaths per year, age group and sex of the curated facts
     (``anio, grupo_edad, sexo, cantidad``), ordered by year, age group and sex; null values

@@ -166,3 +166,28 @@ FROM deaths d JOIN names n ON n.id = d.provincia_id
 GROUP BY d.anio, n.nombre
 ORDER BY anio, nombre
 """
+
+# Deaths per year, jurisdiction name and cause category, with the category's share of the
+# year's deaths in the jurisdiction.
+DEATH_SHARE_BY_CATEGORY = DEATH_STEPS + """
+, names AS (
+    SELECT DISTINCT CAST(jurisdiccion_de_residencia_id AS INTEGER) AS id,
+           CASE WHEN length(jurisdicion_residencia_nombre) > 1
+                 AND starts_with(jurisdicion_residencia_nombre, '"')
+                 AND ends_with(jurisdicion_residencia_nombre, '"')
+                THEN substring(jurisdicion_residencia_nombre, 2,
+                               length(jurisdicion_residencia_nombre) - 2)
+                ELSE jurisdicion_residencia_nombre END AS nombre
+    FROM death_records WHERE jurisdiccion_de_residencia_id <> 98
+), counts AS (
+    SELECT d.anio, n.nombre, d.categoria_defuncion, CAST(sum(d.cantidad) AS BIGINT) AS cantidad
+    FROM deaths d JOIN names n ON n.id = d.provincia_id
+    GROUP BY d.anio, n.nombre, d.categoria_defuncion
+)
+SELECT anio, nombre, categoria_defuncion, cantidad,
+       CASE WHEN sum(cantidad) OVER (PARTITION BY anio, nombre) <> 0
+            THEN CAST(cantidad AS DOUBLE) / sum(cantidad) OVER (PARTITION BY anio, nombre)
+       END AS proporcion
+FROM counts
+ORDER BY anio, nombre, categoria_defuncion
+"""

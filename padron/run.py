@@ -247,6 +247,11 @@ def deaths_by_province_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return deaths.deaths_by_province_year(_deaths(spark, data_dir), _provinces(spark, data_dir))
 
 
+def death_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per year, jurisdiction and category with the category's share."""
+    return deaths.death_share_by_category(_deaths(spark, data_dir), _provinces(spark, data_dir))
+
+
 def deaths_by_age_group_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per year, age group and sex."""
     return deaths.deaths_by_age_group_and_sex(_deaths(spark, data_dir))

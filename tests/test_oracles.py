@@ -76,6 +76,8 @@ CASES = {
     "coverage_share_by_age_band": (run.coverage_share_by_age_band,
                                    rates_sql.COVERAGE_SHARE_BY_AGE_BAND),
     "coverage_share_change": (run.coverage_share_change, rates_sql.COVERAGE_SHARE_CHANGE),
+    "death_share_by_category": (run.death_share_by_category,
+                                deaths_sql.DEATH_SHARE_BY_CATEGORY),
     "deaths_by_age_group_and_sex": (run.deaths_by_age_group_and_sex,
                                     deaths_sql.DEATHS_BY_AGE_GROUP_AND_SEX),
 }

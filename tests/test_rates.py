@@ -173,6 +173,24 @@ def test_coverage_change_by_age_band(spark):
     ]
 
 
+def test_death_share_by_category(spark):
+    out = deaths.death_share_by_category(_deaths(spark), _provinces(spark)).collect()
+    assert out == [
+        Row(anio=2010, nombre="Norte", categoria_defuncion="Circulatorio", cantidad=3,
+            proporcion=0.75),
+        Row(anio=2010, nombre="Norte", categoria_defuncion="Respiratorio", cantidad=1,
+            proporcion=0.25),
+        Row(anio=2010, nombre="Oeste", categoria_defuncion="Circulatorio", cantidad=4,
+            proporcion=1.0),
+        Row(anio=2010, nombre="Sur", categoria_defuncion="Circulatorio", cantidad=2,
+            proporcion=1.0),
+        Row(anio=2015, nombre="Norte", categoria_defuncion="Circulatorio", cantidad=7,
+            proporcion=1.0),
+        Row(anio=2022, nombre="Norte", categoria_defuncion="Circulatorio", cantidad=5,
+            proporcion=1.0),
+    ]
+
+
 def test_deaths_by_age_group_and_sex(spark):
     rows = [
         (2010, 2, "I10", "Circulatorio", "masculino", "75 o más", 3),
