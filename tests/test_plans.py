@@ -16,7 +16,8 @@ REPORTS = [
     "icu_facilities_unmatched", "facilities_by_department", "build_deaths", "build_causes",
     "deaths_by_cause_periods", "cause_change", "deaths_by_category_year",
     "death_series_by_tier", "tier_series", "deaths_by_age_group_and_sex",
-    "deaths_by_province_year", "death_share_by_category", "death_rate_by_province", "death_rate_by_category",
+    "deaths_by_province_year", "death_share_by_category", "death_rate_by_province",
+    "death_rate_by_category",
     "death_rate_by_age_band",
     "age_adjusted_death_rate", "icu_per_inhabitant",
 ]
