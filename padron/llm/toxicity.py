@@ -84,20 +84,22 @@ def grammar() -> Transducer:
 
 
 class ToxicityModel(NamedTuple):
-    """Insulting words, and the weight of each kind of match, of any match, and of none."""
+    """Insults, stems of further ones, and the weight of each kind of match, of any match, and of none."""
 
     insults: frozenset[str]
+    stems: tuple[str, ...]
     weights: np.ndarray
 
 
 class Matcher:
     """Counts the matches of each kind in a text."""
 
-    def __init__(self, insults: frozenset[str]):
+    def __init__(self, insults: frozenset[str] = INSULTS, stems: tuple[str, ...] = ()):
         self.symbol = {w: s for words, s in ((REPORTS, "r"), (NEGATIONS, "n"), (TARGETS, "g"), (THREATS, "t"), (insults, "i"))
                        for w in words}
-        offences = sorted(insults | THREATS)
-        self.any = re.compile(r"(?<![^\W\d_])(?:" + "|".join(map(re.escape, offences)) + r")(?![^\W\d_])")
+        self.stems = stems
+        options = ["(?:" + "|".join(sorted(insults | THREATS)) + r")(?![^\W\d_])", *map(re.escape, stems)]
+        self.any = re.compile(r"(?<![^\W\d_])(?:" + "|".join(options) + ")")
         self.arcs = grammar()
 
     def count(self, text: str) -> list[int]:
@@ -109,7 +111,8 @@ class Matcher:
             at = end.end() if end else len(text)
             state = 0
             for word in _WORD.finditer(text, start, at):
-                state, out = self.arcs[state, self.symbol.get(word[0], "-")]
+                symbol = self.symbol.get(word[0]) or ("i" if word[0].startswith(self.stems) else "-")
+                state, out = self.arcs[state, symbol]
                 if out:
                     found[KINDS.index(out)] += 1
         return found
@@ -138,15 +141,25 @@ def fit_weights(counts: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> n
     return w
 
 
-def learn_insults(sample: DataFrame, min_share: float = 0.03, min_precision: float = 0.9, max_words: int = 500) -> frozenset[str]:
-    """Words of the sample found in many different toxic texts and hardly any other."""
+def learn_insults(sample: DataFrame, min_share: float = 0.01, max_words: int = 1000) -> tuple[frozenset[str], tuple[str, ...]]:
+    """Words, and beginnings of words, that many toxic texts of the sample have and hardly any other.
+
+    A stem must occur in several word forms: copies of one toxic text repeat all of its words, but
+    each in one form.
+    """
     texts = sample.select("text", "label").distinct()
     toxic = texts.where("label = 1").count()
-    words = (texts.select("label", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"), 1))).alias("word"))
-             .groupBy("word").agg(F.sum("label").alias("bad"), F.count("*").alias("n"))
-             .where((F.col("bad") >= max(10, min_share * toxic)) & (F.col("bad") >= min_precision * F.col("n")))
-             .orderBy(F.desc("bad"), "word").limit(max_words))
-    return frozenset(row.word for row in words.collect())
+    often = F.col("bad") >= max(6, min_share * toxic)
+    words = (texts.select("label", F.explode(F.array_distinct(
+                F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"), 1))).alias("word"))
+             .groupBy("word").agg(F.sum("label").alias("bad"), F.count("*").alias("n")))
+    stems = (words.select("bad", "n", F.substring("word", 1, 4).alias("word"))
+             .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.count("*").alias("forms"))
+             .where(often & (F.col("bad") >= 0.98 * F.col("n")) & (F.col("forms") >= 5)))
+    found = (words.where(often & (F.col("bad") >= 0.9 * F.col("n"))).select("word", "bad", F.lit(False).alias("stem"))
+             .union(stems.select("word", "bad", F.lit(True)))
+             .orderBy(F.desc("bad"), "word").limit(max_words).collect())
+    return frozenset(x.word for x in found if not x.stem), tuple(x.word for x in found if x.stem)
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_train_docs: int = 10_000,
@@ -155,15 +168,16 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_trai
     chosen = T.bounded_sample(labels, label_col, max_train_docs, id_col)
     sample = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
               .join(F.broadcast(chosen), "doc_id").select("label", "text"))
-    insults = INSULTS | learn_insults(sample)
-    got = sample.mapInArrow(_count_matches(insults), "label int, counts array<int>").toArrow()
+    learned, stems = learn_insults(sample)
+    insults = INSULTS | learned
+    got = sample.mapInArrow(_count_matches(insults, stems), "label int, counts array<int>").toArrow()
     counts = np.array(got["counts"].to_pylist(), float).reshape(-1, len(KINDS))
-    return ToxicityModel(insults, fit_weights(counts, np.array(got["label"].to_pylist())))
+    return ToxicityModel(insults, stems, fit_weights(counts, np.array(got["label"].to_pylist())))
 
 
-def _count_matches(insults: frozenset[str]):
+def _count_matches(insults: frozenset[str], stems: tuple[str, ...]):
     def run(batches):
-        count = Matcher(insults).count
+        count = Matcher(insults, stems).count
         for batch in batches:
             for first, texts in texts_of(batch):
                 yield pa.RecordBatch.from_arrays(
@@ -177,7 +191,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
 
     def run(batches):
-        count = Matcher(model.insults).count
+        count = Matcher(model.insults, model.stems).count
         for batch in batches:
             for first, texts in texts_of(batch):
                 counts = np.array([count(x) for x in texts], float)
