@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.llm import bpe, exact, packing, quality, rules, toxicity, urls
+from padron.llm import bpe, exact, line_chunks, packing, quality, rules, toxicity, urls
 from padron.llm.text import bounded_sample, id_remainder
 
 MAX_TRUSTED_DOCS = 20_000
@@ -82,3 +82,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
     return urls.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def remove_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that a document of smaller id has too."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_chunks.remove_repeats(docs, count_col="n_removed")
