@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.llm import bpe, exact, line_chunks, packing, quality, rules, toxicity, urls
+from padron.llm import bpe, exact, line_chunks, near_duplicates, packing, quality, rules, toxicity, urls
 from padron.llm.text import bounded_sample, id_remainder
 
 MAX_TRUSTED_DOCS = 20_000
@@ -88,3 +88,8 @@ def remove_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that a document of smaller id has too."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_chunks.remove_repeats(docs, count_col="n_removed")
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near-duplicates of every document, and the one document of each that stays."""
+    return near_duplicates.find_components(_table(spark, data_dir, "documents"))
