@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.llm import bpe, exact, line_chunks, near_duplicates, packing, quality, rules, toxicity, urls
+from padron.llm import bpe, exact, katz, line_chunks, near_duplicates, packing, quality, rules, toxicity, urls
 from padron.llm.text import bounded_sample, id_remainder
 
 MAX_TRUSTED_DOCS = 20_000
@@ -93,3 +93,11 @@ def remove_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near-duplicates of every document, and the one document of each that stays."""
     return near_duplicates.find_components(_table(spark, data_dir, "documents"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a model trained on nine tenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    scored = katz.score_documents(docs, docs.where(id_remainder("doc_id", 10) != 0))
+    return scored.select("doc_id", (id_remainder("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
