@@ -145,27 +145,24 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, label`` for every id of the links ``a, b``: the smallest id connected with it.
 
-    Alternates two star operations on the edges, each of which hangs neighbours on the smallest
-    id around them, until the edges no longer change.
+    Each pass hangs neighbours on the smallest id around them, first the larger ones, then the
+    smaller. It ends when every id hangs on one other that hangs on nothing.
     """
-    edges = _stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                    .where("u != v").distinct(), "edges")
-    before = None
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v")
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.union(edges.join(lowest, "u").select("u", F.col("m").alias("v"))).where("u != v").distinct()
+        large = (both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(lowest.select("u", F.col("m").alias("v"))).where("u != v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(lowest.select("u", F.col("m").alias("v"))).distinct())
         edges = _stored(small, "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return edges.groupBy("u").agg(F.min("v").alias("label")).select(F.col("u").alias("id"), "label").union(
-        edges.groupBy("v").agg(F.min("v").alias("label")).join(edges.select("u").distinct(), F.col("v") == F.col("u"), "left_anti"))
+        ends = edges.select("u", F.lit(1).alias("hangs")).union(edges.select("v", F.lit(0)))
+        loose = ends.groupBy("u").agg(F.sum("hangs").alias("up"), F.min("hangs").alias("low"))
+        if loose.where("up > 1 or up = 1 and low = 0").isEmpty():
+            return (edges.select(F.col("u").alias("id"), F.col("v").alias("label"))
+                    .union(edges.select("v", "v").distinct()))
 
 
 def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -182,14 +179,13 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = _stored(entries.join(shared.select("bucket", "centre"), "bucket"), "buckets")
     texts = _stored(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "texts")
 
-    links, labels = None, None
+    labels = None
     pairs = members.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     while True:
-        found = _stored(_confirm(pairs, texts), "links")
-        if found.isEmpty():
+        links = _stored(_confirm(pairs, texts), "links")
+        if links.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        labels = _stored(connected_components(links), "labels")
+        labels = connected_components(links if labels is None else links.union(labels))
         rest = (members.where("id != centre").select("bucket", "id").join(labels, "id", "left")
                 .select("bucket", "id", F.coalesce("label", "id").alias("label"), F.col("label").isNull().alias("single")))
         centres = (rest.groupBy("bucket")
