@@ -8,8 +8,8 @@ component is what links connect.
    by fixed random probes (optimal densification). Equal sets are folded into their smallest id.
 2. Bands of the signature are bucket keys. In each bucket a star of edges joins one member, the
    centre, with the others, so a bucket of n members costs n - 1 candidates.
-3. Candidates are confirmed on the full sets. Buckets whose members are still in different
-   components get a new centre, linked members first, until a round finds no further link.
+3. Candidates are confirmed on the full sets. Buckets whose members the first stars leave in
+   different components get new centres, linked members first, until a round finds no further link.
 
 Texts without words are linked with nothing. With ``BANDS`` bands of ``ROWS`` bins a pair at the
 limit shares no bucket with a probability of about 5 in a million. Rows with a null id are ignored.
@@ -107,10 +107,10 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    """The rows of ``pairs`` whose documents ``a`` and ``b`` have similar enough full shingle sets."""
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    rows = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
-    id_type = pairs.schema["a"].dataType.simpleString()
+    columns = pairs.columns
+    rows = pairs.join(side("b"), "b").join(side("a"), "a").select(*columns, "text_a", "text_b")
 
     def similar(x: np.ndarray, y: np.ndarray) -> bool:
         if 100 * min(len(x), len(y)) < MIN_PERCENT * max(len(x), len(y)):
@@ -123,16 +123,16 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for first in range(0, batch.num_rows, 200):
                 some = batch.slice(first, 200)
                 sets = []
-                for column in (2, 3):
+                for column in (len(columns), len(columns) + 1):
                     own = []
                     for part in T.slices(some.column(column)):
                         keys, starts = shingle_sets(part)
                         own += [keys[a:b] for a, b in zip(starts, starts[1:])]
                     sets.append(own)
                 kept = pa.array([similar(x, y) for x, y in zip(*sets)], pa.bool_())
-                yield some.select(["a", "b"]).filter(kept)
+                yield some.select(columns).filter(kept)
 
-    return rows.mapInArrow(run, f"a {id_type}, b {id_type}")
+    return rows.mapInArrow(run, pairs.schema)
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -148,7 +148,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass hangs neighbours on the smallest id around them, first the larger ones, then the
     smaller. It ends when every id hangs on one other that hangs on nothing.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v")
+    edges = links.toDF("a", "b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v")
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -179,25 +179,31 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = _stored(entries.join(shared.select("bucket", "centre"), "bucket"), "buckets")
     texts = _stored(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "texts")
 
-    labels = None
     pairs = members.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    links = _stored(_confirm(pairs, texts), "links")
+    labels = connected_components(links)
+    members = (members.where("id != centre").select("bucket", "id").join(labels, "id", "left")
+               .select("bucket", "id", F.coalesce("label", "id").alias("label"), F.col("label").isNull().alias("single")))
+    later = None
     while True:
+        centres = (members.groupBy("bucket")
+                   .agg(F.min(F.struct("single", "id", "label")).alias("best"), F.min("label").alias("low"), F.max("label").alias("high"))
+                   .where("low != high").select("bucket", F.col("best.id").alias("a"), F.col("best.label").alias("label_a")))
+        members = _stored(members.join(centres, "bucket").where("id != a"), "buckets")
+        pairs = members.where("label != label_a").select("a", F.col("id").alias("b"), "label_a", F.col("label").alias("label_b")).distinct()
         links = _stored(_confirm(pairs, texts), "links")
         if links.isEmpty():
             break
-        labels = connected_components(links if labels is None else links.union(labels))
-        rest = (members.where("id != centre").select("bucket", "id").join(labels, "id", "left")
-                .select("bucket", "id", F.coalesce("label", "id").alias("label"), F.col("label").isNull().alias("single")))
-        centres = (rest.groupBy("bucket")
-                   .agg(F.min(F.struct("single", "id", "label")).alias("best"), F.min("label").alias("low"), F.max("label").alias("high"))
-                   .where("low != high").select("bucket", F.col("best.id").alias("centre"), F.col("best.label").alias("centre_label")))
-        members = _stored(rest.join(centres, "bucket"), "buckets")
-        pairs = members.where("label != centre_label").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-        members = members.select("bucket", "id", "centre")
-
-    of_set = sets.select("set_key", "id")
-    if labels is not None:
-        of_set = of_set.join(labels, "id", "left").select("set_key", F.coalesce("label", "id").alias("id"))
+        joined = links.select(F.greatest("label_a", "label_b").alias("label"), F.least("label_a", "label_b").alias("lower"))
+        lower = joined.groupBy("label").agg(F.min("lower").alias("lower"))
+        members = (members.select("bucket", "id", "label", "single").join(lower, "label", "left")
+                   .select("bucket", "id", F.coalesce("lower", "label").alias("label"), "single"))
+        later = joined if later is None else later.union(joined)
+    if later is not None:
+        labels = connected_components(labels.union(later))
+
+    of_set = (sets.select("set_key", "id").join(labels, "id", "left")
+              .select("set_key", F.coalesce("label", "id").alias("id")))
     return (signed.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
