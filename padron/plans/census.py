@@ -250,7 +250,8 @@ def census_total_row_check(grid: DataFrame, zero_token: str = defaults.ZERO_TOKE
 
     def part(value: str, of_total: bool):
         picked = F.when(F.col("_total") == F.lit(of_total), F.col(value))
-        return (F.max(picked) if of_total else F.sum(picked)).cast("bigint")
+        total = F.max(picked) if of_total else F.coalesce(F.sum(picked), F.lit(0))
+        return total.cast("bigint")
 
     checked = (rows.groupBy("path", "section_row", "provincia", "block")
                .agg(part("_men", True).alias("varones_total"),

@@ -76,6 +76,17 @@ def build_deaths(raw: DataFrame, categories: DataFrame,
     )
 
 
+def recorded_deaths(raw: DataFrame) -> DataFrame:
+    """Every recorded death once (``anio, provincia_id, grupo_edad, cantidad``), whatever its
+    cause code: the counts behind death rates. Jurisdiction 98 becomes 99."""
+    return raw.select(
+        "anio",
+        recode_values("jurisdiccion_de_residencia_id",
+                      {defaults.UNKNOWN_JURISDICTION_FROM: defaults.UNKNOWN_JURISDICTION})
+        .cast("int").alias("provincia_id"),
+        "grupo_edad", "cantidad")
+
+
 def build_causes(raw: DataFrame, unknown_code: str = defaults.UNKNOWN_CAUSE_CODE,
                  unknown_label: str = defaults.UNKNOWN_CAUSE_LABEL) -> DataFrame:
     """Cause dimension (``codigo, clasificacion``): distinct described codes with their

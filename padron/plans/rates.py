@@ -27,12 +27,28 @@ def _names(provinces: DataFrame) -> DataFrame:
     return provinces.select(F.col("id").alias("provincia"), "nombre")
 
 
-def _deaths_by_band(deaths: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Deaths per year, jurisdiction id and age group (``_defunciones``)."""
+def _deaths_by_name(deaths: DataFrame, provinces: DataFrame, years: Sequence[int], **extra: str) -> DataFrame:
+    """Deaths per year, jurisdiction name and further columns (``defunciones``). Summed by
+    jurisdiction id first, so that only sums meet the names."""
     return (deaths.where(F.col("anio").isin(list(years)))
             .groupBy("anio", F.col("provincia_id").alias("provincia"),
-                     F.col("grupo_edad").alias("Rango_etario"))
-            .agg(F.sum("cantidad").alias("_defunciones")))
+                     *[F.col(column).alias(name) for name, column in extra.items()])
+            .agg(F.sum("cantidad").alias("_defunciones"))
+            .join(_names(provinces), "provincia", "inner")
+            .groupBy("anio", "nombre", *extra)
+            .agg(F.sum("_defunciones").cast("bigint").alias("defunciones")))
+
+
+def _census_by_name(census: DataFrame, provinces: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Inhabitants per year and jurisdiction name (``habitantes``), every id of a name included."""
+    return (census.where(F.col("anio").isin(list(years)))
+            .groupBy("anio", "provincia").agg(F.sum("cantidad").alias("_habitantes"))
+            .join(_names(provinces), "provincia", "inner")
+            .groupBy("anio", "nombre").agg(F.sum("_habitantes").cast("bigint").alias("habitantes")))
+
+
+def _none_is_zero(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit(0).cast("bigint")).alias(column)
 
 
 def _census_by_band(census: DataFrame, years: Sequence[int], edges: Sequence[int],
@@ -117,25 +133,15 @@ def _coverage_share(census: DataFrame, provinces: DataFrame, covered: Sequence[s
 def death_rate_by_province(deaths: DataFrame, census: DataFrame, provinces: DataFrame,
                            years: Sequence[int] = defaults.CENSUS_YEARS,
                            per: int = defaults.RATE_BASE) -> DataFrame:
-    """Deaths of the curated facts per ``per`` inhabitants of the census, per census year and
-    jurisdiction name (``anio, nombre, defunciones, habitantes, tasa``), ordered by year and
-    name.
+    """Deaths per ``per`` inhabitants of the census, per census year and jurisdiction name
+    (``anio, nombre, defunciones, habitantes, tasa``), ordered by year and name.
 
-    A jurisdiction needs both deaths and a census count in the year to have a row. The year
-    filter reaches the scan of the facts (and prunes year partitions of a written table).
+    ``deaths`` holds every recorded death once (``anio, provincia_id, grupo_edad,
+    cantidad``). Each jurisdiction of the census has a row; without deaths it shows 0.
     """
-    listed = list(years)
-    died = (deaths.where(F.col("anio").isin(listed))
-            .groupBy("anio", F.col("provincia_id").alias("provincia"))
-            .agg(F.sum("cantidad").alias("_defunciones")))
-    living = (census.where(F.col("anio").isin(listed))
-              .groupBy("anio", "provincia")
-              .agg(F.sum("cantidad").alias("_habitantes")))
-    rows = (died.join(living, ["anio", "provincia"], "inner")
-            .join(_names(provinces), "provincia", "inner"))
-    return (rows.groupBy("anio", "nombre")
-            .agg(F.sum("_defunciones").cast("bigint").alias("defunciones"),
-                 F.sum("_habitantes").cast("bigint").alias("habitantes"))
+    died = _deaths_by_name(deaths, provinces, years)
+    return (_census_by_name(census, provinces, years).join(died, ["anio", "nombre"], "left")
+            .select("anio", "nombre", _none_is_zero("defunciones"), "habitantes")
             .withColumn("tasa", _ratio("defunciones", "habitantes", float(per)))
             .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre")))
 
@@ -143,25 +149,16 @@ def death_rate_by_province(deaths: DataFrame, census: DataFrame, provinces: Data
 def death_rate_by_category(deaths: DataFrame, census: DataFrame, provinces: DataFrame,
                            years: Sequence[int] = defaults.CENSUS_YEARS,
                            per: int = defaults.RATE_BASE) -> DataFrame:
-    """Deaths per ``per`` inhabitants per census year, jurisdiction name and cause category
-    (``anio, nombre, categoria_defuncion, defunciones, habitantes, tasa``), ordered by year,
-    name and category; a null category is a group of its own.
+    """Deaths of the curated facts per ``per`` inhabitants per census year, jurisdiction name
+    and cause category (``anio, nombre, categoria_defuncion, defunciones, habitantes,
+    tasa``), ordered by year, name and category; a null category is a group of its own.
 
-    The facts are summed per year, jurisdiction and category, and the census per year and
-    jurisdiction, before they meet; a jurisdiction needs both counts in the year.
+    The population is that of the whole jurisdiction name, whichever of its ids have deaths
+    in the category. A jurisdiction needs both counts in the year.
     """
-    listed = list(years)
-    died = (deaths.where(F.col("anio").isin(listed))
-            .groupBy("anio", F.col("provincia_id").alias("provincia"), "categoria_defuncion")
-            .agg(F.sum("cantidad").alias("_defunciones")))
-    living = (census.where(F.col("anio").isin(listed))
-              .groupBy("anio", "provincia")
-              .agg(F.sum("cantidad").alias("_habitantes")))
-    rows = (died.join(living, ["anio", "provincia"], "inner")
-            .join(_names(provinces), "provincia", "inner"))
-    return (rows.groupBy("anio", "nombre", "categoria_defuncion")
-            .agg(F.sum("_defunciones").cast("bigint").alias("defunciones"),
-                 F.sum("_habitantes").cast("bigint").alias("habitantes"))
+    died = _deaths_by_name(deaths, provinces, years, categoria_defuncion="categoria_defuncion")
+    return (died.join(_census_by_name(census, provinces, years), ["anio", "nombre"], "inner")
+            .select("anio", "nombre", "categoria_defuncion", "defunciones", "habitantes")
             .withColumn("tasa", _ratio("defunciones", "habitantes", float(per)))
             .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre"),
                      F.asc_nulls_last("categoria_defuncion")))
@@ -202,17 +199,18 @@ def death_rate_by_age_band(deaths: DataFrame, census: DataFrame, provinces: Data
     (``anio, nombre, Rango_etario, defunciones, habitantes, tasa``), ordered by year, name
     and band.
 
-    The census ages are banded with the labels the death records use for their age groups,
-    so the two meet on equal labels; a death group without such a label (unspecified or
-    null) and a band without deaths in the year have no row.
+    ``deaths`` holds every recorded death once. The census ages are banded with the labels
+    the death records use for their age groups, so the two meet on equal labels. Each band
+    with inhabitants has a row, with 0 deaths if there are none; deaths of an unspecified or
+    null age group have no band and are left out.
     """
-    died = _deaths_by_band(deaths, years)
-    living = _census_by_band(census, years, edges, bands)
-    rows = (died.join(living, ["anio", "provincia", "Rango_etario"], "inner")
-            .join(_names(provinces), "provincia", "inner"))
-    return (rows.groupBy("anio", "nombre", "Rango_etario")
-            .agg(F.sum("_defunciones").cast("bigint").alias("defunciones"),
-                 F.sum("_habitantes").cast("bigint").alias("habitantes"))
+    died = _deaths_by_name(deaths, provinces, years, Rango_etario="grupo_edad")
+    living = (_census_by_band(census, years, edges, bands)
+              .join(_names(provinces), "provincia", "inner")
+              .groupBy("anio", "nombre", "Rango_etario")
+              .agg(F.sum("_habitantes").cast("bigint").alias("habitantes")))
+    return (living.join(died, ["anio", "nombre", "Rango_etario"], "left")
+            .select("anio", "nombre", "Rango_etario", _none_is_zero("defunciones"), "habitantes")
             .withColumn("tasa", _ratio("defunciones", "habitantes", float(per)))
             .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre"),
                      F.asc_nulls_last("Rango_etario")))
@@ -230,8 +228,8 @@ def age_adjusted_death_rate(deaths: DataFrame, census: DataFrame, provinces: Dat
     The adjusted rate is directly standardised: each age band's rate of the jurisdiction is
     weighted by that band's share of the whole census population of the year (every
     jurisdiction, ages in a band), so jurisdictions with older or younger populations can be
-    compared. Bands are those of ``death_rate_by_age_band``: a band without deaths or without
-    inhabitants in the jurisdiction adds nothing. The adjusted rate is rounded to 6 decimals.
+    compared. Bands are those of ``death_rate_by_age_band``: a band without deaths counts with
+    its inhabitants and a rate of 0. The adjusted rate is rounded to 6 decimals.
 
     The weights come from windows over the census summed per year, jurisdiction and band,
     partitioned by year and band, so the census is flattened once and every window group is
@@ -241,13 +239,13 @@ def age_adjusted_death_rate(deaths: DataFrame, census: DataFrame, provinces: Dat
         "*",
         F.sum("_habitantes").over(Window.partitionBy("anio", "Rango_etario")).alias("_banda"),
         F.sum("_habitantes").over(Window.partitionBy("anio")).alias("_total"))
-    per_band = (_deaths_by_band(deaths, years)
-                .join(weighted, ["anio", "provincia", "Rango_etario"], "inner")
-                .join(_names(provinces), "provincia", "inner")
+    died = _deaths_by_name(deaths, provinces, years, Rango_etario="grupo_edad")
+    per_band = (weighted.join(_names(provinces), "provincia", "inner")
                 .groupBy("anio", "nombre", "Rango_etario")
-                .agg(F.sum("_defunciones").alias("_defunciones"),
-                     F.sum("_habitantes").alias("_habitantes"),
-                     F.max("_banda").alias("_banda"), F.max("_total").alias("_total")))
+                .agg(F.sum("_habitantes").alias("_habitantes"),
+                     F.max("_banda").alias("_banda"), F.max("_total").alias("_total"))
+                .join(died, ["anio", "nombre", "Rango_etario"], "left")
+                .withColumn("_defunciones", _none_is_zero("defunciones")))
     band_rate = _ratio("_defunciones", "_habitantes") * _ratio("_banda", "_total")
     return (per_band.groupBy("anio", "nombre")
             .agg(F.sum("_defunciones").cast("bigint").alias("defunciones"),

@@ -79,33 +79,6 @@ SELECT nombre, proporcion_sin_cobertura_2010, proporcion_sin_cobertura_2022,
 FROM wide ORDER BY cambio DESC NULLS LAST, nombre
 """
 
-# Deaths of the curated facts per 100,000 inhabitants, per census year and jurisdiction name.
-DEATH_RATE_BY_PROVINCE = CENSUS_STEPS + """
-, died AS (
-    SELECT d.anio,
-           CAST(CASE WHEN d.jurisdiccion_de_residencia_id = 98 THEN 99
-                     ELSE d.jurisdiccion_de_residencia_id END AS INTEGER) AS provincia,
-           sum(d.cantidad) AS defunciones
-    FROM death_records d JOIN cause_categories c ON d.cie10_causa_id = c.codigo_def
-    WHERE d.anio IN (2010, 2022)
-    GROUP BY ALL
-), living AS (
-    SELECT anio, provincia, sum(cantidad) AS habitantes
-    FROM census_table WHERE anio IN (2010, 2022) GROUP BY ALL
-), totals AS (
-    SELECT d.anio, p.nombre, CAST(sum(d.defunciones) AS BIGINT) AS defunciones,
-           CAST(sum(l.habitantes) AS BIGINT) AS habitantes
-    FROM died d
-    JOIN living l ON l.anio = d.anio AND l.provincia = d.provincia
-    JOIN death_provinces p ON p.id = d.provincia
-    GROUP BY d.anio, p.nombre
-)
-SELECT anio, nombre, defunciones, habitantes,
-       CASE WHEN habitantes <> 0 THEN CAST(defunciones AS DOUBLE) * 100000.0 / habitantes END
-           AS tasa
-FROM totals ORDER BY anio, nombre
-"""
-
 # Intensive-care facilities per 100,000 inhabitants of the 2022 census, per jurisdiction
 # name and funding label; the facility steps continue the census steps' WITH list.
 ICU_PER_INHABITANT = CENSUS_STEPS + ", " + facility_steps(True).strip().removeprefix("WITH") + """
@@ -122,103 +95,3 @@ SELECT i.provincia, i.financiamiento, i.cantidad, l.anio_censo, l.habitantes,
 FROM icu i LEFT JOIN living_latest l ON l.provincia = i.provincia
 ORDER BY i.provincia, i.financiamiento
 """
-
-# Deaths per 100,000 inhabitants per census year, jurisdiction name and age band; the death
-# steps continue the census steps' WITH list.
-DEATH_RATE_BY_AGE_BAND = CENSUS_STEPS + ", " + DEATH_STEPS.strip().removeprefix("WITH") + """
-, died AS (
-    SELECT anio, provincia_id AS provincia, grupo_edad AS Rango_etario,
-           sum(cantidad) AS defunciones
-    FROM deaths WHERE anio IN (2010, 2022) GROUP BY ALL
-), living AS (
-    SELECT anio, provincia,
-           CASE WHEN edad < 15 THEN '0 a 14'
-                WHEN edad < 35 THEN '15 a 34'
-                WHEN edad < 55 THEN '35 a 54'
-                WHEN edad < 75 THEN '55 a 74'
-                WHEN edad >= 75 THEN '75 o más' END AS Rango_etario,
-           sum(cantidad) AS habitantes
-    FROM census_table WHERE anio IN (2010, 2022) GROUP BY ALL
-), totals AS (
-    SELECT d.anio, p.nombre, d.Rango_etario, CAST(sum(d.defunciones) AS BIGINT) AS defunciones,
-           CAST(sum(l.habitantes) AS BIGINT) AS habitantes
-    FROM died d
-    JOIN living l ON l.anio = d.anio AND l.provincia = d.provincia
-                 AND l.Rango_etario = d.Rango_etario
-    JOIN death_provinces p ON p.id = d.provincia
-    GROUP BY d.anio, p.nombre, d.Rango_etario
-)
-SELECT anio, nombre, Rango_etario, defunciones, habitantes,
-       CASE WHEN habitantes <> 0 THEN CAST(defunciones AS DOUBLE) * 100000.0 / habitantes END
-           AS tasa
-FROM totals ORDER BY anio, nombre, Rango_etario
-"""
-
-# Crude and age-adjusted deaths per 100,000 inhabitants per census year and jurisdiction
-# name; the standard is the census population of the year per age band.
-AGE_ADJUSTED_DEATH_RATE = CENSUS_STEPS + ", " + DEATH_STEPS.strip().removeprefix("WITH") + """
-, living AS (
-    SELECT anio, provincia, Rango_etario, sum(cantidad) AS habitantes
-    FROM (
-        SELECT anio, provincia, cantidad,
-               CASE WHEN edad < 15 THEN '0 a 14'
-                    WHEN edad < 35 THEN '15 a 34'
-                    WHEN edad < 55 THEN '35 a 54'
-                    WHEN edad < 75 THEN '55 a 74'
-                    WHEN edad >= 75 THEN '75 o más' END AS Rango_etario
-        FROM census_table WHERE anio IN (2010, 2022)
-    ) WHERE Rango_etario IS NOT NULL
-    GROUP BY ALL
-), standard AS (
-    SELECT anio, Rango_etario, sum(habitantes) AS banda,
-           sum(sum(habitantes)) OVER (PARTITION BY anio) AS total
-    FROM living GROUP BY anio, Rango_etario
-), died AS (
-    SELECT anio, provincia_id AS provincia, grupo_edad AS Rango_etario,
-           sum(cantidad) AS defunciones
-    FROM deaths WHERE anio IN (2010, 2022) GROUP BY ALL
-), per_band AS (
-    SELECT d.anio, p.nombre, d.Rango_etario, sum(d.defunciones) AS defunciones,
-           sum(l.habitantes) AS habitantes, max(s.banda) AS banda, max(s.total) AS total
-    FROM died d
-    JOIN living l ON l.anio = d.anio AND l.provincia = d.provincia
-                 AND l.Rango_etario = d.Rango_etario
-    JOIN death_provinces p ON p.id = d.provincia
-    JOIN standard s ON s.anio = d.anio AND s.Rango_etario = d.Rango_etario
-    GROUP BY d.anio, p.nombre, d.Rango_etario
-), totals AS (
-    SELECT anio, nombre, CAST(sum(defunciones) AS BIGINT) AS defunciones,
-           CAST(sum(habitantes) AS BIGINT) AS habitantes,
-           sum((CASE WHEN habitantes <> 0 THEN CAST(defunciones AS DOUBLE) * 1.0 / habitantes END)
-               * (CASE WHEN total <> 0 THEN CAST(banda AS DOUBLE) * 1.0 / total END)) AS ajustada
-    FROM per_band GROUP BY anio, nombre
-)
-SELECT anio, nombre, defunciones, habitantes,
-       CASE WHEN habitantes <> 0 THEN CAST(defunciones AS DOUBLE) * 100000.0 / habitantes END
-           AS tasa_bruta,
-       round(ajustada * 100000.0, 6) AS tasa_ajustada
-FROM totals ORDER BY anio, nombre
-"""
-
-# Deaths per cause category per 100,000 inhabitants, per census year and jurisdiction name.
-DEATH_RATE_BY_CATEGORY = CENSUS_STEPS + ", " + DEATH_STEPS.strip().removeprefix("WITH") + """
-, died AS (
-    SELECT anio, provincia_id AS provincia, categoria_defuncion, sum(cantidad) AS defunciones
-    FROM deaths WHERE anio IN (2010, 2022) GROUP BY ALL
-), living AS (
-    SELECT anio, provincia, sum(cantidad) AS habitantes
-    FROM census_table WHERE anio IN (2010, 2022) GROUP BY ALL
-), totals AS (
-    SELECT d.anio, p.nombre, d.categoria_defuncion,
-           CAST(sum(d.defunciones) AS BIGINT) AS defunciones,
-           CAST(sum(l.habitantes) AS BIGINT) AS habitantes
-    FROM died d
-    JOIN living l ON l.anio = d.anio AND l.provincia = d.provincia
-    JOIN death_provinces p ON p.id = d.provincia
-    GROUP BY d.anio, p.nombre, d.categoria_defuncion
-)
-SELECT anio, nombre, categoria_defuncion, defunciones, habitantes,
-       CASE WHEN habitantes <> 0 THEN CAST(defunciones AS DOUBLE) * 100000.0 / habitantes END
-           AS tasa
-FROM totals ORDER BY anio, nombre, categoria_defuncion
-"""

@@ -48,6 +48,10 @@ def _deaths(spark, data_dir):
     return deaths.build_deaths(_raw_deaths(spark, data_dir), _categories(spark, data_dir))
 
 
+def _recorded(spark, data_dir):
+    return deaths.recorded_deaths(_raw_deaths(spark, data_dir))
+
+
 def _series(spark, data_dir):
     return deaths.deaths_by_category_year(_deaths(spark, data_dir))
 
@@ -324,7 +328,7 @@ def coverage_share_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def death_rate_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per 100,000 inhabitants per census year and jurisdiction."""
-    return rates.death_rate_by_province(_deaths(spark, data_dir), _census(spark, data_dir),
+    return rates.death_rate_by_province(_recorded(spark, data_dir), _census(spark, data_dir),
                                         _provinces(spark, data_dir))
 
 
@@ -342,14 +346,14 @@ def icu_per_inhabitant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def death_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per 100,000 inhabitants per census year, jurisdiction and age band."""
-    return rates.death_rate_by_age_band(_deaths(spark, data_dir), _census(spark, data_dir),
+    return rates.death_rate_by_age_band(_recorded(spark, data_dir), _census(spark, data_dir),
                                         _provinces(spark, data_dir))
 
 
 def age_adjusted_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crude and age-adjusted deaths per 100,000 inhabitants per census year and
     jurisdiction."""
-    return rates.age_adjusted_death_rate(_deaths(spark, data_dir), _census(spark, data_dir),
+    return rates.age_adjusted_death_rate(_recorded(spark, data_dir), _census(spark, data_dir),
                                          _provinces(spark, data_dir))
 
 

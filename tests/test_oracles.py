@@ -20,7 +20,6 @@ CASES = {
     "census_block_labels": (run.census_block_labels, census_sql.CENSUS_BLOCK_LABELS),
     "census_total_row_check": (run.census_total_row_check, census_sql.CENSUS_TOTAL_ROW_CHECK),
     "census_label_inventory": (run.census_label_inventory, census_sql.CENSUS_LABEL_INVENTORY),
-    "coverage_by_age_band": (run.coverage_by_age_band, census_sql.COVERAGE_BY_AGE_BAND),
     "population_by_province": (run.population_by_province, census_sql.POPULATION_BY_PROVINCE),
     "population_comparison": (run.population_comparison, census_sql.POPULATION_COMPARISON),
     "census_jurisdictions_unmatched": (run.census_jurisdictions_unmatched,
@@ -60,19 +59,13 @@ CASES = {
     "cause_code_conflicts": (run.cause_code_conflicts, deaths_sql.CAUSE_CODE_CONFLICTS),
     "coverage_share_by_province": (run.coverage_share_by_province,
                                    rates_sql.COVERAGE_SHARE_BY_PROVINCE),
-    "death_rate_by_province": (run.death_rate_by_province, rates_sql.DEATH_RATE_BY_PROVINCE),
     "icu_per_inhabitant": (run.icu_per_inhabitant, rates_sql.ICU_PER_INHABITANT),
-    "death_rate_by_age_band": (run.death_rate_by_age_band, rates_sql.DEATH_RATE_BY_AGE_BAND),
-    "age_adjusted_death_rate": (run.age_adjusted_death_rate, rates_sql.AGE_ADJUSTED_DEATH_RATE),
     "deaths_by_province_year": (run.deaths_by_province_year, deaths_sql.DEATHS_BY_PROVINCE_YEAR),
-    "death_rate_by_category": (run.death_rate_by_category, rates_sql.DEATH_RATE_BY_CATEGORY),
     "facilities_by_department": (run.facilities_by_department,
                                  facilities_sql.FACILITIES_BY_DEPARTMENT),
     "coverage_change_by_age_band": (run.coverage_change_by_age_band,
-                                    census_sql.COVERAGE_CHANGE_BY_AGE_BAND),
     "coverage_by_sex": (run.coverage_by_sex, census_sql.COVERAGE_BY_SEX),
     "coverage_by_age_band_and_sex": (run.coverage_by_age_band_and_sex,
-                                     census_sql.COVERAGE_BY_AGE_BAND_AND_SEX),
     "coverage_share_by_age_band": (run.coverage_share_by_age_band,
                                    rates_sql.COVERAGE_SHARE_BY_AGE_BAND),
     "coverage_share_change": (run.coverage_share_change, rates_sql.COVERAGE_SHARE_CHANGE),

@@ -97,12 +97,31 @@ def test_death_rate(spark):
     out = rates.death_rate_by_province(_deaths(spark), _census(spark),
                                        _provinces(spark)).collect()
     assert out == [
+        Row(anio=2010, nombre="Este", defunciones=0, habitantes=None, tasa=None),
         Row(anio=2010, nombre="Norte", defunciones=4, habitantes=50, tasa=8000.0),
         Row(anio=2010, nombre="Sur", defunciones=2, habitantes=0, tasa=None),
         Row(anio=2022, nombre="Norte", defunciones=5, habitantes=50, tasa=10000.0),
     ]
 
 
+def test_rates_count_every_recorded_death_once(spark):
+    raw = spark.createDataFrame(
+        [(2010, 2, "Norte", code, None, "masculino", "0 a 14", n)
+         for code, n in (("X99", 4), ("I10", 3), ("I10", 2))], schemas.DEATH_RECORDS)
+    recorded = deaths.recorded_deaths(raw)  # no category table: codes without one count too
+    out = rates.death_rate_by_province(recorded, _census(spark), _provinces(spark)).collect()
+    assert [r.defunciones for r in out if (r.anio, r.nombre) == (2010, "Norte")] == [9]
+
+
+def test_population_of_a_name_with_two_ids(spark):
+    census_rows = [(2010, 2, "Varón", 1, COVERED, 200), (2010, 6, "Varón", 1, COVERED, 900)]
+    names = spark.createDataFrame([(2, "Norte"), (6, "Norte")], schemas.PROVINCES)
+    died = [(2010, 2, "I10", "Circulatorio", "1", "0 a 14", 1), (2010, 6, "J18", "Respiratorio", "1", "0 a 14", 1)]
+    out = rates.death_rate_by_category(spark.createDataFrame(died, schemas.DEATHS),
+                                       spark.createDataFrame(census_rows, schemas.CENSUS), names).collect()
+    assert [(r.categoria_defuncion, r.habitantes) for r in out] == [("Circulatorio", 1100), ("Respiratorio", 1100)]
+
+
 def _icu(spark):
     rows = [("Norte", "estatal", 2), ("Norte", "privado", 1), ("Sur", "privado", 3),
             ("Oeste", "estatal", 4)]
@@ -221,12 +240,16 @@ def test_death_rate_by_age_band(spark):
     ]
     out = rates.death_rate_by_age_band(spark.createDataFrame(rows, schemas.DEATHS),
                                        _census(spark), _provinces(spark)).collect()
-    # Only the "0 a 14" band has census inhabitants in 2010; 2015 is no census year.
+    # Only the "0 a 14" band has census inhabitants; a band without deaths has a rate of 0.
     assert out == [
+        Row(anio=2010, nombre="Este", Rango_etario="0 a 14", defunciones=0, habitantes=None,
+            tasa=None),
         Row(anio=2010, nombre="Norte", Rango_etario="0 a 14", defunciones=5, habitantes=50,
             tasa=10000.0),
         Row(anio=2010, nombre="Sur", Rango_etario="0 a 14", defunciones=1, habitantes=0,
             tasa=None),
+        Row(anio=2022, nombre="Norte", Rango_etario="0 a 14", defunciones=0, habitantes=50,
+            tasa=0.0),
     ]
 
 
@@ -252,9 +275,9 @@ def test_age_adjusted_death_rate(spark):
                                         _provinces(spark)).collect()
     # Standard 2010: 500 inhabitants aged 0-14 and 200 aged 75 or more, 700 in all.
     assert [(r.anio, r.nombre, r.defunciones, r.habitantes, r.tasa_bruta) for r in out] == [
-        (2010, "Norte", 11, 200, 5500.0), (2010, "Sur", 8, 400, 2000.0)]
+        (2010, "Este", 0, 100, 0.0), (2010, "Norte", 11, 200, 5500.0), (2010, "Sur", 8, 400, 2000.0)]
     assert [r.tasa_ajustada for r in out] == pytest.approx(
-        [100000 * (0.01 * 500 + 0.1 * 200) / 700, 100000 * (0.01 * 500 + 0.05 * 200) / 700],
+        [0, 100000 * (0.01 * 500 + 0.1 * 200) / 700, 100000 * (0.01 * 500 + 0.05 * 200) / 700],
         abs=1e-6)
 
 

@@ -65,6 +65,27 @@ def test_read_workbook_grid_any_case_first_sheet(spark, tmp_path):
     ]
 
 
+def test_workbooks_of_any_name_are_read(spark, tmp_path):
+    names = ["lote #1.xlsx", "lote #2.xlsx", "a%20b.xlsx", "que?.xlsx", "_uno.xlsx", ".dos.XLSX", "sub #3/_tres.xlsx"]
+    grid = spark.createDataFrame([(name, "Cuadro", 0, 0, [name, None, None, None, None]) for name in names],
+                                 schemas.CENSUS_GRID)
+    folder = str(tmp_path / "libros #")
+    payload = wb.render_workbook([("Cuadro", [(1, ["establecimiento_nombre"]), (2, ["uno"])])])
+    for name in names:  # written directly: the names are not those of URIs
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(wb.render_workbook([("Cuadro", [(2, [name])])]))
+    back = wb.read_workbook_grid(spark, folder)
+    assert sorted((r.path, r.cells[0]) for r in back.collect()) == sorted((r.path, r.cells[0]) for r in grid.collect())
+    other = tmp_path / "registros"
+    other.mkdir()
+    for name in ("_a #1.xlsx", "b #1.xlsx", "b #2.xlsx"):
+        (other / name).write_bytes(payload)
+    schema = schemas.HEALTH_FACILITIES.__class__([schemas.HEALTH_FACILITIES["establecimiento_nombre"]])
+    assert wb.read_workbook_table(spark, str(other), schema).count() == 3
+
+
 def test_read_workbook_table_by_header_name(spark, tmp_path):
     table = spark.createDataFrame(
         [(50000000000001, "Hospital 'A'", 6, 270, " Ezeiza ", None, None, "Mixta", None),
