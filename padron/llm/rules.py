@@ -21,6 +21,7 @@ from padron.llm import text as T
 N_SLOTS = 1 << 16
 GRAM_BYTES = 4
 THRESHOLD = -0.3
+PSEUDO_COUNT = 2.0
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -44,7 +45,7 @@ def gram_slots(part: T.Slice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """``log(p_target / p_raw)`` per slot.
+    """``log(p_target / p_raw)`` per slot, drawn towards 0 where the trusted side could have few n-grams.
 
     ``trusted`` holds a bounded number of ids in ``doc_id``. Each task counts its n-grams per slot,
     so at most ``N_SLOTS`` rows leave a task and reach the driver, however large the corpus.
@@ -69,13 +70,14 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_
 
     got = (flagged.mapInArrow(run, "slot long, raw long, target long")
            .groupBy("slot").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
-    raw, target = np.ones(N_SLOTS), np.ones(N_SLOTS)
+    raw, target = np.zeros(N_SLOTS), np.zeros(N_SLOTS)
     slots = got["slot"].to_numpy()
-    raw[slots] += got["raw"].to_numpy()
-    target[slots] += got["target"].to_numpy()
-    if target.sum() == N_SLOTS:  # nothing is trusted: no preference
+    raw[slots] = got["raw"].to_numpy()
+    target[slots] = got["target"].to_numpy()
+    if not target.any():  # nothing is trusted: no preference
         return np.zeros(N_SLOTS)
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+    expected = raw * (target.sum() / raw.sum())
+    return np.log((target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
 
 
 def text_counts(part: T.Slice) -> dict[str, np.ndarray]:
