@@ -9,7 +9,8 @@ component is what links connect.
 2. Bands of the signature are bucket keys. In each bucket a star of edges joins one member, the
    centre, with the others, so a bucket of n members costs n - 1 candidates.
 3. Candidates are confirmed on the full sets. Buckets whose members the first stars leave in
-   different components get new centres, linked members first, until a round finds no further link.
+   different components get new centres, linked members first. Every bucket gets SURE_STARS
+   stars, and more as long as its latest star finds a link.
 
 Texts without words are linked with nothing. With ``BANDS`` bands of ``ROWS`` bins a pair at the
 limit shares no bucket with a probability of about 5 in a million. Rows with a null id are ignored.
@@ -19,6 +20,7 @@ Intermediate tables go to the session's checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from padron.session import work_dir
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 32, 4
+SURE_STARS = 3
 BINS = BANDS * ROWS
 
 _random = np.random.Generator(np.random.PCG64(7))
@@ -185,7 +188,7 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = (members.where("id != centre").select("bucket", "id").join(labels, "id", "left")
                .select("bucket", "id", F.coalesce("label", "id").alias("label"), F.col("label").isNull().alias("single")))
     later = None
-    while True:
+    for star in count(2):
         centres = (members.groupBy("bucket")
                    .agg(F.min(F.struct("single", "id", "label")).alias("best"), F.min("label").alias("low"), F.max("label").alias("high"))
                    .where("low != high").select("bucket", F.col("best.id").alias("a"), F.col("best.label").alias("label_a")))
@@ -196,6 +199,8 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         joined = links.select(F.greatest("label_a", "label_b").alias("label"), F.least("label_a", "label_b").alias("lower"))
         lower = joined.groupBy("label").agg(F.min("lower").alias("lower"))
+        if star >= SURE_STARS:
+            members = members.join(links.select("a").distinct(), "a", "left_semi")
         members = (members.select("bucket", "id", "label", "single").join(lower, "label", "left")
                    .select("bucket", "id", F.coalesce("lower", "label").alias("label"), "single"))
         later = joined if later is None else later.union(joined)
