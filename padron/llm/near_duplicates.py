@@ -8,9 +8,10 @@ component is what links connect.
    by fixed random probes (optimal densification). Equal sets are folded into their smallest id.
 2. Bands of the signature are bucket keys. In each bucket a star of edges joins one member, the
    centre, with the others, so a bucket of n members costs n - 1 candidates.
-3. Candidates are confirmed on the full sets. Buckets whose members the first stars leave in
-   different components get new centres, linked members first. Every bucket gets SURE_STARS
-   stars, and more as long as its latest star finds a link.
+3. Candidates are confirmed on the full sets. Members that a star leaves apart from its centre are
+   compared with all members of that star, again on the full sets. So any two documents of one
+   bucket are compared or already connected. The work is cut into cells of bounded size, and a cell
+   returns a forest of links, not all pairs.
 
 Texts without words are linked with nothing. With ``BANDS`` bands of ``ROWS`` bins a pair at the
 limit shares no bucket with a probability of about 5 in a million. Rows with a null id are ignored.
@@ -20,7 +21,6 @@ Intermediate tables go to the session's checkpoint folder.
 from __future__ import annotations
 
 import hashlib
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,9 @@ from padron.session import work_dir
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 32, 4
-SURE_STARS = 3
 BINS = BANDS * ROWS
+CELL_SHINGLES = 250_000
+CELL_DOCS = 1000
 
 _random = np.random.Generator(np.random.PCG64(7))
 _PROBES = _random.integers(0, BINS, (4096, BINS))
@@ -168,6 +169,78 @@ def connected_components(links: DataFrame) -> DataFrame:
                     .union(edges.select("v", "v").distinct()))
 
 
+def forest(near: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """A representative for each row; ``near[i, j]``: row ``asked[i]`` is linked with row ``j``."""
+    n = near.shape[1]
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[asked], np.where(near, label, n).min(1, initial=n))
+        new = np.minimum(label, np.where(near, low[:, None], n).min(0, initial=n))
+        if (new == label).all():
+            return label
+        label = new
+
+
+def similar_rows(keys: np.ndarray, rows: np.ndarray, n: int, asked: np.ndarray, width: int = 4096) -> np.ndarray:
+    """Whether each row of ``asked`` and each of the ``n`` rows have similar enough sets.
+
+    ``keys`` are the rows' distinct shingles. Intersections are products of 0/1 matrices over the
+    shingles that several rows have, ``width`` shingles at a time.
+    """
+    _, column, times = np.unique(keys, return_inverse=True, return_counts=True)
+    several = times > 1
+    number = np.cumsum(several) - 1
+    kept = np.flatnonzero(several[column])
+    kept = kept[np.argsort(column[kept], kind="stable")]
+    column, owner = number[column[kept]], rows[kept]
+    both = np.zeros((len(asked), n), np.float32)
+    for first in range(0, int(several.sum()), width):
+        a, b = np.searchsorted(column, (first, first + width))
+        has = np.zeros((n, column[b - 1] - first + 1), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        both += has[asked] @ has.T
+    size, both = np.bincount(rows, minlength=n), both.astype(np.int64)
+    return 100 * both >= MIN_PERCENT * (size[asked][:, None] + size - both)
+
+
+def _links_of_rest(stars: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` of the members that their star's centre is not connected with.
+
+    ``stars`` has ``centre, id, n_shingles`` for each member, the centre included. A star's members
+    are dealt into blocks twice, once those left apart and once all; a cell is one block of each.
+    """
+    label = lambda name: F.coalesce(f"label_{name}", name)
+    of = lambda name: labels.select(F.col("id").alias(name), F.col("label").alias(f"label_{name}"))
+    members = (stars.join(of("id"), "id", "left").join(of("centre"), "centre", "left")
+               .select("centre", "id", "n_shingles", (label("id") != label("centre")).alias("apart")))
+    blocks = lambda rows: F.ceil(F.greatest(F.sum(F.when(rows, F.col("n_shingles"))) / CELL_SHINGLES,
+                                            F.count_if(rows) / CELL_DOCS)).cast("int")
+    sizes = (members.groupBy("centre").agg(blocks(F.col("apart")).alias("n_apart"), blocks(F.lit(True)).alias("n_all"))
+             .where("n_apart > 0"))
+    deal = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    cell = lambda x, y: F.struct(x.alias("x"), y.alias("y"))
+    down = F.transform(F.sequence(F.lit(0), F.col("n_apart") - 1), lambda x: cell(x, deal("n_all")))
+    across = F.transform(F.sequence(F.lit(0), F.col("n_all") - 1), lambda y: cell(deal("n_apart"), y))
+    cells = F.when(F.col("apart"), F.array_union(down, across)).otherwise(down)
+    placed = (members.join(sizes, "centre").select("centre", "id", "apart", F.explode(cells).alias("cell"))
+              .join(texts.withColumnRenamed("doc_id", "id"), "id")
+              .select("centre", "cell.x", "cell.y", "id", "apart", "text"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, keys, rows = cell["id"].combine_chunks(), [], []
+        for part in T.slices(cell["text"].combine_chunks()):
+            own, starts = shingle_sets(part)
+            keys.append(own)
+            rows.append(np.repeat(np.arange(part.first, part.last), np.diff(starts)))
+        asked = np.flatnonzero(cell["apart"].to_numpy())
+        label = forest(similar_rows(np.concatenate(keys), np.concatenate(rows), len(ids), asked), asked)
+        linked = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.table({"a": ids.take(pa.array(label[linked])), "b": ids.take(pa.array(linked))})
+
+    id_type = stars.schema["id"].dataType.simpleString()
+    return placed.groupBy("centre", "x", "y").applyInArrow(compare, f"a {id_type}, b {id_type}")
+
+
 def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -176,36 +249,17 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     signed = _stored(_signatures(docs), "signatures")
     sets = (signed.where("n_shingles > 0").groupBy("set_key")
-            .agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")))
-    entries = sets.select("id", F.explode("bands").alias("bucket"))
+            .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.min_by("bands", "doc_id").alias("bands")))
+    entries = sets.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
-    members = _stored(entries.join(shared.select("bucket", "centre"), "bucket"), "buckets")
-    texts = _stored(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "texts")
-
-    pairs = members.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    links = _stored(_confirm(pairs, texts), "links")
-    labels = connected_components(links)
-    members = (members.where("id != centre").select("bucket", "id").join(labels, "id", "left")
-               .select("bucket", "id", F.coalesce("label", "id").alias("label"), F.col("label").isNull().alias("single")))
-    later = None
-    for star in count(2):
-        centres = (members.groupBy("bucket")
-                   .agg(F.min(F.struct("single", "id", "label")).alias("best"), F.min("label").alias("low"), F.max("label").alias("high"))
-                   .where("low != high").select("bucket", F.col("best.id").alias("a"), F.col("best.label").alias("label_a")))
-        members = _stored(members.join(centres, "bucket").where("id != a"), "buckets")
-        pairs = members.where("label != label_a").select("a", F.col("id").alias("b"), "label_a", F.col("label").alias("label_b")).distinct()
-        links = _stored(_confirm(pairs, texts), "links")
-        if links.isEmpty():
-            break
-        joined = links.select(F.greatest("label_a", "label_b").alias("label"), F.least("label_a", "label_b").alias("lower"))
-        lower = joined.groupBy("label").agg(F.min("lower").alias("lower"))
-        if star >= SURE_STARS:
-            members = members.join(links.select("a").distinct(), "a", "left_semi")
-        members = (members.select("bucket", "id", "label", "single").join(lower, "label", "left")
-                   .select("bucket", "id", F.coalesce("lower", "label").alias("label"), "single"))
-        later = joined if later is None else later.union(joined)
-    if later is not None:
-        labels = connected_components(labels.union(later))
+    stars = _stored(entries.join(shared, "bucket").select("centre", "id", "n_shingles").distinct(), "stars")
+    texts = _stored(docs.join(stars.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "texts")
+
+    pairs = stars.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+    labels = _stored(connected_components(_stored(_confirm(pairs, texts), "links")), "labels")
+    further = _stored(_links_of_rest(stars, labels, texts), "links")
+    if not further.isEmpty():
+        labels = connected_components(labels.union(further))
 
     of_set = (sets.select("set_key", "id").join(labels, "id", "left")
               .select("set_key", F.coalesce("label", "id").alias("id")))

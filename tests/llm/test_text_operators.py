@@ -100,7 +100,25 @@ def shingles(text):
     return {tuple(w[k:k + 5]) for k in range(len(w) - 4)} if len(w) > 4 else {tuple(w)} - {()}
 
 
-def test_near_duplicates_against_all_pairs(spark, docs):
+def test_sets_are_compared_alike_in_any_width_and_linked_into_a_forest():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 60, dtype=np.uint64)
+    sets = [np.unique(np.r_[base[rng.random(60) < 0.93], rng.integers(0, 2**63, k % 9, dtype=np.uint64)]) for k in range(50)]
+    keys, rows, asked = np.concatenate(sets), np.repeat(np.arange(50), [len(x) for x in sets]), np.arange(0, 50, 3)
+    want = np.array([[100 * len(np.intersect1d(sets[i], y)) >= 75 * len(np.union1d(sets[i], y)) for y in sets] for i in asked])
+    assert want.any() and not want.all()
+    for width in (7, 4096):
+        assert (near_duplicates.similar_rows(keys, rows, 50, asked, width) == want).all()
+    label = np.arange(50)
+    for _ in range(50):
+        for i, near in zip(asked, want):
+            label[near] = label[i] = min(label[i], label[near].min())
+    assert (near_duplicates.forest(want, asked) == label).all()
+
+
+@pytest.mark.parametrize("cell_docs", [3, 1000])
+def test_near_duplicates_against_all_pairs(spark, docs, monkeypatch, cell_docs):
+    monkeypatch.setattr(near_duplicates, "CELL_DOCS", cell_docs)
     extra = spark.createDataFrame([(100 + k, " ".join(np.random.default_rng(k % 7).permutation(BASE.split())[: 40 + k]))
                                    for k in range(40)], "doc_id long, text string")
     both = docs.select("doc_id", "text").union(extra)
