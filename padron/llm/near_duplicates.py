@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-CELL_SHINGLES = 250_000
+CELL_CHARS = 2_000_000
 CELL_DOCS = 1000
 
 _random = np.random.Generator(np.random.PCG64(7))
@@ -206,14 +206,15 @@ def similar_rows(keys: np.ndarray, rows: np.ndarray, n: int, asked: np.ndarray,
 def _links_of_rest(stars: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``a, b`` of the members that their star's centre is not connected with.
 
-    ``stars`` has ``centre, id, n_shingles`` for each member, the centre included. A star's members
-    are dealt into blocks twice, once those left apart and once all; a cell is one block of each.
+    ``stars`` has ``centre, id`` for each member, the centre included. A star's members are dealt into
+    blocks twice, once those left apart and once all; a cell is one block of each.
     """
     label = lambda name: F.coalesce(f"label_{name}", name)
     of = lambda name: labels.select(F.col("id").alias(name), F.col("label").alias(f"label_{name}"))
     members = (stars.join(of("id"), "id", "left").join(of("centre"), "centre", "left")
-               .select("centre", "id", "n_shingles", (label("id") != label("centre")).alias("apart")))
-    blocks = lambda rows: F.ceil(F.greatest(F.sum(F.when(rows, F.col("n_shingles"))) / CELL_SHINGLES,
+               .join(texts.select(F.col("doc_id").alias("id"), "chars"), "id")
+               .select("centre", "id", "chars", (label("id") != label("centre")).alias("apart")))
+    blocks = lambda rows: F.ceil(F.greatest(F.sum(F.when(rows, F.col("chars"))) / CELL_CHARS,
                                             F.count_if(rows) / CELL_DOCS)).cast("int")
     sizes = (members.groupBy("centre").agg(blocks(F.col("apart")).alias("n_apart"), blocks(F.lit(True)).alias("n_all"))
              .where("n_apart > 0"))
@@ -223,7 +224,7 @@ def _links_of_rest(stars: DataFrame, labels: DataFrame, texts: DataFrame) -> Dat
     across = F.transform(F.sequence(F.lit(0), F.col("n_all") - 1), lambda y: cell(deal("n_apart"), y))
     cells = F.when(F.col("apart"), F.array_union(down, across)).otherwise(down)
     placed = (members.join(sizes, "centre").select("centre", "id", "apart", F.explode(cells).alias("cell"))
-              .join(texts.withColumnRenamed("doc_id", "id"), "id")
+              .join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
               .select("centre", "cell.x", "cell.y", "id", "apart", "text"))
 
     def compare(cell: pa.Table) -> pa.Table:
@@ -249,11 +250,12 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     signed = _stored(_signatures(docs), "signatures")
     sets = (signed.where("n_shingles > 0").groupBy("set_key")
-            .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.min_by("bands", "doc_id").alias("bands")))
-    entries = sets.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+            .agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")))
+    entries = sets.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
-    stars = _stored(entries.join(shared, "bucket").select("centre", "id", "n_shingles").distinct(), "stars")
-    texts = _stored(docs.join(stars.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "texts")
+    stars = _stored(entries.join(shared.select("bucket", "centre"), "bucket").select("centre", "id").distinct(), "stars")
+    texts = _stored(docs.join(stars.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+                    .withColumn("chars", F.length("text")), "texts")
 
     pairs = stars.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
     labels = _stored(connected_components(_stored(_confirm(pairs, texts), "links")), "labels")
