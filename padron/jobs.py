@@ -105,6 +105,65 @@ def publish_curated_tables(spark: SparkSession, data_dir: str,
     return result
 
 
+def reports_on_published(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The nine main reports by name, computed from the six curated tables by name."""
+    provinces = tables["provinces"]
+    icu = facilities.icu_by_funding(tables["facilities"], tables["departments"], provinces)
+    periods = deaths.deaths_by_cause_periods(tables["deaths"], tables["causes"])
+    population = census.population_by_province(tables["census"], provinces)
+    series = deaths.deaths_by_category_year(tables["deaths"])
+    return {
+        "coverage_by_age_band": census.coverage_by_age_band(tables["census"], provinces),
+        "icu_by_funding": icu,
+        "icu_selected_provinces": facilities.icu_selected_provinces(icu),
+        "deaths_by_cause_periods": periods,
+        "cause_change": deaths.cause_change(periods),
+        "population_by_province": population,
+        "population_comparison": census.population_comparison(population),
+        "deaths_by_category_year": series,
+        "death_series_by_tier": deaths.death_series_by_tier(series),
+    }
+
+
+# Number of key columns of each report, which come first; the others are measures.
+REPORT_KEYS = {
+    "coverage_by_age_band": 2,
+    "icu_by_funding": 2,
+    "icu_selected_provinces": 2,
+    "deaths_by_cause_periods": 1,
+    "cause_change": 1,
+    "population_by_province": 2,
+    "population_comparison": 1,
+    "deaths_by_category_year": 2,
+    "death_series_by_tier": 2,
+}
+
+
+def _long_report(name: str, report: DataFrame) -> DataFrame:
+    keys, measures = report.columns[:REPORT_KEYS[name]], report.columns[REPORT_KEYS[name]:]
+    second = F.col(keys[1]) if len(keys) > 1 else F.lit(None)
+    values = F.array(*[F.struct(F.lit(m).alias("medida"), F.col(m).cast("bigint").alias("valor"))
+                       for m in measures])
+    return (report.select(F.lit(name).alias("informe"), F.col(keys[0]).cast("string").alias("clave_1"),
+                          second.cast("string").alias("clave_2"), F.explode(values).alias("_value"))
+            .select("informe", "clave_1", "clave_2", "_value.medida", "_value.valor"))
+
+
+def reports_from_published_tables(spark: SparkSession, data_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Writes the six curated tables once and computes the nine main reports from them.
+
+    The reports come back in one long table ``informe, clave_1, clave_2, medida, valor``: one
+    row per report row and measure, keys as text. No report reads the raw inputs.
+    """
+    out_dir = out_dir or work_dir(spark, "curated")
+    reports = reports_on_published(publish_all(spark, curated_tables(spark, data_dir), out_dir))
+    first, *others = [_long_report(name, report) for name, report in reports.items()]
+    for more in others:
+        first = first.unionByName(more)
+    return first
+
+
 # Sort order of the curated dimensions, written in this order and returned in it after the
 # read back (a Parquet read does not keep the order of the files).
 DIMENSION_ORDER = {

@@ -198,6 +198,26 @@ def deaths_by_age_group_and_sex(deaths: DataFrame) -> DataFrame:
                      F.asc_nulls_last("sexo")))
 
 
+def leading_causes_of_death(deaths: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` leading cause categories per year, sex and age group.
+
+    Columns ``anio, sexo, grupo_edad, categoria_defuncion, puesto, defunciones, proporcion``.
+    Equal counts share a place, and all categories tied for the last place stay. Categories
+    without deaths are left out. ``proporcion`` is the share of all the group's deaths,
+    whatever ``k`` is. The windows see one row per group and category, not the facts.
+    """
+    group = ["anio", "sexo", "grupo_edad"]
+    counts = (deaths.groupBy(*group, "categoria_defuncion")
+              .agg(F.sum("cantidad").cast("bigint").alias("defunciones"))
+              .where("defunciones > 0"))
+    place = F.rank().over(Window.partitionBy(*group).orderBy(F.desc("defunciones")))
+    total = F.sum("defunciones").over(Window.partitionBy(*group))
+    return (counts.select(*group, "categoria_defuncion", place.alias("puesto"), "defunciones",
+                          (F.col("defunciones").cast("double") / total).alias("proporcion"))
+            .where(F.col("puesto") <= k)
+            .orderBy(*[F.asc_nulls_last(c) for c in (*group, "puesto", "categoria_defuncion")]))
+
+
 def category_peak_rank(series: DataFrame) -> DataFrame:
     """Categories ranked by their peak yearly count (``categoria_defuncion, peak, rank``)."""
     return rank_by_peak(series, "categoria_defuncion", "cantidad")

@@ -261,6 +261,11 @@ def deaths_by_age_group_and_sex(spark: SparkSession, data_dir: str) -> DataFrame
     return deaths.deaths_by_age_group_and_sex(_deaths(spark, data_dir))
 
 
+def leading_causes_of_death(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The leading cause categories per year, sex and age group."""
+    return deaths.leading_causes_of_death(_deaths(spark, data_dir), k)
+
+
 def category_peak_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cause categories ranked by peak yearly deaths."""
     return deaths.category_peak_rank(_series(spark, data_dir))

@@ -268,6 +268,21 @@ def test_death_series_by_tier_ranks_by_peak(spark, raw_deaths):
                         (2010, "Respiratorio", 8), (2015, "Respiratorio", 26)]
 
 
+def test_leading_causes_keep_ties_and_shares(spark):
+    schema = "anio int, sexo string, grupo_edad string, categoria_defuncion string, cantidad bigint"
+    facts = spark.createDataFrame([
+        (2010, "Varón", None, "Circulatorio", 3), (2010, "Varón", None, "Circulatorio", 3),
+        (2010, "Varón", None, "Tumores", 2), (2010, "Varón", None, None, 2),
+        (2010, "Varón", None, "Externas", None), (2010, "Varón", None, "Respiratorio", 0),
+        (2022, None, "0-14", "Externas", 1)], schema)
+    first = (2010, "Varón", None, "Circulatorio", 1, 6, 0.6)
+    tied = [(2010, "Varón", None, "Tumores", 2, 2, 0.2), (2010, "Varón", None, None, 2, 2, 0.2)]
+    last = (2022, None, "0-14", "Externas", 1, 1, 1.0)
+    rows = lambda k: [tuple(r) for r in deaths.leading_causes_of_death(facts, k).collect()]
+    assert rows(1) == [first, last]
+    assert rows(2) == rows(5) == [first, *tied, last]
+
+
 def _facility_schema():
     from pyspark.sql.types import StructType
     keep = ["establecimiento_id", "establecimiento_nombre", "provincia_id", "departamento_id",

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import Row
 
-from padron import jobs, schemas
+from padron import jobs, run, schemas
 from padron.plans import census_sql, deaths_sql, facilities_sql
 
 from compare import assert_same_rows, spark_rows
@@ -103,3 +103,17 @@ def test_sql_report_takes_list_parameters(spark, small_dir):
     names = [r.nombre for r in jobs.publish_provinces(spark, small_dir).collect()][:2]
     rows = jobs.parameterized_sql_report(spark, small_dir, text, {"names": names}).collect()
     assert [r.nombre for r in rows] == sorted(names)
+
+
+def test_reports_on_published_tables_equal_those_on_raw_inputs(spark, small_dir, tmp_path):
+    report = jobs.reports_from_published_tables(spark, small_dir, str(tmp_path))
+    files = report.inputFiles()
+    assert files and all(str(tmp_path) in f for f in files)
+    rows = report.collect()
+    assert {r.informe for r in rows} == set(jobs.REPORT_KEYS)
+    found = {(r.clave_1, r.clave_2): r.valor for r in rows if r.informe == "population_by_province"}
+    assert found == {(str(r.anio), r.nombre): r.cantidad_habitantes
+                     for r in run.population_by_province(spark, small_dir).collect()}
+    found = {(r.clave_1, r.medida): r.valor for r in rows if r.informe == "cause_change"}
+    assert found == {(r.clasificacion_defuncion, m): r[m] for r in run.cause_change(spark, small_dir).collect()
+                     for m in ("def_2010", "def_2022", "diferencia")}
