@@ -87,27 +87,28 @@ def normalize_text(c: ColumnOrName) -> Column:
     return F.lower(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
 
 
+def _whole_number(c: Column, what: str) -> Column:
+    """The number in a cell; a blank cell, a fraction and any other text fail the job."""
+    number = F.when(c.rlike(_NUMBER), F.trim(c).cast("decimal(38,6)"))
+    bad = F.concat(F.lit(f"malformed {what} cell: '"), F.coalesce(c, F.lit("")), F.lit("'"))
+    return F.when(number == F.floor(number), number.cast("bigint")).otherwise(
+        F.raise_error(bad).cast("bigint"))
+
+
 def parse_count(c: ColumnOrName, zero_token: str = defaults.ZERO_TOKEN,
                 what: str = "count") -> Column:
-    """Reads a count cell: ``zero_token`` is 0, ``12`` and ``12.0`` are 12, null stays null.
+    """Reads a count cell: ``zero_token`` is 0, ``12`` and ``12.0`` are 12.
 
-    Any other text fails the job, naming the bad value.
+    A blank cell, a fraction and any other text fail the job, naming the bad value.
     """
     c = _col(c)
-    return (F.when(c.isNull(), F.lit(None).cast("bigint"))
-            .when(c == F.lit(zero_token), F.lit(0).cast("bigint"))
-            .when(c.rlike(_NUMBER), F.trim(c).cast("decimal(38,6)").cast("bigint"))
-            .otherwise(F.raise_error(F.concat(F.lit(f"malformed {what} cell: '"), c,
-                                              F.lit("'"))).cast("bigint")))
+    return F.when(c == F.lit(zero_token), F.lit(0).cast("bigint")).otherwise(_whole_number(c, what))
 
 
 def parse_int(c: ColumnOrName, what: str = "age") -> Column:
-    """Reads an integer cell such as an age; ``12.0`` is 12, other text fails the job."""
-    c = _col(c)
-    return (F.when(c.isNull(), F.lit(None).cast("int"))
-            .when(c.rlike(_NUMBER), F.trim(c).cast("decimal(38,6)").cast("int"))
-            .otherwise(F.raise_error(F.concat(F.lit(f"malformed {what} cell: '"), c,
-                                              F.lit("'"))).cast("int")))
+    """Reads an integer cell such as an age; ``12.0`` is 12. A blank cell, a fraction and any
+    other text fail the job."""
+    return _whole_number(_col(c), what).cast("int")
 
 
 def composite_key(cols: Sequence[ColumnOrName],

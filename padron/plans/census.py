@@ -62,7 +62,7 @@ def flatten_census(grid: DataFrame, sexes: Sequence[str] = defaults.SEX_COLUMNS,
 
     Columns ``path, row_idx, sexo, anio, provincia, edad, cobertura_medica, cantidad``.
     Only the first sheet of a workbook is read. Counts of ``zero_token`` are 0; any count or
-    age cell that is not a number fails the job.
+    age cell that is blank or not a whole number fails the job.
     """
     men, women = sexes
     rows = (annotate_sheet_rows(grid, **layout)
@@ -237,23 +237,24 @@ def census_total_row_check(grid: DataFrame, zero_token: str = defaults.ZERO_TOKE
     """Each coverage block checked against its own total row.
 
     ``path, provincia, block, varones_total, varones_suma, mujeres_total, mujeres_suma,
-    coincide``. The grouping keys contain the workbook path, on which the rows are already
-    partitioned, so this adds no shuffle.
+    coincide``. A blank total is null and never coincides. The grouping keys contain the
+    workbook path and year, on which the rows are already partitioned, so this adds no shuffle.
     """
+    def count(column: int):
+        return F.when(~is_total | cell(column).isNotNull(), parse_count(cell(column), zero_token))
+
     rows = annotate_sheet_rows(grid, **layout)
     is_total = (F.col("kind") == F.lit("terminator")) & (F.col("block") < F.col("n_blocks"))
     rows = (rows.where(F.col("keep") | is_total)
-            .select("path", "section_row", "provincia", "block",
-                    is_total.alias("_total"),
-                    parse_count(cell(3), zero_token).alias("_men"),
-                    parse_count(cell(4), zero_token).alias("_women")))
+            .select("path", "anio", "section_row", "provincia", "block",
+                    is_total.alias("_total"), count(3).alias("_men"), count(4).alias("_women")))
 
     def part(value: str, of_total: bool):
         picked = F.when(F.col("_total") == F.lit(of_total), F.col(value))
         total = F.max(picked) if of_total else F.coalesce(F.sum(picked), F.lit(0))
         return total.cast("bigint")
 
-    checked = (rows.groupBy("path", "section_row", "provincia", "block")
+    checked = (rows.groupBy("path", "anio", "section_row", "provincia", "block")
                .agg(part("_men", True).alias("varones_total"),
                     part("_men", False).alias("varones_suma"),
                     part("_women", True).alias("mujeres_total"),

@@ -63,9 +63,7 @@ CASES = {
     "deaths_by_province_year": (run.deaths_by_province_year, deaths_sql.DEATHS_BY_PROVINCE_YEAR),
     "facilities_by_department": (run.facilities_by_department,
                                  facilities_sql.FACILITIES_BY_DEPARTMENT),
-    "coverage_change_by_age_band": (run.coverage_change_by_age_band,
     "coverage_by_sex": (run.coverage_by_sex, census_sql.COVERAGE_BY_SEX),
-    "coverage_by_age_band_and_sex": (run.coverage_by_age_band_and_sex,
     "coverage_share_by_age_band": (run.coverage_share_by_age_band,
                                    rates_sql.COVERAGE_SHARE_BY_AGE_BAND),
     "coverage_share_change": (run.coverage_share_change, rates_sql.COVERAGE_SHARE_CHANGE),

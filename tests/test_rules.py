@@ -27,6 +27,15 @@ def test_count_cells(spark, text, expected):
     assert flat.where("sexo = 'Varón'").first().cantidad == expected
 
 
+@pytest.mark.parametrize("parse", [C.parse_count, C.parse_int])
+def test_cells_hold_whole_numbers(spark, parse):
+    good = spark.createDataFrame([("12",), ("12.0",), (" 3 ",)], "c string")
+    assert [r[0] for r in good.select(parse("c")).collect()] == [12, 12, 3]
+    for bad in (None, "", "12.7", "x"):
+        with pytest.raises(PySparkException, match="malformed"):
+            spark.createDataFrame([(bad,)], "c string").select(parse("c")).collect()
+
+
 def test_malformed_count_fails(spark):
     flat = census.flatten_census(_grid(spark, _one_block("doce")))
     with pytest.raises(PySparkException, match="malformed count"):
