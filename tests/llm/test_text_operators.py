@@ -145,6 +145,20 @@ def test_shared_passages_are_removed_once(docs):
     assert line_chunks.remove_repeats(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("n_lines", range(2, 13))
+def test_shared_passages_of_short_lines_are_removed_whole(spark, n_lines):
+    sizes = [60 // n_lines + 1 + (k % 3) for k in range(n_lines - 1)] + [5]
+    sizes[0] += max(0, 51 - sum(sizes))
+    passage = "\n".join(" ".join(f"p{k}w{j}" for j in range(n)) for k, n in enumerate(sizes))
+    short = "\n".join(" ".join(f"s{k}w{j}" for j in range(7)) for k in range(7))  # 49 words
+    own = lambda i, part: "\n".join(f"{part}{i} {prose(100 * i + k, 9)}" for k in range(4))
+    rows = [(i, "\n".join([own(i, "a"), passage, own(i, "b"), short, own(i, "c")])) for i in range(1, 9)]
+    found = by_id(line_chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), count_col="n_removed"))
+    assert found[1].text == rows[0][1]
+    for i in range(2, 9):
+        assert found[i].text == "\n".join([own(i, "a"), own(i, "b"), short, own(i, "c")]) and found[i].n_removed == n_lines
+
+
 def test_rule_counts(docs):
     found = by_id(rules.judge_documents(docs, np.zeros(rules.N_SLOTS)))
     for row in docs.collect():
