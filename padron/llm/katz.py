@@ -1,24 +1,21 @@
 """Language-model scores of texts under a Katz back-off model trained on the corpus.
 
-Words are A-Z lower-cased, and each text ends with an end token. The ``N_CLASSES`` most frequent
-tokens are classes of their own and all others share one class. A token's probability is that of
-its class after the class before it, times that of the token within its class:
-
-* class pairs seen in training get their Good-Turing discounted relative frequency;
-* other pairs back off to single classes, with a weight per history that makes the probabilities
-  of each history sum to exactly 1;
-* tokens of the shared class follow their own smoothed counts.
-
-Token counts are a table in the session's checkpoint folder, written in partitions and joined with
-the texts' rare tokens. Only tables of fixed size go to all tasks: the ``N_FREQUENT`` most frequent
-tokens, and the class pairs. A null or empty text is the end token alone. An empty training set
-gives every token the same probability.
+Words are A-Z lower-cased, and each text ends with an end token; the first word follows an end
+token too. A token's probability depends on the token before it, its history:
+
+* pairs seen in training get their Good-Turing discounted relative frequency;
+* other pairs back off to the smoothed counts of single tokens, with a weight per history that makes
+  the probabilities of each history sum to exactly 1. A history never seen has weight 1.
+
+All pairs of the training texts are counted. Tokens and pairs are tables in the session's checkpoint
+folder, written in partitions and joined with the texts. Only copies of the ``N_FREQUENT`` most
+frequent tokens and pairs go to all tasks, where they save most of the join and give the same
+values. A null or empty text is the end token alone. An empty training set gives every token the same
+probability.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,21 +25,12 @@ from pyspark.sql import functions as F
 from padron.llm import text as T
 from padron.session import work_dir
 
-N_CLASSES = 2000
 N_FREQUENT = 1 << 17
 END = np.uint64(0xE4D0F7E87)
 SMOOTHING = 0.1
 MAX_DISCOUNTED = 5
 
 
-class Frequent(NamedTuple):
-    """The most frequent tokens by hash, their counts, and their classes."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
-
-
 def tokens(part: T.Slice) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row of every token of a slice in order, with the end token of each row."""
     found = T.words(part, lower=True)
@@ -50,30 +38,30 @@ def tokens(part: T.Slice) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, ends, END), np.insert(found.rows, ends, np.arange(part.rows))
 
 
-def classes_of(hashes: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each token among the frequent ones (-1: none), and its class (the last: all others)."""
-    if not len(frequent.hashes):
-        return np.full(len(hashes), -1), np.full(len(hashes), N_CLASSES)
-    at = np.minimum(np.searchsorted(frequent.hashes, hashes), len(frequent.hashes) - 1)
-    at = np.where(frequent.hashes[at] == hashes, at, -1)
-    return at, np.where(at >= 0, frequent.classes[at], N_CLASSES)
+def histories(hashes: np.ndarray) -> np.ndarray:
+    """Hash of the token before each token; whole texts follow each other, so a text starts after an end."""
+    return np.r_[END, hashes[:-1]] if len(hashes) else hashes
+
+
+def pair_keys(history: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One 64-bit key per pair, the same as ``PAIR_KEY`` in SQL."""
+    return hashes ^ (history << np.uint64(1) | history >> np.uint64(63))
 
 
-def class_pairs(hashes: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Number of each token's pair of classes, its own and that of the token before; texts start after an end."""
-    before = np.empty_like(classes)
-    before[1:] = classes[:-1]
-    first = np.ones(len(rows), bool)
-    first[1:] = rows[1:] != rows[:-1]
-    if first.any():
-        before[first] = classes[np.flatnonzero(hashes == END)[:1]]
-    return before * (N_CLASSES + 1) + classes
+PAIR_KEY = "token ^ (shiftleft(history, 1) | shiftrightunsigned(history, 63))"
 
 
-def good_turing(counts: np.ndarray) -> np.ndarray:
-    """Discount of pairs seen 1 to MAX_DISCOUNTED times, from how many pairs have each count."""
+def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted key among the sorted keys, -1 for none."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def good_turing(n: np.ndarray) -> np.ndarray:
+    """Discount of pairs seen 0 to MAX_DISCOUNTED times; ``n[r]`` pairs were seen r times."""
     k = MAX_DISCOUNTED
-    n = np.bincount(np.minimum(counts[counts > 0], k + 2).astype(int), minlength=k + 3).astype(float)
     out = np.ones(k + 1)
     if n[1] and (top := (k + 1) * n[k + 1] / n[1]) < 1:
         for r in range(1, k + 1):
@@ -83,33 +71,15 @@ def good_turing(counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def katz_table(pairs: np.ndarray) -> np.ndarray:
-    """log10 probability of each class (column) after each class (row); every row sums to 1."""
-    n = len(pairs)
-    single = pairs.sum(0) + SMOOTHING
-    single = single / single.sum()
-    discount = good_turing(pairs)
-    table = np.empty((n, n), np.float32)
-    for h, counts in enumerate(pairs):
-        total, seen = counts.sum(), counts > 0
-        if not total:
-            table[h] = np.log10(single)
-            continue
-        p = counts * np.where(counts <= MAX_DISCOUNTED, discount[np.minimum(counts, MAX_DISCOUNTED).astype(int)], 1.0) / total
-        left = 1 - p.sum()
-        if seen.all():
-            p /= p.sum()
-        else:
-            if left < 1 / (total + 1):  # nothing was discounted: set one count aside
-                p *= (1 - 1 / (total + 1)) / p.sum()
-                left = 1 / (total + 1)
-            p = np.where(seen, p, left * single / single[~seen].sum())
-        table[h] = np.log10(p)
-    return table
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as a table of the checkpoint folder and read back."""
+    path = work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """``token, n`` over all texts, stored as a table of the checkpoint folder."""
+    """``token, n`` over all texts, stored."""
     def run(batches):
         for batch in batches:
             found = [np.unique(tokens(part)[0], return_counts=True) for part in T.slices(batch.column(0))]
@@ -120,31 +90,70 @@ def count_tokens(docs: DataFrame) -> DataFrame:
                     [pa.array(hashes[k : k + 100_000].view(np.int64)), pa.array(n[k : k + 100_000])], names=["token", "n"])
 
     counted = docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    path = work_dir(docs.sparkSession, "token-counts")
-    counted.write.parquet(path)
-    return docs.sparkSession.read.schema("token long, n long").parquet(path)
-
+    return _stored(counted, "token-counts")
 
-def count_pairs(docs: DataFrame, frequent) -> np.ndarray:
-    """Training counts of class pairs; at most one row per pair leaves a task."""
-    size = N_CLASSES + 1
 
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``history, token, n`` of every pair in the texts, stored."""
     def run(batches):
-        total = np.zeros(size * size, np.int32)
         for batch in batches:
             for part in T.slices(batch.column(0)):
-                hashes, rows = tokens(part)
-                pairs, n = np.unique(class_pairs(hashes, rows, classes_of(hashes, frequent.value)[1]), return_counts=True)
-                total[pairs] += n.astype(np.int32)
-        at = np.flatnonzero(total)
-        for k in range(0, len(at), 100_000):
-            some = at[k : k + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some].astype(np.int64))], names=["pair", "n"])
+                hashes = tokens(part)[0]
+                before = histories(hashes)
+                _, first, n = np.unique(pair_keys(before, hashes), return_index=True, return_counts=True)
+                for k in range(0, len(first), 100_000):
+                    at = first[k : k + 100_000]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(before[at].view(np.int64)), pa.array(hashes[at].view(np.int64)), pa.array(n[k : k + 100_000])],
+                        names=["history", "token", "n"])
+
+    counted = (docs.select("text").mapInArrow(run, "history long, token long, n long")
+               .groupBy("history", "token").agg(F.sum("n").alias("n")))
+    return _stored(counted, "pair-counts")
 
-    got = docs.select("text").mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(size * size)
-    pairs[got["pair"].to_numpy()] = got["n"].to_numpy()
-    return pairs.reshape(size, size)
+
+def _join_tokens(pairs: DataFrame, values: DataFrame, frequent: DataFrame, key: str) -> DataFrame:
+    """``pairs`` with the values of the token in ``key``; those of frequent tokens are joined without a shuffle."""
+    rare = pairs.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return pairs.join(F.broadcast(frequent), key).unionByName(rare.join(values, key))
+
+
+def fit(training: DataFrame) -> tuple[DataFrame, DataFrame, pa.Table, float]:
+    """The model of ``text``: tokens, pairs, the frequent tokens, and the sum of all smoothed counts.
+
+    Tokens have ``token, n, weight``: log10 of the back-off weight after this token. Pairs have
+    ``pair, n, gain``: log10 of the pair's probability over what backing off would give.
+    """
+    spark = training.sparkSession
+    counts, pairs = count_tokens(training), count_pairs(training)
+    n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    everything = n_train + SMOOTHING * (n_distinct + 1)
+    top = spark.createDataFrame(counts.orderBy(F.desc("n"), "token").limit(N_FREQUENT).toArrow())
+
+    seen = np.zeros(MAX_DISCOUNTED + 2)
+    for row in pairs.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("n").count().collect():
+        seen[row["n"]] = row["count"]
+    discounts = F.array(*map(F.lit, good_turing(seen).tolist()))
+    kept = F.col("n") * F.coalesce(F.get(discounts, F.col("n").cast("int")), F.lit(1.0))
+
+    after = lambda frame: frame.withColumnRenamed("n", "n_token")
+    total, spare = F.col("n"), 1 / (F.col("n") + 1)
+    left = 1 - F.col("kept") / total
+    bare = left < spare  # nothing was discounted: set one count aside
+    histories = (_join_tokens(pairs, after(counts), after(top), "token").groupBy("history")
+                 .agg(F.sum("n").alias("n"), F.sum(kept).alias("kept"), F.sum(F.col("n_token") + SMOOTHING).alias("seen"))
+                 .select(F.col("history").alias("token"), "n",
+                         F.log10(F.when(bare, spare).otherwise(left) * everything
+                                 / F.greatest(everything - F.col("seen"), F.lit(SMOOTHING))).alias("weight"),
+                         F.log10(F.when(bare, (1 - spare) / F.col("kept")).otherwise(1 / total)).alias("scale")))
+    histories = _stored(histories, "token-weights")
+    frequent = histories.join(F.broadcast(top.select("token")), "token").toArrow()
+    before = lambda frame: frame.select(F.col("token").alias("history"), "weight", "scale")
+    valued = _join_tokens(pairs, after(counts), after(top), "token")
+    valued = _join_tokens(valued, before(histories), before(spark.createDataFrame(frequent)), "history")
+    gain = (F.log10(kept) + F.col("scale") - F.col("weight") - F.log10(F.col("n_token") + SMOOTHING) + float(np.log10(everything)))
+    gains = _stored(valued.select(F.expr(PAIR_KEY).alias("pair"), "n", gain.alias("gain")), "pair-gains")
+    return histories, gains, frequent, everything
 
 
 def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,55 +161,56 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
 
     ``doc_id``; ``n_tokens``; ``n_known``: tokens seen in training; ``train_tokens``; ``base_score``:
     log10 probability under smoothed single-token counts; ``score``: under the back-off model.
+
+    A text's tokens are also its histories, so its score is its base score, plus the back-off weights
+    of its tokens, plus the gains of its pairs seen in training.
     """
     spark = docs.sparkSession
-    broadcast = spark.sparkContext.broadcast
-    training = training.select(F.col(text_col).alias("text"))
-    counts = count_tokens(training)
-    n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(N_FREQUENT).toArrow()
-    hashes, n = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(hashes)
-    rank = np.argsort(np.lexsort((hashes, -n)))
-    frequent = broadcast(Frequent(hashes[order], n[order], np.minimum(rank, N_CLASSES)[order]))
-    table = broadcast(katz_table(count_pairs(training, frequent)))
-    all_weight = n_train + SMOOTHING * (n_distinct + 1)
-    own = n[rank < N_CLASSES]
-    shared_weight = (n_train - own.sum()) + SMOOTHING * (n_distinct - len(own) + 1)
+    known, gains, frequent, everything = fit(training.select(F.col(text_col).alias("text")))
+    n_train = known.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    top_pairs = gains.orderBy(F.desc("n"), "pair").limit(N_FREQUENT).toArrow()
+
+    def by_key(table: pa.Table, *columns: str) -> list[np.ndarray]:
+        keys = table[columns[0]].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return [keys[order], *(table[c].to_numpy()[order] for c in columns[1:])]
+
+    model = spark.sparkContext.broadcast((by_key(frequent, "token", "n", "weight"), by_key(top_pairs, "pair", "gain")))
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
 
     def run(batches):
-        model, next_id = frequent.value, TaskContext.get().partitionId() << 33
+        (own, counts, weights), (own_pairs, own_gains) = model.value
+        next_id = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in T.slices(batch.column(1)):
                 hashes, rows = tokens(part)
-                at, classes = classes_of(hashes, model)
-                n_rows, known, shared = part.rows, at >= 0, classes == N_CLASSES
-                single = np.zeros(len(at))
-                single[known] = np.log10(model.counts[at[known]] + SMOOTHING)
-                pairs = table.value.ravel()[class_pairs(hashes, rows, classes)]
-                rare = hashes[~known].view(np.int64)
-                cuts = np.searchsorted(rows[~known], np.arange(n_rows + 1)).astype(np.int32)
+                pairs = pair_keys(histories(hashes), hashes)
+                n_rows, at, pair_at = part.rows, find(own, hashes), find(own_pairs, pairs)
+                single, more = np.zeros(len(at)), np.zeros(len(at))
+                single[at >= 0] = np.log10(counts[at[at >= 0]] + SMOOTHING)
+                more[at >= 0] = weights[at[at >= 0]]
+                more[pair_at >= 0] += own_gains[pair_at[pair_at >= 0]]
+                rest = lambda keys, missing: pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(rows[missing], np.arange(n_rows + 1)).astype(np.int32)), pa.array(keys[missing].view(np.int64)))
                 columns = [np.arange(next_id, next_id + n_rows), np.bincount(rows, minlength=n_rows).astype(np.int64),
-                           np.bincount(rows, known, n_rows).astype(np.int64), np.bincount(rows, single, n_rows),
-                           np.bincount(rows, pairs, n_rows), np.bincount(rows, shared, n_rows).astype(np.int64),
-                           np.bincount(rows, single * shared, n_rows)]
+                           np.bincount(rows, at >= 0, n_rows).astype(np.int64), np.bincount(rows, single, n_rows),
+                           np.bincount(rows, more, n_rows)]
                 next_id += n_rows
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, n_rows), *map(pa.array, columns),
-                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(rare))], names=names)
-
-    names = ["doc_id", "row", "n_tokens", "n_known", "single", "pairs", "n_shared", "shared", "rare"]
-    path = work_dir(spark, "token-scores")
-    kinds = "row long, n_tokens long, n_known long, single double, pairs double, n_shared long, shared double, rare array<long>"
-    (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-     .mapInArrow(run, f"doc_id {id_type}, {kinds}").write.parquet(path))
-    scored = spark.read.schema(f"doc_id {id_type}, {kinds}").parquet(path)
-    rare = (scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
-            .groupBy("row").agg(F.count("n").alias("rare_known"),
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, n_rows), *map(pa.array, columns),
+                                                  rest(hashes, at < 0), rest(pairs, pair_at < 0)], names=names)
+
+    names = ["doc_id", "row", "n_tokens", "n_known", "single", "more", "rare", "rare_pairs"]
+    kinds = "row long, n_tokens long, n_known long, single double, more double, rare array<long>, rare_pairs array<long>"
+    scored = _stored(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+                     .mapInArrow(run, f"doc_id {id_type}, {kinds}"), "token-scores")
+    rare = (scored.select("row", F.explode("rare").alias("token")).join(known, "token", "left")
+            .groupBy("row").agg(F.count("n").alias("rare_known"), F.sum("weight").alias("rare_weight"),
                                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_sum")))
-    rare_sum, rare_known = F.coalesce("rare_sum", F.lit(0.0)), F.coalesce("rare_known", F.lit(0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + rare_known).alias("n_known"), F.lit(int(n_train)).cast("long").alias("train_tokens"),
-        (F.col("single") + rare_sum - F.col("n_tokens") * float(np.log10(all_weight))).alias("base_score"),
-        (F.col("pairs") + F.col("shared") + rare_sum - F.col("n_shared") * float(np.log10(shared_weight))).alias("score"))
+    gained = (scored.select("row", F.explode("rare_pairs").alias("pair")).join(gains, "pair")
+              .groupBy("row").agg(F.sum("gain").alias("gain")))
+    or_0 = lambda name: F.coalesce(name, F.lit(0.0))
+    base = F.col("single") + or_0("rare_sum") - F.col("n_tokens") * float(np.log10(everything))
+    return (scored.drop("rare", "rare_pairs").join(rare, "row", "left").join(gained, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(int(n_train)).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("more") + or_0("rare_weight") + or_0("gain")).alias("score")))

@@ -203,18 +203,36 @@ def test_grammar_tells_kinds_of_matches():
     assert count("idiots' idiotic") == {"i": 1} and count("") == {}
 
 
-def test_language_model(spark, docs):
-    found = by_id(katz.score_documents(docs, docs.where("doc_id != 13")))
+@pytest.mark.parametrize("n_frequent", [20, 1 << 17])
+def test_language_model(spark, docs, monkeypatch, n_frequent):
+    monkeypatch.setattr(katz, "N_FREQUENT", n_frequent)
+    rare = [(100 + k, " ".join(f"v{(k * j) % 3001} u{(k * j) % 3001}" for j in range(1, 200))) for k in range(1, 40)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(rare, "doc_id long, text string"))
+    held_out = (13, 120)
+    found = by_id(katz.score_documents(docs, docs.where(~docs.doc_id.isin(*held_out))))
     tokens = {r.doc_id: [*(r.text or "").encode().lower().split(), "end"] for r in docs.collect()}
-    seen = Counter(w for i, own in tokens.items() if i != 13 for w in own)
+    seen = Counter(w for i, own in tokens.items() if i not in held_out for w in own)
+    pairs = Counter(p for i, own in tokens.items() if i not in held_out for p in zip(["end", *own], own))
     total = sum(seen.values())
+    single = lambda w: (seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))
+    kinds = Counter(pairs.values())
+    discount = katz.good_turing(np.array([kinds[r] for r in range(katz.MAX_DISCOUNTED + 2)], float))
+    after = {}
+    for (h, w), n in pairs.items():
+        after.setdefault(h, {})[w] = n * (discount[n] if n <= katz.MAX_DISCOUNTED else 1) / seen[h]
+    weight = {}
+    for h, own in after.items():
+        most = seen[h] / (seen[h] + 1)
+        if (mass := sum(own.values())) > most:
+            own.update({w: p * most / mass for w, p in own.items()})
+        weight[h] = (1 - sum(own.values())) / (1 - sum(map(single, own)))
     for i, own in tokens.items():
-        base = sum(log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in own)
+        base = sum(log10(single(w)) for w in own)
+        score = sum(log10(after.get(h, {}).get(w) or weight.get(h, 1) * single(w)) for h, w in zip(["end", *own], own))
         assert found[i].base_score == pytest.approx(base) and found[i].train_tokens == total
+        assert found[i].score == pytest.approx(score)
         assert (found[i].n_tokens, found[i].n_known) == (len(own), sum(w in seen for w in own))
-    pairs = np.random.default_rng(3).poisson(0.7, (40, 40)).astype(float)
-    pairs[5] = 0
-    assert np.allclose((10.0 ** katz.katz_table(pairs)).sum(1), 1, atol=1e-4)
+    assert {r.score for r in katz.score_documents(docs, empty(docs)).collect()} == {0.0}
 
 
 def test_url_rules_and_ratio(spark):
