@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm import text as T
-from padron.session import work_dir
 
 N_FREQUENT = 1 << 17
 END = np.uint64(0xE4D0F7E87)
@@ -51,14 +50,6 @@ def pair_keys(history: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 PAIR_KEY = "token ^ (shiftleft(history, 1) | shiftrightunsigned(history, 63))"
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted key among the sorted keys, -1 for none."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
 def good_turing(n: np.ndarray) -> np.ndarray:
     """Discount of pairs seen 0 to MAX_DISCOUNTED times; ``n[r]`` pairs were seen r times."""
     k = MAX_DISCOUNTED
@@ -71,13 +62,6 @@ def good_turing(n: np.ndarray) -> np.ndarray:
     return out
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written as a table of the checkpoint folder and read back."""
-    path = work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``token, n`` over all texts, stored."""
     def run(batches):
@@ -90,7 +74,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
                     [pa.array(hashes[k : k + 100_000].view(np.int64)), pa.array(n[k : k + 100_000])], names=["token", "n"])
 
     counted = docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    return _stored(counted, "token-counts")
+    return T.stored(counted, "token-counts")
 
 
 def count_pairs(docs: DataFrame) -> DataFrame:
@@ -109,7 +93,7 @@ def count_pairs(docs: DataFrame) -> DataFrame:
 
     counted = (docs.select("text").mapInArrow(run, "history long, token long, n long")
                .groupBy("history", "token").agg(F.sum("n").alias("n")))
-    return _stored(counted, "pair-counts")
+    return T.stored(counted, "pair-counts")
 
 
 def _join_tokens(pairs: DataFrame, values: DataFrame, frequent: DataFrame, key: str) -> DataFrame:
@@ -146,13 +130,13 @@ def fit(training: DataFrame) -> tuple[DataFrame, DataFrame, pa.Table, float]:
                          F.log10(F.when(bare, spare).otherwise(left) * everything
                                  / F.greatest(everything - F.col("seen"), F.lit(SMOOTHING))).alias("weight"),
                          F.log10(F.when(bare, (1 - spare) / F.col("kept")).otherwise(1 / total)).alias("scale")))
-    histories = _stored(histories, "token-weights")
+    histories = T.stored(histories, "token-weights")
     frequent = histories.join(F.broadcast(top.select("token")), "token").toArrow()
     before = lambda frame: frame.select(F.col("token").alias("history"), "weight", "scale")
     valued = _join_tokens(pairs, after(counts), after(top), "token")
     valued = _join_tokens(valued, before(histories), before(spark.createDataFrame(frequent)), "history")
     gain = (F.log10(kept) + F.col("scale") - F.col("weight") - F.log10(F.col("n_token") + SMOOTHING) + float(np.log10(everything)))
-    gains = _stored(valued.select(F.expr(PAIR_KEY).alias("pair"), "n", gain.alias("gain")), "pair-gains")
+    gains = T.stored(valued.select(F.expr(PAIR_KEY).alias("pair"), "n", gain.alias("gain")), "pair-gains")
     return histories, gains, frequent, everything
 
 
@@ -185,7 +169,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
             for part in T.slices(batch.column(1)):
                 hashes, rows = tokens(part)
                 pairs = pair_keys(histories(hashes), hashes)
-                n_rows, at, pair_at = part.rows, find(own, hashes), find(own_pairs, pairs)
+                n_rows, at, pair_at = part.rows, T.find(own, hashes), T.find(own_pairs, pairs)
                 single, more = np.zeros(len(at)), np.zeros(len(at))
                 single[at >= 0] = np.log10(counts[at[at >= 0]] + SMOOTHING)
                 more[at >= 0] = weights[at[at >= 0]]
@@ -201,7 +185,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
 
     names = ["doc_id", "row", "n_tokens", "n_known", "single", "more", "rare", "rare_pairs"]
     kinds = "row long, n_tokens long, n_known long, single double, more double, rare array<long>, rare_pairs array<long>"
-    scored = _stored(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    scored = T.stored(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
                      .mapInArrow(run, f"doc_id {id_type}, {kinds}"), "token-scores")
     rare = (scored.select("row", F.explode("rare").alias("token")).join(known, "token", "left")
             .groupBy("row").agg(F.count("n").alias("rare_known"), F.sum("weight").alias("rare_weight"),

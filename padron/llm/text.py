@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from padron.session import work_dir
+
 SLICE_BYTES = 2 << 20
 _BLOCK = 1 << 20
 
@@ -162,6 +164,14 @@ def seen_before_or_after(keys: np.ndarray) -> np.ndarray:
     return double[at] == keys
 
 
+def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted key among the sorted keys, -1 for none."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
 def repeated_words(found: Words, width: int = 3) -> np.ndarray:
     """True for each word inside a run of ``width`` words that its text has twice or more."""
     marks = np.zeros(len(found.hashes), bool)
@@ -181,6 +191,13 @@ def sums_between(flags: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.
     return total[ends] - total[begins]
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as a table of the checkpoint folder and read back."""
+    path = work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def map_texts(docs: DataFrame, per_slice: Callable[[Slice], dict[str, np.ndarray]], schema: str,
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One output row per document: ``doc_id`` and the arrays that ``per_slice`` returns.

@@ -5,9 +5,11 @@ those they reject. Each predicts a byte from the up to ``ORDER`` bytes before it
 smoothly to shorter contexts. A URL without a rule is judged by the difference of its
 log-likelihoods divided by its length, against a threshold calibrated on the URLs with a rule.
 
-Both models count hashed contexts in tables of fixed size, so what reaches the driver is bounded
-however many pages there are. Null and empty URLs have a difference of 0. If the rules accept or
-reject nothing, every other URL is allowed.
+Contexts are counted exactly, in tables that grow with the pages: a byte and those before it are
+packed into one number. The difference that a byte makes depends on that number only, so it is
+computed once for each and joined with the URLs. All tasks get a copy of the ``N_FREQUENT`` most
+frequent ones, which saves most of the join and gives the same values. Null and empty URLs have a
+difference of 0. If the rules accept or reject nothing, every other URL is allowed.
 """
 
 from __future__ import annotations
@@ -16,15 +18,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.llm import text as T
 
 ORDER = 5
-SLOT_BITS = 17
+N_FREQUENT = 1 << 17
 N_BINS = 400
-_N = 1 << SLOT_BITS
+_BITS = 9  # of a byte, or 0 before the start of the URL
 _BIN_RANGE = 4.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -37,14 +40,6 @@ class Rule(NamedTuple):
     verdict: str
 
 
-class UrlModel(NamedTuple):
-    """Counts of each model by order, of contexts with their next byte and of contexts alone, and the threshold."""
-
-    joint: np.ndarray
-    context: np.ndarray
-    threshold: float
-
-
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else ''."""
     return F.translate(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")), _UPPER, _LOWER)
@@ -63,86 +58,95 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def _contexts(part: T.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row of each byte, and by order the slots of its context with and without the byte itself."""
+def _packed(part: T.Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Row of each byte, and the byte with the ``ORDER`` bytes before it, the nearest in the lowest bits."""
     n = len(part.data)
     rows = np.repeat(np.arange(part.rows), np.diff(part.starts))
     place = np.arange(n) - part.starts[rows]
-    code = part.data.astype(np.uint64) + np.uint64(1)
-    context = np.zeros(n, np.uint64)
-    joint, alone = np.empty((ORDER + 1, n), np.int64), np.empty((ORDER + 1, n), np.int64)
-    shift = np.uint64(64 - SLOT_BITS)
-    for order in range(ORDER + 1):
-        if order:  # one more byte of history; 0 before the start of the URL
-            back = np.zeros(n, np.uint64)
-            back[order:] = code[:-order] if n > order else 0
-            back[place < order] = 0
-            context = T.mix(context * np.uint64(1_000_003) + back + np.uint64(1))
-        alone[order] = T.mix(context + np.uint64(order)) >> shift
-        joint[order] = T.mix(context * np.uint64(31) + code + np.uint64(order << 20)) >> shift
-    return rows, joint, alone
-
-
-def ratio(part: T.Slice, model: UrlModel) -> np.ndarray:
-    """Difference of the log-likelihoods, accepted minus rejected, per byte of each URL."""
-    rows, joint, alone = _contexts(part)
-    total = np.zeros(len(part.data))
-    for side, sign in ((0, 1.0), (1, -1.0)):
-        p = np.full(len(part.data), 1 / 256)
-        for order in range(ORDER + 1):
-            seen = model.context[side, order][alone[order]]
-            p = (model.joint[side, order][joint[order]] + 2.0 * p) / (seen + 2.0)
-        total += sign * np.log(p)
-    return np.bincount(rows, total, part.rows) / np.maximum(np.diff(part.starts), 1)
-
-
-def train(urls: DataFrame) -> UrlModel:
-    """Fit both models and the threshold on all rows of ``url, verdict`` whose verdict is set."""
-    known = urls.where("verdict is not null and url is not null").select("url", (F.col("verdict") == "block").alias("bad"))
-
-    def count(batches):
-        tables = np.zeros((2, 2, ORDER + 1, _N), np.int64)
+    code = part.data.astype(np.int64) + 1
+    packed = code.copy()
+    for order in range(1, ORDER + 1):
+        back = np.zeros(n, np.int64)
+        back[order:] = code[:-order]
+        back[place < order] = 0
+        packed |= back << (_BITS * order)
+    return rows, packed
+
+
+def count_contexts(urls: DataFrame) -> DataFrame:
+    """``packed, n, allow, block`` over all rows of ``url, verdict``: occurrences in all URLs and by verdict."""
+    def run(batches):
         for batch in batches:
-            bad = np.asarray(batch.column(1).to_pylist(), bool)
+            verdicts = np.asarray(batch.column(1).to_pylist(), object)
             for part in T.slices(batch.column(0)):
-                rows, joint, alone = _contexts(part)
-                side = bad[part.first : part.last][rows]
-                for s in (0, 1):
-                    for order in range(ORDER + 1):
-                        tables[s, 0, order] += np.bincount(joint[order][side == s], minlength=_N)
-                        tables[s, 1, order] += np.bincount(alone[order][side == s], minlength=_N)
-        flat = tables.ravel()
-        at = np.flatnonzero(flat)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(flat[at])], names=["slot", "n"])
-
-    got = known.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    flat = np.zeros(4 * (ORDER + 1) * _N, np.float32)
-    flat[got["slot"].to_numpy()] = got["n"].to_numpy()
-    tables = flat.reshape(2, 2, ORDER + 1, _N)
-    model = UrlModel(tables[:, 0], tables[:, 1], 0.0)
-    if not tables[0, 1, 0].any() or not tables[1, 1, 0].any():
-        return UrlModel(tables[:, 0] * 0, tables[:, 1] * 0, -1.0)
-    return model._replace(threshold=_calibrate(known, model))
-
-
-def _calibrate(known: DataFrame, model: UrlModel) -> float:
-    """Threshold with the least mean error rate of both kinds, from a histogram of all known URLs."""
-    width = 2 * _BIN_RANGE / N_BINS
+                rows, packed = _packed(part)
+                own = verdicts[part.first : part.last][rows]
+                keys, at = np.unique(packed, return_inverse=True)
+                counts = [np.bincount(at, which, len(keys)).astype(np.int64) for which in (None, own == "allow", own == "block")]
+                for k in range(0, len(keys), 100_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(x[k : k + 100_000]) for x in (keys, *counts)], names=names)
+
+    names = ["packed", "n", "allow", "block"]
+    return T.stored(urls.select("url", "verdict").mapInArrow(run, "packed long, n long, allow long, block long")
+                    .groupBy("packed").agg(*(F.sum(c).alias(c) for c in names[1:])), "url-contexts")
+
 
-    def bins(batches):
-        counts = np.zeros((2, N_BINS), np.int64)
+def differences(contexts: DataFrame) -> DataFrame:
+    """``packed, n, difference``: log-likelihood of the byte after its context, accepted minus rejected."""
+    shorter = None
+    for order in range(ORDER + 1):
+        suffix = lambda length: F.col("packed").bitwiseAND(F.lit((1 << _BITS * length) - 1))
+        alike = Window.partitionBy(F.shiftright("packed", _BITS))  # one row per byte that follows the context
+        found = (contexts.groupBy(suffix(order + 1).alias("packed")).agg(*(F.sum(c).alias(c) for c in ("n", "allow", "block")))
+                 .withColumns({f"all_{c}": F.sum(c).over(alike) for c in ("allow", "block")}))
+        if shorter is None:
+            found = found.withColumns({"p_allow": F.lit(1 / 256), "p_block": F.lit(1 / 256)})
+        else:
+            found = found.withColumn("suffix", suffix(order)).join(shorter, "suffix")
+        p = {c: (F.col(c) + 2.0 * F.col(f"p_{c}")) / (F.col(f"all_{c}") + 2.0) for c in ("allow", "block")}
+        shorter = found.select(F.col("packed").alias("suffix"), *(p[c].alias(f"p_{c}") for c in p))
+    return T.stored(found.select("packed", "n", (F.log(p["allow"]) - F.log(p["block"])).alias("difference")), "url-differences")
+
+
+def add_ratios(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with ``ratio``, the sum of the differences of its ``url`` per byte, stored without the URL."""
+    top = table.orderBy(F.desc("n"), "packed").limit(N_FREQUENT).toArrow()
+    order = np.argsort(top["packed"].to_numpy())
+    frequent = rows.sparkSession.sparkContext.broadcast(tuple(top[c].to_numpy()[order] for c in ("packed", "difference")))
+    others = [c for c in rows.columns if c != "url"]
+
+    def run(batches):
+        (keys, values), next_row = frequent.value, TaskContext.get().partitionId() << 33
         for batch in batches:
-            bad = np.asarray(batch.column(1).to_pylist(), int)
             for part in T.slices(batch.column(0)):
-                at = np.clip((ratio(part, model) + _BIN_RANGE) / width, 0, N_BINS - 1).astype(int)
-                np.add.at(counts, (bad[part.first : part.last], at), 1)
-        flat = counts.ravel()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], names=["bin", "n"])
-
-    got = known.mapInArrow(bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * N_BINS)
-    counts[got["bin"].to_numpy()] = got["n"].to_numpy()
-    good, bad = counts.reshape(2, N_BINS)
+                at_row, packed = _packed(part)
+                at = T.find(keys, packed)
+                known = np.zeros(len(at))
+                known[at >= 0] = values[at[at >= 0]]
+                cuts = np.searchsorted(at_row[at < 0], np.arange(part.rows + 1)).astype(np.int32)
+                made = [pa.array(np.arange(next_row, next_row + part.rows)), pa.array(np.diff(part.starts)),
+                        pa.array(np.bincount(at_row, known, part.rows)), pa.ListArray.from_arrays(pa.array(cuts), pa.array(packed[at < 0]))]
+                next_row += part.rows
+                own = [batch.column(k + 1).slice(part.first, part.rows) for k in range(len(others))]
+                yield pa.RecordBatch.from_arrays([*own, *made], names=[*others, "_row", "_bytes", "_known", "_rare"])
+
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in others)
+    summed = T.stored(rows.select("url", *others).mapInArrow(
+        run, f"{kinds}, _row long, _bytes long, _known double, _rare array<long>"), "url-sums")
+    rare = (summed.select("_row", F.explode("_rare").alias("packed")).join(table, "packed")
+            .groupBy("_row").agg(F.sum("difference").alias("_more")))
+    ratio = (F.col("_known") + F.coalesce("_more", F.lit(0.0))) / F.greatest("_bytes", F.lit(1))
+    return T.stored(summed.drop("_rare").join(rare, "_row", "left").select(*others, ratio.alias("ratio")), "url-ratios")
+
+
+def calibrate(rated: DataFrame) -> float:
+    """Threshold with the least mean error rate of both kinds, from a histogram of all URLs with a rule."""
+    width = 2 * _BIN_RANGE / N_BINS
+    place = F.least(F.greatest((F.col("ratio") + _BIN_RANGE) / width, F.lit(0.0)), F.lit(N_BINS - 1.0)).cast("int")
+    counts = {"allow": np.zeros(N_BINS), "block": np.zeros(N_BINS)}
+    for row in rated.where("verdict is not null").groupBy("verdict", place.alias("bin")).agg(F.count("*").alias("n")).collect():
+        counts[row.verdict][row.bin] = row.n
+    good, bad = counts["allow"], counts["block"]
     lost = np.r_[0, np.cumsum(good)] / max(good.sum(), 1)  # good ones below each edge
     let_in = 1 - np.r_[0, np.cumsum(bad)] / max(bad.sum(), 1)
     error = lost + let_in
@@ -155,18 +159,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     url = F.col("url")
     rows = (pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
             .withColumns({"host": url_host(url), "path": url_path(url)})
-            .withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules)))
-    model = train(rows.select("url", "fit.verdict"))
-    id_type = rows.schema["page_id"].dataType.simpleString()
-
-    def run(batches):
-        for batch in batches:
-            for part in T.slices(batch.column(1)):
-                score = pa.array(ratio(part, model))
-                own = [batch.column(k).slice(part.first, part.rows) for k in (0, 2, 3, 4, 5)]
-                yield pa.RecordBatch.from_arrays([*own, score], names=["page_id", "host", "path", "rule", "verdict", "ratio"])
-
-    return (rows.select("page_id", "url", "host", "path", "fit.rule", "fit.verdict")
-            .mapInArrow(run, f"page_id {id_type}, host string, path string, rule string, verdict string, ratio double")
-            .withColumn("verdict", F.coalesce("verdict", F.when(F.col("ratio") >= model.threshold, "allow")
-                                              .otherwise("block"))))
+            .withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
+            .select("page_id", "url", "host", "path", "fit.rule", "fit.verdict"))
+    contexts = count_contexts(rows)
+    if not all(contexts.agg(F.sum("allow"), F.sum("block")).first()):
+        return rows.drop("url").withColumns({"verdict": F.coalesce("verdict", F.lit("allow")), "ratio": F.lit(0.0)})
+    rated = add_ratios(rows, differences(contexts))
+    return rated.withColumn("verdict", F.coalesce("verdict", F.when(F.col("ratio") >= calibrate(rated), "allow").otherwise("block")))

@@ -247,6 +247,31 @@ def test_url_rules_and_ratio(spark):
     assert view[6][2] is None and {r.verdict for r in found.values()} == {"allow", "block"}
 
 
+@pytest.mark.parametrize("n_frequent", [50, 1 << 17])
+def test_url_ratios_equal_those_of_exact_counts(spark, monkeypatch, n_frequent):
+    monkeypatch.setattr(urls, "N_FREQUENT", n_frequent)
+    rng = random.Random(8)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789é", k=40)) for _ in range(1500)]
+    rows = [(k, f"x://{('a.org', 'b.net', 'c.com')[k % 3]}/{name}") for k, name in enumerate(names)] + [(-1, None), (-2, "")]
+    own = [urls.Rule("org", "/", "allow"), urls.Rule("net", "/", "block")]
+    seen = {"allow": Counter(), "block": Counter()}
+    steps = lambda url: [(k, (bytes(5) + url)[n + 5 - k : n + 5], url[n]) for n in range(len(url)) for k in range(6)]
+    for k, url in rows[:1500]:
+        if k % 3 < 2:
+            for order, context, byte in steps(url.encode()):
+                seen[("allow", "block")[k % 3]].update([(order, context), (order, context, byte)])
+    found = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), own).collect()}
+    assert len(found) == len(rows) and found[-1].ratio == found[-2].ratio == 0
+    for k, url in rows[:1500:7]:
+        total = 0
+        for kind, sign in (("allow", 1), ("block", -1)):
+            for order, context, byte in steps(url.encode()):
+                p = 1 / 256 if order == 0 else p
+                p = (seen[kind][order, context, byte] + 2 * p) / (seen[kind][order, context] + 2)
+                total += sign * log10(p) / log10(np.e) if order == 5 else 0
+        assert found[k].ratio == pytest.approx(total / len(url.encode()), abs=1e-9)
+
+
 def test_long_and_empty_slices():
     texts = pa.array([None, "x" * 3_000_000, "a b", ""])
     assert sum(len(words(part).hashes) for part in slices(texts, 10)) == 3
