@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm import bpe, exact, katz, line_chunks, near_duplicates, packing, quality, rules, toxicity, urls
-from padron.llm.text import bounded_sample, id_remainder
+from padron.llm.text import id_remainder
 
-MAX_TRUSTED_DOCS = 20_000
 TOKENIZER = "byte_bpe_50k.json"
 
 URL_RULES = [
@@ -38,8 +37,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
-    """A bounded set of documents labelled good, the target of the n-gram ratio."""
-    return bounded_sample(labels.where("quality = 1"), "quality", MAX_TRUSTED_DOCS)
+    """Ids of all documents labelled good, the target of the n-gram ratio."""
+    return labels.where("quality = 1").select("doc_id")
 
 
 def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ the whole raw corpus. A document's score is the mean over its n-grams of
 ``log(p_target / p_raw)``; documents below ``threshold`` go. The rule is deterministic: no
 sampling, the same document always gets the same verdict under one model.
 
-Raw counts come from every document. The trusted side is a bounded set of documents
-(``max_trusted_docs``), joined as a broadcast. Texts too short for one n-gram, empty or null have a score of 0.
+Raw counts come from every document, and trusted ones from every trusted document. Texts too short
+for one n-gram, empty or null have a score of 0.
 """
 
 from __future__ import annotations
@@ -47,12 +47,11 @@ def gram_slots(part: T.Slice) -> tuple[np.ndarray, np.ndarray]:
 def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """``log(p_target / p_raw)`` per slot, drawn towards 0 where the trusted side could have few n-grams.
 
-    ``trusted`` holds a bounded number of ids in ``doc_id``. Each task counts its n-grams per slot,
+    ``trusted`` holds any number of ids in ``doc_id``. Each task counts its n-grams per slot,
     so at most ``N_SLOTS`` rows leave a task and reach the driver, however large the corpus.
     """
     flagged = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-               .join(F.broadcast(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))),
-                     "doc_id", "left")
+               .join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id", "left")
                .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
 
     def run(batches):

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from padron.llm import (bpe, exact, katz, line_chunks, near_duplicates, packing, quality, rules,
-                        toxicity, urls)
+from padron.llm import (bpe, exact, katz, line_chunks, near_duplicates, packing, quality, queries,
+                        rules, toxicity, urls)
 from padron.llm.text import slices, words
 
 SYLLABLES = "ka lo mi ren tus vel dor pin sa gre".split()
@@ -189,6 +189,11 @@ def test_classifiers_separate_held_out_texts(spark):
     assert scored.where("predicted != toxic").count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_100).selectExpr("id doc_id", "'abcd' text", "1 quality")
+    assert queries.trusted_documents(docs).count() == 20_100
+
+
 def test_models_without_labels_score_odd_texts(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.score for r in quality.score_documents(docs, quality.train(docs, none)).collect()} == {0.5}
