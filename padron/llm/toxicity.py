@@ -37,8 +37,9 @@ REPORTS = frozenset("said says say claimed claims called calls wrote quoted repo
 SYMBOLS = "itgnr-"
 KINDS = "iqdaIQDA"
 
+CLAUSE_ENDS = ".!?;:\n"
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
+_CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 
 Transducer = dict[tuple[object, str], tuple[object, str]]
 
@@ -105,8 +106,7 @@ class Matcher:
     def count(self, text: str) -> list[int]:
         found, text, at = [0] * len(KINDS), text.lower(), 0
         while hit := self.any.search(text, at):
-            before = [m.end() for m in _CLAUSE_END.finditer(text, max(at, hit.start() - 400), hit.start())]
-            start = before[-1] if before else max(at, hit.start() - 400)
+            start = max(at, *(text.rfind(end, at, hit.start()) + 1 for end in CLAUSE_ENDS))
             end = _CLAUSE_END.search(text, hit.end())
             at = end.end() if end else len(text)
             state = 0

@@ -206,6 +206,8 @@ def test_grammar_tells_kinds_of_matches():
     assert count("What an idiot.") == {"i": 1} and count("You are an idiot!") == {"a": 1}
     assert count("He is not an idiot") != {"i": 1} and count("They said idiot. Fine") == {"q": 1}
     assert count("idiots' idiotic") == {"i": 1} and count("") == {}
+    assert count("Fine. It said " + "word " * 500 + "idiot") == {"q": 1}
+    assert count("It said so. " + "word " * 500 + "idiot; idiot") == {"i": 2}
 
 
 @pytest.mark.parametrize("n_frequent", [20, 1 << 17])
