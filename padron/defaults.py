@@ -82,3 +82,13 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 # Inhabitants per which the death rate report counts deaths.
 RATE_BASE = 100_000
+
+# Year whose population, all jurisdictions together, weights the age bands of yearly death rates.
+STANDARD_YEAR = 2010
+
+# Years whose death rates give the expected deaths, and years compared with them.
+BASELINE_YEARS = (2015, 2016, 2017, 2018, 2019)
+EXCESS_YEARS = (2020, 2021, 2022)
+
+# Changes of one character by which two names of one facility may differ.
+MAX_NAME_CHANGES = 2

@@ -144,11 +144,6 @@ def is_quoted(c: ColumnOrName) -> Column:
                       & c.endswith(F.lit('"')), F.lit(False))
 
 
-def period_delta(after: ColumnOrName, before: ColumnOrName) -> Column:
-    """Signed difference of two period values."""
-    return _col(after) - _col(before)
-
-
 def year_from_path(c: ColumnOrName, prefix: str = "censo") -> Column:
     """The four digits after ``prefix`` in a file path, as an integer; null when absent."""
     digits = F.regexp_extract(_col(c), prefix + r"(\d{4})", 1)

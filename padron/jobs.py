@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron import defaults, schemas
-from padron.plans import audits, census, deaths, facilities
+from padron.plans import audits, census, deaths, facilities, population, revision
 from padron.plans import census_sql, deaths_sql, facilities_sql
 from padron.session import work_dir
-from padron.sources.csv import read_csv, write_csv
+from padron.sources.csv import read_csv, read_csv_files, write_csv
 from padron.sources.tables import read_curated, read_raw
 from padron.sources.workbook import read_workbook_grid, read_workbook_table
 
@@ -70,11 +70,13 @@ def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame],
 
 
 def curated_builders(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of the six curated tables from the raw inputs; each reads only the inputs
-    its table needs."""
-    def raw(name: str) -> DataFrame:
-        return read_raw(spark, data_dir, name)
+    """Builders of the six curated tables from the raw inputs of a folder."""
+    return builders_of(lambda name: read_raw(spark, data_dir, name))
 
+
+def builders_of(raw: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the six curated tables; ``raw`` gives an input by name. Each builder asks only
+    for the inputs its table needs."""
     return {
         "census": lambda: census.build_census(census.flatten_census(raw("census_grid"))),
         "facilities": lambda: facilities.build_facilities(raw("health_facilities")),
@@ -156,14 +158,79 @@ def reports_from_published_tables(spark: SparkSession, data_dir: str,
     The reports come back in one long table ``informe, clave_1, clave_2, medida, valor``: one
     row per report row and measure, keys as text. No report reads the raw inputs.
     """
-    out_dir = out_dir or work_dir(spark, "curated")
-    reports = reports_on_published(publish_all(spark, curated_tables(spark, data_dir), out_dir))
+    return _publish_and_report(spark, curated_tables(spark, data_dir), out_dir)
+
+
+def _publish_and_report(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str | None) -> DataFrame:
+    reports = reports_on_published(publish_all(spark, tables, out_dir or work_dir(spark, "curated")))
     first, *others = [_long_report(name, report) for name, report in reports.items()]
     for more in others:
         first = first.unionByName(more)
     return first
 
 
+def reports_from_files(spark: SparkSession, census_dir: str, registry_dir: str, deaths_dir: str,
+                       categories_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From delivered files to the nine main reports, in the form of ``reports_from_published_tables``.
+
+    The folders hold the census workbooks, the registry workbooks, the death records and the category
+    list, the last two as CSV. Every file counts whole and once, whatever its name. The six curated tables
+    are written to ``out_dir`` and the reports read them there.
+    """
+    readers = {
+        "census_grid": lambda: read_workbook_grid(spark, census_dir),
+        "health_facilities": lambda: read_workbook_table(spark, registry_dir, schemas.HEALTH_FACILITIES),
+        "death_records": lambda: read_csv_files(spark, deaths_dir, schemas.DEATH_RECORDS),
+        "cause_categories": lambda: read_csv_files(spark, categories_dir, schemas.CAUSE_CATEGORIES),
+    }
+    # Each delivery is decoded once; the tables are built from its stored rows.
+    inputs = work_dir(spark, "delivered")
+    for name, read in readers.items():
+        read().write.parquet(f"{inputs}/{name}.parquet")
+    return _publish_and_report(spark, curated_tables(spark, inputs), out_dir)
+
+
+# Row order of the curated tables as CSV; deaths follow the cause code as recorded, which is not written.
+_RECORDED_CODE = "_codigo_registrado"
+CSV_ORDER = {
+    "census": ["anio", "provincia", "edad", "cobertura_medica"],
+    "facilities": [],
+    "departments": ["provincia_id", "id"],
+    "deaths": [_RECORDED_CODE],
+    "causes": ["codigo"],
+    "provinces": ["id"],
+}
+
+
+def _values_per_column(name: str, table: DataFrame) -> DataFrame:
+    measures = [F.struct(F.lit(column).alias("columna"), F.count(F.lit(1)).alias("filas"),
+                         F.count(column).alias("con_valor"), F.count_distinct(column).alias("distintos"))
+                for column in table.columns]
+    return table.agg(F.array(*measures).alias("_columns")).select(F.lit(name).alias("tabla"), F.inline("_columns"))
+
+
+def curated_tables_as_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the six curated tables as CSV, each in its documented order, and checks them by reading
+    them back: ``tabla, columna, filas, con_valor, distintos`` per column.
+
+    The part files of a table are in order by name. Empty fields are null, so an empty text reads as null.
+    """
+    out_dir = out_dir or work_dir(spark, "curated-csv")
+    tables = curated_tables(spark, data_dir)
+    tables["deaths"] = deaths.build_deaths(read_raw(spark, data_dir, "death_records"),
+                                           read_raw(spark, data_dir, "cause_categories"), recorded_as=_RECORDED_CODE)
+    checks = []
+    for name, order in CSV_ORDER.items():
+        rows = tables[name].orderBy(*[F.asc_nulls_last(c) for c in order]) if order else tables[name]
+        schema = schemas.CURATED_TABLES[name]
+        write_csv(rows.select(*schema.fieldNames()), f"{out_dir}/{name}")
+        checks.append(_values_per_column(name, read_csv(spark, f"{out_dir}/{name}", schema)))
+    first, *others = checks
+    for more in others:
+        first = first.unionByName(more)
+    return first
+
+
 # Sort order of the curated dimensions, written in this order and returned in it after the
 # read back (a Parquet read does not keep the order of the files).
 DIMENSION_ORDER = {
@@ -353,6 +420,45 @@ def departments_csv_round_trip(spark: SparkSession, data_dir: str,
                      F.asc_nulls_last("nombre")))
 
 
+# Yearly population -----------------------------------------------------------------------------
+
+def _population(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """Writes the yearly population per jurisdiction and age band; returns it as read back."""
+    path = f"{out_dir or work_dir(spark, 'population')}/population_by_band"
+    publish(population.population_by_band(read_raw(spark, data_dir, "population_estimates")), path)
+    return spark.read.parquet(path)
+
+
+def yearly_death_rates(spark: SparkSession, data_dir: str, standard_year: int = defaults.STANDARD_YEAR,
+                       out_dir: str | None = None) -> DataFrame:
+    """Crude and age-adjusted death rates per jurisdiction for every year; writes the population table."""
+    died = population.deaths_by_band(read_raw(spark, data_dir, "death_records"))
+    return population.yearly_death_rates(_population(spark, data_dir, out_dir), died, standard_year)
+
+
+def excess_deaths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deaths of 2020 to 2022 per jurisdiction against those expected; writes the population table."""
+    died = population.deaths_by_band(read_raw(spark, data_dir, "death_records"))
+    return population.excess_deaths(_population(spark, data_dir, out_dir), died)
+
+
+def jurisdiction_health_profile(spark: SparkSession, data_dir: str, year: int = max(defaults.CENSUS_YEARS)) -> DataFrame:
+    """Coverage, intensive care and age-adjusted mortality of each jurisdiction in one year."""
+    table = census.build_census(census.flatten_census(read_raw(spark, data_dir, "census_grid")))
+    return population.jurisdiction_health_profile(yearly_death_rates(spark, data_dir), table,
+                                                  read_raw(spark, data_dir, "health_facilities"), year)
+
+
+def death_year_revision(spark: SparkSession, provisional: DataFrame, correction: DataFrame, categories: DataFrame,
+                        years: Sequence[int], out_dir: str | None = None) -> DataFrame:
+    """Writes the death facts of a provisional delivery, replaces ``years`` by a corrected one and returns
+    the table as it then stands."""
+    out_dir = out_dir or work_dir(spark, "death-revision")
+    revision.write_revisable_deaths(provisional, categories, out_dir)
+    revision.revise_deaths(correction, categories, out_dir, years)
+    return revision.read_revisable_deaths(spark, out_dir)
+
+
 # Ingest jobs over delivered files ------------------------------------------------------------
 
 def census_from_workbooks(spark: SparkSession, workbook_dir: str, out_dir: str) -> DataFrame:
@@ -367,8 +473,8 @@ def deaths_from_csv(spark: SparkSession, deaths_csv: str, categories_csv: str,
                     out_dir: str) -> DataFrame:
     """Reads the death records and the category list as CSV with declared schemas and
     publishes the curated death facts; returns them as read back."""
-    raw = read_csv(spark, deaths_csv, schemas.DEATH_RECORDS)
-    categories = read_csv(spark, categories_csv, schemas.CAUSE_CATEGORIES)
+    raw = read_csv_files(spark, deaths_csv, schemas.DEATH_RECORDS)
+    categories = read_csv_files(spark, categories_csv, schemas.CAUSE_CATEGORIES)
     return publish_and_read(spark, deaths.build_deaths(raw, categories), out_dir, "deaths")
 
 

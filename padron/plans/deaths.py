@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron import defaults, schemas
+from padron import defaults
 from padron.functions.columns import recode_values, strip_quotes
 from padron.operators.tables import (
     append_unknown_member,
@@ -51,18 +51,22 @@ def category_lookup(raw: DataFrame, categories: DataFrame) -> DataFrame:
 
 def build_deaths(raw: DataFrame, categories: DataFrame,
                  unknown_code: str = defaults.UNKNOWN_CAUSE_CODE,
-                 max_broadcast_rows: int = defaults.BROADCAST_MAX_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = defaults.BROADCAST_MAX_ROWS,
+                 recorded_as: str | None = None) -> DataFrame:
     """Curated death facts, one row per match of a death row with the category table.
 
     ``anio, provincia_id, codigo_defuncion, categoria_defuncion, sexo, grupo_edad,
     cantidad``. Codes are matched exactly; a code without category is dropped and a code
     listed k times gives k rows. Jurisdiction 98 becomes 99, and a code that lacks a
-    description on any row (any year) becomes ``unknown_code``.
+    description on any row (any year) becomes ``unknown_code``. ``recorded_as`` names an
+    additional first column with the code as recorded.
     """
     lookup = checked_broadcast(category_lookup(raw, categories), bound=categories,
                                max_rows=max_broadcast_rows)
     joined = raw.join(lookup, raw["cie10_causa_id"] == lookup["codigo_def"], "inner")
+    recorded = [F.col("cie10_causa_id").alias(recorded_as)] if recorded_as else []
     return joined.select(
+        *recorded,
         "anio",
         recode_values("jurisdiccion_de_residencia_id",
                       {defaults.UNKNOWN_JURISDICTION_FROM: defaults.UNKNOWN_JURISDICTION})
@@ -254,8 +258,3 @@ def tier_series(series: DataFrame, tier: int = 1) -> DataFrame:
     members = category_tiers(series).where(F.col("tier") == F.lit(tier))
     return (null_safe_semi_join(series, members, "categoria_defuncion")
             .orderBy(F.asc_nulls_last("categoria_defuncion"), F.asc_nulls_last("anio")))
-
-
-def empty_deaths(spark) -> DataFrame:
-    """An empty death fact table with the curated schema."""
-    return spark.createDataFrame([], schemas.DEATHS)

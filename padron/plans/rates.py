@@ -255,3 +255,37 @@ def age_adjusted_death_rate(deaths: DataFrame, census: DataFrame, provinces: Dat
                     _ratio("defunciones", "habitantes", float(per)).alias("tasa_bruta"),
                     F.round(F.col("_ajustada") * F.lit(float(per)), 6).alias("tasa_ajustada"))
             .orderBy(F.asc_nulls_last("anio"), F.asc_nulls_last("nombre")))
+
+
+def coverage_change_decomposition(census: DataFrame, years: Sequence[int] = defaults.CENSUS_YEARS,
+                                  covered: Sequence[str] = defaults.COVERED_LABELS,
+                                  edges: Sequence[int] = defaults.AGE_BAND_EDGES,
+                                  bands: Sequence[str] = defaults.AGE_BAND_LABELS) -> DataFrame:
+    """Each jurisdiction's change in the uncovered share, split into a coverage and an ageing effect.
+
+    ``provincia, sin_cobertura_<first>, sin_cobertura_<second>, efecto_cobertura, efecto_edad``, in
+    percent and percentage points with 6 decimals, for jurisdictions with inhabitants in both years.
+    The coverage effect is the change of each age band's uncovered share, weighted by the band's mean
+    share of the population; the age effect is the reverse. Together they are the whole change. A band
+    that is empty in one year takes its uncovered share from the other.
+    """
+    first, second = years
+    flag = membership_flag("cobertura_medica", covered)
+    count = lambda year, rows: F.coalesce(F.sum(F.when((F.col("anio") == F.lit(year)) & rows, F.col("cantidad"))), F.lit(0))
+    by_band = (census.where(F.col("anio").isin([first, second]))
+               .groupBy("provincia", band_values("edad", edges, bands).alias("_band"))
+               .agg(*[count(year, rows).alias(f"{name}{k}") for k, year in enumerate(years)
+                      for name, rows in (("_n", F.lit(True)), ("_without", ~flag))]))
+    whole = Window.partitionBy("provincia")  # one row per age band
+    shares = by_band.select(
+        "provincia", *[F.sum(f"_n{k}").over(whole).alias(f"_all{k}") for k in (0, 1)],
+        *[_ratio(f"_without{k}", f"_n{k}").alias(f"_own{k}") for k in (0, 1)], "_n0", "_n1").where(
+            "_all0 > 0 and _all1 > 0 and _n0 + _n1 > 0")
+    u0, u1 = F.coalesce("_own0", "_own1"), F.coalesce("_own1", "_own0")
+    p0, p1 = F.col("_n0") / F.col("_all0"), F.col("_n1") / F.col("_all1")
+    percent = lambda value, name: F.round(F.sum(value) * 100, 6).alias(name)
+    return (shares.groupBy("provincia")
+            .agg(percent(p0 * u0, f"sin_cobertura_{first}"), percent(p1 * u1, f"sin_cobertura_{second}"),
+                 percent((u1 - u0) * (p0 + p1) / 2, "efecto_cobertura"),
+                 percent((p1 - p0) * (u0 + u1) / 2, "efecto_edad"))
+            .orderBy("provincia"))

@@ -8,15 +8,17 @@ tables write them under the session's work folder (see ``padron.session``).
 From a shell::
 
     python -m padron.run coverage_by_age_band /data/raw
+    python -m padron.run publish_curated_tables /data/raw /data/curated
 """
 
 from __future__ import annotations
 
+import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.plans import audits, census, deaths, facilities, rates
+from padron.plans import audits, census, deaths, duplicates, facilities, rates
 from padron.sources.tables import read_raw
 
 
@@ -213,6 +215,11 @@ def funding_origin_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.funding_origin_inventory(_raw_facilities(spark, data_dir))
 
 
+def facility_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of facility ids that probably stand for one establishment."""
+    return duplicates.facility_duplicate_candidates(_raw_facilities(spark, data_dir))
+
+
 # Deaths ---------------------------------------------------------------------------------------
 
 def build_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,6 +327,11 @@ def coverage_share_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
                                             _provinces(spark, data_dir))
 
 
+def coverage_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in the uncovered share per jurisdiction, split into a coverage and an ageing effect."""
+    return rates.coverage_change_decomposition(_census(spark, data_dir))
+
+
 def coverage_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of inhabitants without coverage in the two census years per jurisdiction."""
     return rates.coverage_share_change(_census(spark, data_dir), _provinces(spark, data_dir))
@@ -362,17 +374,36 @@ def age_adjusted_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                          _provinces(spark, data_dir))
 
 
+def find_job(name: str):
+    """The report of this module or the job of ``padron.jobs`` with that name, or None. A job takes a
+    session, one folder or more, and returns a DataFrame."""
+    from padron import jobs
+
+    for module in (sys.modules[__name__], jobs):
+        job = vars(module).get(name)
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
+            kinds = list(inspect.signature(job).parameters.values())
+            needed = [p.name for p in kinds if p.default is p.empty]
+            if needed[:1] == ["spark"] and needed[1:] and all(x.endswith(("_dir", "_csv")) for x in needed[1:]):
+                return job
+    return None
+
+
 def main(argv: list[str]) -> int:
-    if len(argv) != 3:
-        print("usage: python -m padron.run JOB DATA_DIR", file=sys.stderr)
+    """Runs a report or job on the given folders and shows its first rows. A further folder, for jobs that
+    write tables, is where they go."""
+    job = find_job(argv[1]) if len(argv) > 2 else None
+    if job is None:
+        print("usage: python -m padron.run JOB FOLDER...", file=sys.stderr)
         return 2
-    from padron.session import build_session
-    job = globals().get(argv[1])
-    if job is None or argv[1].startswith("_") or not callable(job):
-        print(f"unknown job {argv[1]}", file=sys.stderr)
+    needed = sum(p.default is p.empty for p in inspect.signature(job).parameters.values()) - 1
+    folders, more = argv[2:2 + needed], argv[2 + needed:]
+    if len(folders) < needed or len(more) > ("out_dir" in inspect.signature(job).parameters):
+        print(f"usage: python -m padron.run {argv[1]}{inspect.signature(job)}", file=sys.stderr)
         return 2
-    spark = build_session()
-    job(spark, argv[2]).show(50, truncate=False)
+    from padron.session import build_session
+
+    job(build_session(), *folders, **{"out_dir": x for x in more}).show(50, truncate=False)
     return 0
 
 

@@ -57,11 +57,20 @@ CAUSE_CATEGORIES = _schema(
     ("categorias", StringType()),
 )
 
+POPULATION_ESTIMATES = _schema(
+    ("zona_id", LongType()),
+    ("anio", IntegerType()),
+    ("provincia_id", IntegerType()),
+    ("grupo_edad", StringType()),
+    ("habitantes", LongType()),
+)
+
 RAW_TABLES = {
     "census_grid": CENSUS_GRID,
     "death_records": DEATH_RECORDS,
     "health_facilities": HEALTH_FACILITIES,
     "cause_categories": CAUSE_CATEGORIES,
+    "population_estimates": POPULATION_ESTIMATES,
 }
 
 # Workbook files as the binary file source returns them, and decoded sheet rows.

@@ -8,9 +8,11 @@ from the number of files, which is how registry extracts are delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from padron.sources.files import plainly_named_copies, suffix_glob
+
 _TEXT_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -18,20 +20,33 @@ _TEXT_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
 }
 
 
+def _reader(spark: SparkSession, schema: StructType, multiline: bool) -> DataFrameReader:
+    return (spark.read.options(**_TEXT_OPTIONS)
+            .option("multiLine", str(multiline).lower())
+            .option("enforceSchema", "false")
+            .option("mode", "FAILFAST")
+            .schema(schema))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType,
              multiline: bool = True) -> DataFrame:
     """Reads CSV files with a header, checking the header names against ``schema`` (no type
     inference). ``multiline=False`` lets Spark split large files when no field holds a line
     break."""
-    return (spark.read.options(**_TEXT_OPTIONS)
-            .option("multiLine", str(multiline).lower())
-            .option("enforceSchema", "false")
-            .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path))
+    return _reader(spark, schema, multiline).csv(path)
+
+
+def read_csv_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Reads every ``.csv`` file under ``folder`` (any letter case, sub-folders included) exactly once,
+    whatever its name, as ``read_csv`` does."""
+    spark_reads = (_reader(spark, schema, True).option("pathGlobFilter", suffix_glob(".csv"))
+                   .option("recursiveFileLookup", "true").csv(folder))
+    copies = plainly_named_copies(spark, folder, ".csv")
+    return spark_reads.union(_reader(spark, schema, True).csv(copies)) if copies else spark_reads
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -22,7 +22,6 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 from xml.etree.ElementTree import iterparse
 from xml.sax.saxutils import escape
 
@@ -32,15 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from padron.sources.files import SCHEME, all_files
+
 
 # The decoders run on the executors; ship this module's code with them, so executors need
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)")
-
-XLSX_GLOB = "*.[xX][lL][sS][xX]"
-
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -163,7 +160,7 @@ def relative_path(uri: str, root: str) -> str:
 
     Both are plain text: ``#``, ``?`` and ``%`` in a name stand for themselves.
     """
-    path, base = (_SCHEME.sub("", x) for x in (uri, root.rstrip("/")))
+    path, base = (SCHEME.sub("", x) for x in (uri, root.rstrip("/")))
     return path[len(base) + 1:] if path.startswith(base + "/") else path
 
 
@@ -183,45 +180,10 @@ def _decode_grid(batches: Iterator[pd.DataFrame], root: str, n_cols: int | None,
             yield frame
 
 
-def _files_spark_hides(spark: SparkSession, folder: str) -> list[str]:
-    """Workbooks whose own name starts with ``_`` or ``.``, which Spark's file sources skip."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
-    base, found = _SCHEME.sub("", folder.rstrip("/")), []
-    while files.hasNext():
-        name = files.next().getPath().toString()
-        *parents, own = _SCHEME.sub("", name)[len(base) + 1:].split("/")
-        if own[0] in "_." and own.lower().endswith(".xlsx") and not any(x[0] in "_." for x in parents):
-            found.append(name)
-    return found
-
-
-def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs as pafs
-
-    for batch in batches:
-        for path in batch["path"]:
-            if path.startswith("file:"):
-                filesystem, name = pafs.LocalFileSystem(), _SCHEME.sub("", path)
-            else:
-                filesystem, name = pafs.FileSystem.from_uri(quote(path, safe=":/@"))
-            with filesystem.open_input_stream(name) as stream:
-                yield pd.DataFrame({"path": [path], "content": [stream.read()]})
-
-
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.xlsx`` file under ``folder`` (any letter case, sub-folders included) as
-    ``path, content``, whatever its name."""
-    files = (spark.read.format("binaryFile")
-             .option("pathGlobFilter", XLSX_GLOB)
-             .option("recursiveFileLookup", "true")
-             .load(folder)
-             .select("path", "content"))
-    hidden = _files_spark_hides(spark, folder)
-    if hidden:
-        paths = spark.createDataFrame([(path,) for path in hidden], "path string")
-        files = files.union(paths.repartition(len(hidden)).mapInPandas(_read_files, "path string, content binary"))
-    return files
+    ``path, content``, exactly once, whatever its name."""
+    return all_files(spark, folder, ".xlsx")
 
 
 def read_workbook_grid(spark: SparkSession, folder: str, n_cols: int | None = 5,
