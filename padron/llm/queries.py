@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.llm import bpe, exact, katz, line_chunks, near_duplicates, packing, quality, rules, toxicity, urls
+from padron.llm import bpe, exact, katz, line_chunks, near_duplicates, packing, personal, quality, rules, toxicity, urls
 from padron.llm.text import id_remainder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -100,3 +100,9 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = katz.score_documents(docs, docs.where(id_remainder("doc_id", 10) != 0))
     return scored.select("doc_id", (id_remainder("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: the known kinds counted, and all spans."""
+    docs = _table(spark, data_dir, "documents")
+    return personal.span_digests(docs, personal.find_personal_data(docs))
