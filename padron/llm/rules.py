@@ -47,28 +47,23 @@ def gram_slots(part: T.Slice) -> tuple[np.ndarray, np.ndarray]:
 def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """``log(p_target / p_raw)`` per slot, drawn towards 0 where the trusted side could have few n-grams.
 
-    ``trusted`` holds any number of ids in ``doc_id``. Each task counts its n-grams per slot,
-    so at most ``N_SLOTS`` rows leave a task and reach the driver, however large the corpus.
+    ``trusted`` holds any number of ids in ``doc_id``. The raw side is counted where the texts are read. Only
+    the trusted side needs a join, which moves the texts at every size alike. Each task counts its n-grams
+    per slot, so at most ``N_SLOTS`` rows leave a task and reach the driver, however large the corpus.
     """
-    flagged = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-               .join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id", "left")
-               .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
-
     def run(batches):
-        raw, target = np.zeros(N_SLOTS, np.int64), np.zeros(N_SLOTS, np.int64)
+        counts = np.zeros(N_SLOTS, np.int64)
         for batch in batches:
-            flags = np.asarray(batch.column(1).to_pylist(), bool)
             for part in T.slices(batch.column(0)):
-                slots, rows = gram_slots(part)
-                raw += np.bincount(slots, minlength=N_SLOTS)
-                if (own := flags[part.first : part.last]).any():
-                    target += np.bincount(slots[own[rows]], minlength=N_SLOTS)
-        at = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at, raw[at], target[at])],
-                                         names=["slot", "raw", "target"])
-
-    got = (flagged.mapInArrow(run, "slot long, raw long, target long")
-           .groupBy("slot").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
+                counts += np.bincount(gram_slots(part)[0], minlength=N_SLOTS)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["slot", "n"])
+
+    count = lambda texts, side: texts.select("text").mapInArrow(run, "slot long, n long").withColumn("side", F.lit(side))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    chosen = texts.join(trusted.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    on = lambda side: F.sum(F.when(F.col("side") == side, F.col("n")).otherwise(0)).alias(side)
+    got = count(texts, "raw").union(count(chosen, "target")).groupBy("slot").agg(on("raw"), on("target")).toArrow()
     raw, target = np.zeros(N_SLOTS), np.zeros(N_SLOTS)
     slots = got["slot"].to_numpy()
     raw[slots] = got["raw"].to_numpy()
