@@ -13,6 +13,8 @@ component is what links connect.
    bucket are compared or already connected. The work is cut into cells of bounded size, and a cell
    returns a forest of links, not all pairs.
 
+Joins that move texts sort both sides at every size, so that memory and disk grow with the input.
+
 Texts without words are linked with nothing. With ``BANDS`` bands of ``ROWS`` bins a pair at the
 limit shares no bucket with a probability of about 5 in a million. Rows with a null id are ignored.
 Intermediate tables go to the session's checkpoint folder.
@@ -34,8 +36,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-CELL_CHARS = 2_000_000
-CELL_DOCS = 1000
+CELL_CHARS = 1_000_000
+CELL_DOCS = 400
 
 _random = np.random.Generator(np.random.PCG64(7))
 _PROBES = _random.integers(0, BINS, (4096, BINS))
@@ -114,7 +116,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of ``pairs`` whose documents ``a`` and ``b`` have similar enough full shingle sets."""
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     columns = pairs.columns
-    rows = pairs.join(side("b"), "b").join(side("a"), "a").select(*columns, "text_a", "text_b")
+    rows = pairs.hint("merge").join(side("b"), "b").hint("merge").join(side("a"), "a").select(*columns, "text_a", "text_b")
 
     def similar(x: np.ndarray, y: np.ndarray) -> bool:
         if 100 * min(len(x), len(y)) < MIN_PERCENT * max(len(x), len(y)):
@@ -181,7 +183,7 @@ def forest(near: np.ndarray, asked: np.ndarray) -> np.ndarray:
         label = new
 
 
-def similar_rows(keys: np.ndarray, rows: np.ndarray, n: int, asked: np.ndarray, width: int = 4096) -> np.ndarray:
+def similar_rows(keys: np.ndarray, rows: np.ndarray, n: int, asked: np.ndarray, width: int = 2048) -> np.ndarray:
     """Whether each row of ``asked`` and each of the ``n`` rows have similar enough sets.
 
     ``keys`` are the rows' distinct shingles. Intersections are products of 0/1 matrices over the
@@ -224,7 +226,7 @@ def _links_of_rest(stars: DataFrame, labels: DataFrame, texts: DataFrame) -> Dat
     across = F.transform(F.sequence(F.lit(0), F.col("n_all") - 1), lambda y: cell(deal("n_apart"), y))
     cells = F.when(F.col("apart"), F.array_union(down, across)).otherwise(down)
     placed = (members.join(sizes, "centre").select("centre", "id", "apart", F.explode(cells).alias("cell"))
-              .join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+              .hint("merge").join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
               .select("centre", "cell.x", "cell.y", "id", "apart", "text"))
 
     def compare(cell: pa.Table) -> pa.Table:
@@ -254,7 +256,7 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entries = sets.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
     stars = _stored(entries.join(shared.select("bucket", "centre"), "bucket").select("centre", "id").distinct(), "stars")
-    texts = _stored(docs.join(stars.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    texts = _stored(docs.join(stars.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id")
                     .withColumn("chars", F.length("text")), "texts")
 
     pairs = stars.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
