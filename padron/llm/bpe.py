@@ -134,18 +134,24 @@ class BytePairCodec:
 class LibraryCodec(BytePairCodec):
     """The same ids, with splitting and merging left to the tiktoken library, which is faster.
 
-    That library merges in the order of ids, so the file's merges must be numbered in their order.
+    That library merges in the order of ids, so the file's merges must be numbered in their order. Its
+    splitting fails on very long runs of white space; texts with such a run are left to the plain codec.
     """
 
+    LONGEST_SPACE = 100_000
+
     def __init__(self, model_json: str):
         super().__init__(model_json)
         made = [x & _MASK for _, x in sorted((y >> _BITS, y) for row in self.merges for y in row.values())]
         if made != sorted(made) or max(self.byte_ids) >= made[0]:
             raise ValueError("the merges of this tokenizer are not in the order of their ids")
         ranks = {s: i for i, s in self.strings.items() if i not in set(self.added.values())}
+        self._long_space = re.compile(rf"(?<![{_SPACE}])[{_SPACE}]{{{self.LONGEST_SPACE}}}")
         self._library = tiktoken.Encoding("words", pat_str=_PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
 
     def _encode_plain(self, text: str) -> bytes:
+        if len(text) > self.LONGEST_SPACE and self._long_space.search(text):
+            return super()._encode_plain(text)
         return array("I", self._library.encode_ordinary(text)).tobytes()
 
 

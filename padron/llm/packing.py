@@ -1,11 +1,11 @@
 """Packing of token sequences into windows of fixed capacity with little padding.
 
 A document becomes its token ids and an end token. Every full window's worth of a long document is
-a window of its own. The rests of ``group_size`` documents at a time are dealt to windows by
-Karmarkar-Karp differencing: the two partial partitions with the largest spread are merged, the
-large parts of one with the small parts of the other, until one partition of near-equal windows is
-left. The number of windows is the smallest that holds the group; a window above capacity is cut
-there, and the part cut off fills windows with room or opens a further window.
+a window of its own. The rests of ``group_size`` documents at a time, cut into pieces of a third of a
+window at most, are dealt to windows by Karmarkar-Karp differencing: the two partial partitions with the
+largest spread are merged, the large parts of one with the small parts of the other, until one partition
+of near-equal windows is left. The number of windows is the smallest that could hold the group; whenever
+a window exceeds the capacity, the number rises by one and the pieces are dealt anew.
 
 Each task packs the documents it reads, without a shuffle and with one group in memory; its last
 group leaves at most one window partly empty. A null or empty text is the end token alone.
@@ -26,6 +26,7 @@ from padron.llm import bpe
 
 CAPACITY = 2048
 GROUP_SIZE = 512
+CUTS = 3
 
 
 def difference(sizes: list[int], n_windows: int) -> list[list[int]]:
@@ -49,31 +50,18 @@ def difference(sizes: list[int], n_windows: int) -> list[list[int]]:
 
 def pack_group(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
     """Windows of at most ``capacity``, each a list of pieces (item, start, length)."""
-    windows, cut = [], []
-    for items in difference(sizes, max(1, -(-sum(sizes) // capacity))):
-        room, window = capacity, []
-        for i in sorted(items, key=lambda i: -sizes[i]):
-            if take := min(room, sizes[i]):
-                window.append((i, 0, take))
-            if take < sizes[i]:
-                cut.append((i, take, sizes[i] - take))
-            room -= take
-        windows.append((room, window))
-    filled = [window for _, window in windows]
-    spare = sorted(((room, w) for w, (room, _) in enumerate(windows) if room), reverse=True)
-    for item, start, length in sorted(cut, key=lambda piece: -piece[2]):
-        while length:
-            if not spare:
-                filled.append([])
-                spare.append((capacity, len(filled) - 1))
-            room, w = spare.pop(0)
-            take = min(room, length)
-            filled[w].append((item, start, take))
-            start, length = start + take, length - take
-            if room > take:
-                spare.append((room - take, w))
-                spare.sort(reverse=True)
-    return filled
+    pieces = []
+    for item, size in enumerate(sizes):
+        n = -(-size // max(1, capacity // CUTS))
+        borders = [size * k // n for k in range(n + 1)]
+        pieces += [(item, start, end - start) for start, end in zip(borders, borders[1:])]
+    lengths = [length for *_, length in pieces]
+    n_windows = max(1, -(-sum(lengths) // capacity))
+    while True:
+        windows = difference(lengths, n_windows)
+        if max((sum(lengths[i] for i in window) for window in windows), default=0) <= capacity:
+            return [[pieces[i] for i in sorted(window)] for window in windows]
+        n_windows += 1
 
 
 _FIELDS = ["start", "length", "ids", "doc_tokens", "sequence_id", "offset"]

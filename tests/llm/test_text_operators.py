@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import product
 from math import log10
 
 import numpy as np
@@ -74,7 +75,55 @@ def test_packing_covers_every_token_once(docs, model_json):
         assert windows.get(p.sequence_id, 0) == p.offset
         windows[p.sequence_id] = p.offset + p.length
     assert max(windows.values()) <= 64
+
+
+def plain_difference(sizes, n):
+    """Differencing with whole lists of sums: merge the two partitions of largest spread until one is left."""
+    parts = [(size, -k, [(size, (k,))] + [(0, ())] * (n - 1)) for k, size in enumerate(sizes)]
+    serial = len(sizes)
+    while len(parts) > 1:
+        parts.sort(key=lambda x: x[:2])
+        (*_, a), (*_, b) = parts.pop(), parts.pop()
+        both = sorted([(x + y, i + j) for (x, i), (y, j) in zip(sorted(a, key=lambda x: -x[0]), sorted(b, key=lambda x: x[0]))], key=lambda x: -x[0])
+        parts.append((both[0][0] - both[-1][0], -serial, both))
+        serial += 1
+    return [total for total, _ in parts[0][2]]
+
+
+def test_differencing_equals_the_plain_version_and_comes_near_the_best():
     assert sorted(map(len, packing.difference([8, 7, 6, 5, 4], 2))) == [2, 3]
+    rng = random.Random(2)
+    for _ in range(200):
+        sizes, n = [rng.randint(1, 99) for _ in range(rng.randint(1, 7))], rng.randint(1, 3)
+        sums = [sum(sizes[i] for i in items) for items in packing.difference(sizes, n)]
+        assert sorted(i for items in packing.difference(sizes, n) for i in items) == list(range(len(sizes)))
+        spread = max(sums) - (min(sums) if len(sums) == n else 0)
+        plain = plain_difference(sizes, n)
+        assert spread == max(plain) - min(plain)
+        best = min(max(sum(s for s, w in zip(sizes, deal) if w == k) for k in range(n)) for deal in product(range(n), repeat=len(sizes)))
+        assert best <= max(sums) <= best * 4 / 3 + 1
+
+
+def test_the_number_of_windows_rises_when_one_is_too_full():
+    windows = packing.pack_group([7, 7, 7], 21)
+    assert [sum(n for *_, n in w) for w in windows] == [21]
+    rng = random.Random(3)
+    for _ in range(100):
+        sizes = [rng.randint(1, 20) for _ in range(rng.randint(1, 30))]
+        windows = packing.pack_group(sizes, 21)
+        assert all(sum(n for *_, n in w) <= 21 for w in windows)
+        pieces = sorted(piece for w in windows for piece in w)
+        assert [sum(n for i, _, n in pieces if i == k) for k in range(len(sizes))] == sizes
+        assert all(b[1] == a[1] + a[2] for a, b in zip(pieces, pieces[1:]) if a[0] == b[0])
+
+
+@pytest.mark.parametrize("run", [" ", "\n", "a", "1", "!"])
+def test_codecs_agree_on_very_long_runs(model_json, run):
+    import tokenizers
+
+    text = "x" + run * 1_500_000 + "a"
+    assert (bpe.codec(model_json, bpe.LibraryCodec).encode(text)
+            == tokenizers.Tokenizer.from_str(model_json).encode(text, add_special_tokens=False).ids)
 
 
 def test_exact_copies(docs):
