@@ -259,9 +259,10 @@ def test_grammar_tells_kinds_of_matches():
     assert count("It said so. " + "word " * 500 + "idiot; idiot") == {"i": 2}
 
 
-@pytest.mark.parametrize("n_frequent", [20, 1 << 17])
-def test_language_model(spark, docs, monkeypatch, n_frequent):
+@pytest.mark.parametrize("n_frequent,bucket_pairs", [(20, 1000), (500, 2_000_000), (1 << 18, 300), (1 << 18, 2_000_000)])
+def test_language_model(spark, docs, monkeypatch, n_frequent, bucket_pairs):
     monkeypatch.setattr(katz, "N_FREQUENT", n_frequent)
+    monkeypatch.setattr(katz, "BUCKET_PAIRS", bucket_pairs)
     rare = [(100 + k, " ".join(f"v{(k * j) % 3001} u{(k * j) % 3001}" for j in range(1, 200))) for k in range(1, 40)]
     docs = docs.select("doc_id", "text").union(spark.createDataFrame(rare, "doc_id long, text string"))
     held_out = (13, 120)
