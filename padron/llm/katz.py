@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from padron.llm import text as T
 
-N_FREQUENT = 1 << 18
-ID_BITS = 18
+N_FREQUENT = 1 << 20
+ID_BITS = 20
 BUCKET_PAIRS = 2_000_000
 ROW_BITS = 14
 END = np.uint64(0xE4D0F7E87)
@@ -156,7 +156,7 @@ def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
 
 
 def count_pairs(docs: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
-    """Pairs of frequent tokens as one block per bucket, and all others as ``history, token, n``; stored."""
+    """Pairs of frequent tokens as one stored block per bucket, and all others as ``history, token, n``."""
     schema = pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("keys", pa.binary()), ("ns", pa.binary()),
                         ("history", pa.int64()), ("token", pa.int64()), ("n", pa.int64())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -194,7 +194,7 @@ def count_pairs(docs: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
     found = T.stored(docs.select("text").mapInArrow(run, f"{_BLOCK}, history long, token long, n long"), "pair-counts")
     frequent = found.where("size > 0").select("bucket", "size", "keys", "ns").groupBy("bucket").applyInArrow(merge, _BLOCK)
     others = found.where("history is not null").groupBy("history", "token").agg(F.sum("n").alias("n"))
-    return T.stored(frequent, "pair-blocks"), T.stored(others, "pair-rows")
+    return T.stored(frequent, "pair-blocks"), others
 
 
 def _per_block(pairs: DataFrame, make: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]], schema: str) -> DataFrame:
@@ -222,6 +222,7 @@ def fit(training: DataFrame) -> tuple[Model, DataFrame, DataFrame, DataFrame]:
     order, none = np.argsort(hashes), np.zeros(len(n))
     model = Model(hashes[order], n[order], none, none, n_train + SMOOTHING * (n_distinct + 1), np.ones(1), 1 + n_train // BUCKET_PAIRS)
     frequent, others = count_pairs(training, model)
+    others = T.stored(others.join(counts.select("token", F.col("n").alias("n_token")), "token"), "pair-rows")
 
     few = lambda keys, n: dict(zip(("n", "pairs"), np.unique(n[n <= MAX_DISCOUNTED + 1], return_counts=True)))
     seen = np.zeros(MAX_DISCOUNTED + 2)
@@ -240,8 +241,7 @@ def fit(training: DataFrame) -> tuple[Model, DataFrame, DataFrame, DataFrame]:
 
     discounts = F.array(*map(F.lit, model.discounts.tolist()))
     kept = F.col("n") * F.coalesce(F.get(discounts, F.col("n").cast("int")), F.lit(1.0))
-    known = others.join(counts.select("token", F.col("n").alias("n_token")), "token")
-    sums = (known.select(F.col("history").alias("token"), kept.alias("kept"), (F.col("n_token") + SMOOTHING).alias("seen"))
+    sums = (others.select(F.col("history").alias("token"), kept.alias("kept"), (F.col("n_token") + SMOOTHING).alias("seen"))
             .union(_per_block(frequent, per_history, "token long, kept double, seen double"))
             .groupBy("token").agg(F.sum("kept").alias("kept"), F.sum("seen").alias("seen")))
     total, spare = F.col("n"), 1 / (F.col("n") + 1)
@@ -255,7 +255,7 @@ def fit(training: DataFrame) -> tuple[Model, DataFrame, DataFrame, DataFrame]:
     order = np.argsort(own["token"].to_numpy().view(np.uint64))
     model = model._replace(**{name: own[name].to_numpy()[order] for name in ("weight", "scale")})
     gain = (F.log10(kept) + F.col("scale") - F.col("weight") - F.log10(F.col("n_token") + SMOOTHING) + float(np.log10(model.everything)))
-    gains = (known.join(words.select(F.col("token").alias("history"), "weight", "scale"), "history")
+    gains = (others.join(words.select(F.col("token").alias("history"), "weight", "scale"), "history")
              .select(F.expr(PAIR_KEY).alias("pair"), gain.alias("gain")))
     return model, frequent, words, T.stored(gains, "pair-gains")
 

@@ -259,7 +259,7 @@ def test_grammar_tells_kinds_of_matches():
     assert count("It said so. " + "word " * 500 + "idiot; idiot") == {"i": 2}
 
 
-@pytest.mark.parametrize("n_frequent,bucket_pairs", [(20, 1000), (500, 2_000_000), (1 << 18, 300), (1 << 18, 2_000_000)])
+@pytest.mark.parametrize("n_frequent,bucket_pairs", [(20, 1000), (500, 2_000_000), (1 << 20, 300), (1 << 20, 2_000_000)])
 def test_language_model(spark, docs, monkeypatch, n_frequent, bucket_pairs):
     monkeypatch.setattr(katz, "N_FREQUENT", n_frequent)
     monkeypatch.setattr(katz, "BUCKET_PAIRS", bucket_pairs)
