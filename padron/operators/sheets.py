@@ -7,9 +7,8 @@ a ``total`` terminator row). These operators recover that structure from rows of
 
 * one shuffle puts every row of a workbook in one partition (hash on ``path`` and the year
   read from it, which names the same groups and lets year filters pass below the windows);
-* one window order, ``row_idx`` within the workbook, carries the latest marker downwards;
-  the terminators above each row are counted within its section, ``(path, year, seq)``,
-  which the same partitioning already clusters, so no second shuffle is needed.
+* one window order, ``row_idx`` within the workbook, carries the latest marker downwards and
+  counts the terminators above each row, so the rows are sorted once.
 
 A window partition is one sheet, which the workbook format caps at 1,048,576 rows, so no
 partition grows with the number of workbooks. Row numbers may have gaps (blank rows omitted)
@@ -38,10 +37,10 @@ def cell(i: int) -> Column:
     return F.get(F.col("cells"), i)
 
 
-def _by_row(*extra: str) -> Window:
+def _by_row() -> Window:
     # The year is a function of the path, so partitioning by both gives the same groups
     # while letting a filter on the year pass below the windows to the scan.
-    return Window.partitionBy("path", "anio", *extra).orderBy("row_idx")
+    return Window.partitionBy("path", "anio").orderBy("row_idx")
 
 
 def first_sheet(grid: DataFrame, sheet_index: int = 0) -> DataFrame:
@@ -111,16 +110,18 @@ def annotate_sheet_rows(grid: DataFrame, marker: str = defaults.SECTION_MARKER,
         F.col("_section.provincia").alias("provincia"),
         is_term.alias("is_term"),
     )
-    # A section is the rows sharing ``seq``; hash partitioning on ``path`` already clusters
-    # them, so this window adds a local sort but no exchange.
-    in_section = _by_row("seq").rowsBetween(Window.unboundedPreceding, -1)
+    # The same order as above, so neither of these windows sorts or moves the rows again. Terminators above
+    # a row in its section are those above it in the sheet, less those above the section's marker.
+    above = _by_row().rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.select(
         "*",
-        F.coalesce(F.sum(F.col("is_term").cast("int")).over(in_section), F.lit(0))
-        .alias("_terms_before"),
-        F.last(F.when(F.col("is_term"), F.col("row_idx")), ignorenulls=True).over(in_section)
-        .alias("_prev_term"),
+        F.coalesce(F.sum(F.col("is_term").cast("int")).over(above), F.lit(0)).alias("_terms_in_sheet"),
+        F.last(F.when(F.col("is_term"), F.col("row_idx")), ignorenulls=True).over(above).alias("_last_term"),
     )
+    at_marker = F.last(F.when(F.col("row_idx") == F.col("section_row"), F.col("_terms_in_sheet")), ignorenulls=True)
+    rows = rows.select(
+        "*", (F.col("_terms_in_sheet") - at_marker.over(upto)).alias("_terms_before"),
+        F.when(F.col("_last_term") > F.col("section_row"), F.col("_last_term")).alias("_prev_term"))
     anio = F.col("anio")
     label_row = ((F.col("row_idx") == F.col("section_row") + F.lit(data_offset - 1))
                  | (F.col("_prev_term") == F.col("row_idx") - F.lit(1)))

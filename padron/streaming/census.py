@@ -87,7 +87,9 @@ def _write_partition(table: DataFrame, folder: str, batch_id: int) -> None:
 def _partitioned(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
         return spark.read.schema(_STORED).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
