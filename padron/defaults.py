@@ -92,3 +92,6 @@ EXCESS_YEARS = (2020, 2021, 2022)
 
 # Changes of one character by which two names of one facility may differ.
 MAX_NAME_CHANGES = 2
+
+# First letter of the ICD-10 codes of ill-defined causes of death.
+ILL_DEFINED_CHAPTER = "R"

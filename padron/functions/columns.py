@@ -82,9 +82,14 @@ def token_as_int(c: ColumnOrName, index: int) -> Column:
     return F.get(whitespace_tokens(c), index).cast("int")
 
 
+def strip_space(c: ColumnOrName) -> Column:
+    """Strips Unicode white space from both ends."""
+    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+
+
 def normalize_text(c: ColumnOrName) -> Column:
     """Strips Unicode white space from both ends and lower-cases the text."""
-    return F.lower(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+    return F.lower(strip_space(c))
 
 
 def _whole_number(c: Column, what: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron import defaults, schemas
-from padron.plans import audits, census, deaths, facilities, population, revision
+from padron.plans import audits, census, deaths, duplicates, facilities, mortality, population, revision
 from padron.plans import census_sql, deaths_sql, facilities_sql
 from padron.session import work_dir
 from padron.sources.csv import read_csv, read_csv_files, write_csv
@@ -449,6 +449,43 @@ def jurisdiction_health_profile(spark: SparkSession, data_dir: str, year: int =
                                                   read_raw(spark, data_dir, "health_facilities"), year)
 
 
+def uncovered_inhabitants_between_censuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inhabitants without health coverage per year, jurisdiction and age band, from the 2010 to the 2022 census."""
+    table = census.build_census(census.flatten_census(read_raw(spark, data_dir, "census_grid")))
+    people = population.population_by_band(read_raw(spark, data_dir, "population_estimates"))
+    return population.uncovered_between_censuses(people, table)
+
+
+def life_expectancy_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Life expectancy per year and jurisdiction, and the years that each cause category takes from it."""
+    people = population.population_by_band(read_raw(spark, data_dir, "population_estimates"))
+    return mortality.life_expectancy_by_cause(people, read_raw(spark, data_dir, "death_records"),
+                                              read_raw(spark, data_dir, "cause_categories"))
+
+
+# Corrections of the published tables -----------------------------------------------------------
+
+def uncategorized_deaths_recovered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Proposes a category for every cause code that the category list lacks; writes the proposals and
+    the death facts with them filled in. Deaths without a proposal are kept with a null category."""
+    out_dir = out_dir or work_dir(spark, "recovered-deaths")
+    raw, categories = read_raw(spark, data_dir, "death_records"), read_raw(spark, data_dir, "cause_categories")
+    path = f"{out_dir}/proposed_categories"
+    publish(mortality.propose_categories(raw, categories), path)
+    proposed = spark.read.parquet(path)
+    completed = categories.select("codigo_def", "categorias").union(proposed.select("codigo", "categoria_propuesta"))
+    publish(deaths.build_deaths(raw, completed), f"{out_dir}/deaths", PARTITIONS["deaths"])
+    return proposed
+
+
+def facility_register_consolidated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The facility register with double registrations merged; writes which establishment each id belongs to."""
+    out_dir = out_dir or work_dir(spark, "establishments")
+    registry, path = read_raw(spark, data_dir, "health_facilities"), f"{out_dir}/establishments"
+    publish(duplicates.establishments(registry), path)
+    return duplicates.consolidated_register(registry, spark.read.parquet(path))
+
+
 def death_year_revision(spark: SparkSession, provisional: DataFrame, correction: DataFrame, categories: DataFrame,
                         years: Sequence[int], out_dir: str | None = None) -> DataFrame:
     """Writes the death facts of a provisional delivery, replaces ``years`` by a corrected one and returns

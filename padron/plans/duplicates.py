@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from padron import defaults
+from padron.functions.columns import membership_flag
+from padron.operators.links import linked_groups
 
 # The text function runs on the executors; ship this module's code with it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,3 +89,37 @@ def facility_duplicate_candidates(registry: DataFrame, max_changes: int = defaul
     return (alike.join(side("a"), [*PLACE, "name_a"]).join(side("b"), [*PLACE, "name_b"]).where("_a != _b")
             .groupBy(F.least("_a", "_b").alias("id_a"), F.greatest("_a", "_b").alias("id_b"))
             .agg(F.min("changes").cast("int").alias("cambios")))
+
+
+def establishments(registry: DataFrame, max_changes: int = defaults.MAX_NAME_CHANGES) -> DataFrame:
+    """``establecimiento_id, id``: the establishment that each facility id stands for, named by its smallest id.
+
+    Ids that a chain of probable duplicates links stand for one establishment.
+    """
+    groups = linked_groups(facility_duplicate_candidates(registry, max_changes), "id_a", "id_b")
+    ids = registry.select("establecimiento_id").distinct()
+    return (ids.join(groups, ids["establecimiento_id"] == groups["member"], "left")
+            .select("establecimiento_id", F.coalesce("first", "establecimiento_id").cast("bigint").alias("id")))
+
+
+def consolidated_register(registry: DataFrame, members: DataFrame,
+                          public_origins: Sequence[str] = defaults.PUBLIC_ORIGINS,
+                          icu_types: Sequence[str] = defaults.ICU_TYPES) -> DataFrame:
+    """The registry with one row per establishment: ``id, ids, filas, provincia_id, es_publico, terapia_intensiva``.
+
+    ``members`` comes from ``establishments``. ``ids`` and ``filas`` count the facility ids and registry
+    rows merged. The jurisdiction is the one on most of the distinct rows, the smallest among equals. An
+    establishment is public, or has intensive care, if one of its rows says so.
+    """
+    flags = {"es_publico": membership_flag("origen_financiamiento", public_origins),
+             "terapia_intensiva": membership_flag("tipologia_nombre", icu_types)}
+    any_of = [F.bool_or(name).alias(name) for name in flags]
+    per_id = (registry.groupBy(*registry.columns).agg(F.count("*").alias("filas")).withColumns(flags)
+              .groupBy("establecimiento_id", "provincia_id")
+              .agg(F.sum("filas").alias("filas"), F.count("*").alias("distinct"), *any_of))
+    most = F.max(F.when(F.col("provincia_id").isNotNull(), F.struct("distinct", (-F.col("provincia_id")).alias("order"), "provincia_id")))
+    merged = (per_id.join(members, "establecimiento_id").groupBy("id", "provincia_id")
+              .agg(F.sum("filas").alias("filas"), F.sum("distinct").alias("distinct"), *any_of)
+              .groupBy("id").agg(F.sum("filas").alias("filas"), most["provincia_id"].cast("int").alias("provincia_id"), *any_of))
+    return (members.groupBy("id").agg(F.count("*").alias("ids")).join(merged, "id")
+            .select("id", "ids", "filas", "provincia_id", *flags).orderBy("id"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron import defaults
-from padron.functions.columns import membership_flag
+from padron.functions.columns import band_values, membership_flag
 
 ROW = ["anio", "provincia_id"]
 
@@ -125,3 +125,31 @@ def jurisdiction_health_profile(rates: DataFrame, census: DataFrame, registry: D
                     _or_zero("_icu").alias("establecimientos_uti"),
                     (_or_zero("_icu") * F.lit(float(per)) / F.col("habitantes")).alias("uti_por_100mil"), "tasa_ajustada")
             .orderBy("provincia_id"))
+
+
+def uncovered_between_censuses(population: DataFrame, census: DataFrame,
+                               years: Sequence[int] = defaults.CENSUS_YEARS,
+                               covered: Sequence[str] = defaults.COVERED_LABELS,
+                               edges: Sequence[int] = defaults.AGE_BAND_EDGES,
+                               bands: Sequence[str] = defaults.AGE_BAND_LABELS) -> DataFrame:
+    """Inhabitants without health coverage for every year from one census to the other.
+
+    ``anio, provincia_id, grupo_edad, habitantes, proporcion_sin_cobertura, sin_cobertura``. The
+    censuses give the share without coverage per jurisdiction and age band, years in between lie on the
+    straight line through both, and the yearly population turns shares into people. Both are null where
+    a census that the year needs counted nobody.
+    """
+    first, last = years
+    counted = lambda year, kind: F.sum(F.when((F.col("anio") == year) & kind, F.col("cantidad")).otherwise(0))
+    without = ~membership_flag("cobertura_medica", covered)
+    shares = (census.where(F.col("anio").isin(list(years)))
+              .groupBy(F.col("provincia").alias("provincia_id"), band_values("edad", edges, bands).alias("grupo_edad"))
+              .agg(*(F.try_divide(counted(year, without), counted(year, F.lit(True))).alias(name)
+                     for year, name in ((first, "_before"), (last, "_after")))))
+    passed = (F.col("anio") - first) / F.lit(float(last - first))
+    share = (F.when(F.col("anio") == first, F.col("_before")).when(F.col("anio") == last, F.col("_after"))
+             .otherwise(F.col("_before") + (F.col("_after") - F.col("_before")) * passed))
+    return (population.where(F.col("anio").between(first, last)).join(shares, ["provincia_id", "grupo_edad"], "left")
+            .select(*ROW, "grupo_edad", "habitantes", share.alias("proporcion_sin_cobertura"))
+            .withColumn("sin_cobertura", F.col("habitantes") * F.col("proporcion_sin_cobertura"))
+            .orderBy(*ROW, "grupo_edad"))

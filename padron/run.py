@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.plans import audits, census, deaths, duplicates, facilities, rates
+from padron.plans import audits, census, deaths, duplicates, facilities, mortality, rates
 from padron.sources.tables import read_raw
 
 
@@ -374,6 +374,12 @@ def age_adjusted_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                          _provinces(spark, data_dir))
 
 
+def ill_defined_deaths_redistributed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly deaths per jurisdiction and cause category with ill-defined deaths shared out."""
+    facts = deaths.build_deaths(_raw_deaths(spark, data_dir), _categories(spark, data_dir), recorded_as="codigo_registrado")
+    return mortality.redistribute_ill_defined(facts, "codigo_registrado")
+
+
 def find_job(name: str):
     """The report of this module or the job of ``padron.jobs`` with that name, or None. A job takes a
     session, one folder or more, and returns a DataFrame."""

@@ -4,6 +4,7 @@ made up for the tests."""
 import random
 
 from padron import schemas
+from padron.operators.links import linked_groups
 from padron.plans import duplicates
 
 
@@ -49,3 +50,31 @@ def test_names_alike_equals_all_pairs(spark):
     for most in (0, 1, 2, 3):
         found = {(r.name_a, r.name_b): r.changes for r in duplicates.names_alike(table, most).collect()}
         assert found == {(a, b): d for a in names for b in names if a <= b and (d := distance(a, b)) <= most}
+
+
+def test_linked_groups_equal_a_plain_search(spark):
+    rng = random.Random(7)
+    pairs = [(k, k + 1) for k in range(100, 140)] + [(500, k) for k in range(501, 530)] + [(9, 9)]
+    pairs += [(rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(90)]
+    first = {x: x for pair in pairs for x in pair}
+    for _ in first:
+        for a, b in pairs:
+            first[a] = first[b] = min(first[a], first[b])
+    table = spark.createDataFrame(pairs, "a long, b long")
+    linked = {x for a, b in pairs if a != b for x in (a, b)}
+    rows = linked_groups(table, "a", "b").collect()
+    assert len(rows) == len(linked) and dict(map(tuple, rows)) == {x: first[x] for x in linked}
+    assert linked_groups(table.limit(0), "a", "b").count() == 0
+
+
+def test_register_has_one_row_per_establishment(spark):
+    icu = "Alto riesgo con terapia intensiva"
+    entry = lambda i, name, place=6, origin=None, kind=None, address="Calle 1": (i, name, place, 7, "d", "l", address, origin, kind)
+    rows = [entry(5, "Hospital abcdef"), entry(3, "Hospital abcd", kind=icu), entry(9, "Hospital abcdefgh", origin="Municipal"),
+            entry(9, "Hospital abcdefgh", origin="Municipal"), entry(3, "x", 2), entry(3, "y", 2), entry(3, "z", 2), entry(3, "z", 2),
+            entry(7, "Hospital abcd", None), entry(8, None, 10, kind=icu), entry(8, None, 2), entry(11, "Hospital abcd", address="Calle 2")]
+    table = spark.createDataFrame(rows, schemas.HEALTH_FACILITIES)
+    members = duplicates.establishments(table)
+    assert dict(map(tuple, members.collect())) == {5: 3, 3: 3, 9: 3, 7: 7, 8: 8, 11: 11}
+    found = [tuple(r) for r in duplicates.consolidated_register(table, members).collect()]
+    assert found == [(3, 3, 8, 2, True, True), (7, 1, 1, None, False, False), (8, 1, 2, 2, False, True), (11, 1, 1, 6, False, False)]
