@@ -3,13 +3,15 @@
 Two smoothed variable-order Markov models are trained, one on URLs that the rules accept and one on
 those they reject. Each predicts a byte from the up to ``ORDER`` bytes before it and falls back
 smoothly to shorter contexts. A URL without a rule is judged by the difference of its
-log-likelihoods divided by its length, against a threshold calibrated on the URLs with a rule.
+log-likelihoods divided by its length, against a threshold. One in ``CALIBRATION_FOLDS`` URLs with a rule
+trains neither model: the threshold is calibrated on those, whose likelihoods are as moderate as those of
+the URLs it will judge. If they lack one of the kinds, the threshold is 0: the likelier model decides.
 
 Contexts are counted exactly, in tables that grow with the pages: a byte and those before it are
 packed into one number. The difference that a byte makes depends on that number only, so it is
 computed once for each and joined with the URLs. All tasks get a copy of the ``N_FREQUENT`` most
 frequent ones, which saves most of the join and gives the same values. Null and empty URLs have a
-difference of 0. If the rules accept or reject nothing, every other URL is allowed.
+difference of 0. If no accepted or no rejected URL is left to train on, every URL without a rule is allowed.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from padron.llm import text as T
 ORDER = 5
 N_FREQUENT = 1 << 17
 N_BINS = 400
+CALIBRATION_FOLDS = 5
 _BITS = 9  # of a byte, or 0 before the start of the URL
 _BIN_RANGE = 4.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -58,6 +61,11 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def held_out(url: Column) -> Column:
+    """True for the URLs that calibrate instead of training; equal URLs go together."""
+    return F.pmod(F.xxhash64(url), F.lit(CALIBRATION_FOLDS)) == 0
+
+
 def _packed(part: T.Slice) -> tuple[np.ndarray, np.ndarray]:
     """Row of each byte, and the byte with the ``ORDER`` bytes before it, the nearest in the lowest bits."""
     n = len(part.data)
@@ -140,15 +148,17 @@ def add_ratios(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def calibrate(rated: DataFrame) -> float:
-    """Threshold with the least mean error rate of both kinds, from a histogram of all URLs with a rule."""
+    """Threshold with the least mean error rate of both kinds, from a histogram of all URLs held out of training."""
     width = 2 * _BIN_RANGE / N_BINS
     place = F.least(F.greatest((F.col("ratio") + _BIN_RANGE) / width, F.lit(0.0)), F.lit(N_BINS - 1.0)).cast("int")
     counts = {"allow": np.zeros(N_BINS), "block": np.zeros(N_BINS)}
-    for row in rated.where("verdict is not null").groupBy("verdict", place.alias("bin")).agg(F.count("*").alias("n")).collect():
+    for row in rated.where("verdict is not null and held_out").groupBy("verdict", place.alias("bin")).agg(F.count("*").alias("n")).collect():
         counts[row.verdict][row.bin] = row.n
     good, bad = counts["allow"], counts["block"]
-    lost = np.r_[0, np.cumsum(good)] / max(good.sum(), 1)  # good ones below each edge
-    let_in = 1 - np.r_[0, np.cumsum(bad)] / max(bad.sum(), 1)
+    if not good.any() or not bad.any():
+        return 0.0
+    lost = np.r_[0, np.cumsum(good)] / good.sum()  # good ones below each edge
+    let_in = 1 - np.r_[0, np.cumsum(bad)] / bad.sum()
     error = lost + let_in
     best = np.flatnonzero(error <= error.min() + 1e-12)
     return float((best[0] + best[-1]) / 2 * width - _BIN_RANGE)
@@ -160,9 +170,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     rows = (pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
             .withColumns({"host": url_host(url), "path": url_path(url)})
             .withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
-            .select("page_id", "url", "host", "path", "fit.rule", "fit.verdict"))
-    contexts = count_contexts(rows)
+            .select("page_id", "url", "host", "path", "fit.rule", "fit.verdict", held_out(url).alias("held_out")))
+    contexts = count_contexts(rows.select("url", F.when(~F.col("held_out"), F.col("verdict")).alias("verdict")))
     if not all(contexts.agg(F.sum("allow"), F.sum("block")).first()):
-        return rows.drop("url").withColumns({"verdict": F.coalesce("verdict", F.lit("allow")), "ratio": F.lit(0.0)})
+        return rows.drop("url", "held_out").withColumns({"verdict": F.coalesce("verdict", F.lit("allow")), "ratio": F.lit(0.0)})
     rated = add_ratios(rows, differences(contexts))
-    return rated.withColumn("verdict", F.coalesce("verdict", F.when(F.col("ratio") >= calibrate(rated), "allow").otherwise("block")))
+    judged = F.when(F.col("ratio") >= calibrate(rated), "allow").otherwise("block")
+    return rated.drop("held_out").withColumn("verdict", F.coalesce("verdict", judged))

@@ -313,11 +313,14 @@ def test_url_ratios_equal_those_of_exact_counts(spark, monkeypatch, n_frequent):
     own = [urls.Rule("org", "/", "allow"), urls.Rule("net", "/", "block")]
     seen = {"allow": Counter(), "block": Counter()}
     steps = lambda url: [(k, (bytes(5) + url)[n + 5 - k : n + 5], url[n]) for n in range(len(url)) for k in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    aside = {r.page_id for r in pages.where(urls.held_out(pages.url)).collect()}
+    assert 200 < len(aside) < 400
     for k, url in rows[:1500]:
-        if k % 3 < 2:
+        if k % 3 < 2 and k not in aside:
             for order, context, byte in steps(url.encode()):
                 seen[("allow", "block")[k % 3]].update([(order, context), (order, context, byte)])
-    found = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), own).collect()}
+    found = {r.page_id: r for r in urls.judge_urls(pages, own).collect()}
     assert len(found) == len(rows) and found[-1].ratio == found[-2].ratio == 0
     for k, url in rows[:1500:7]:
         total = 0
@@ -329,6 +332,18 @@ def test_url_ratios_equal_those_of_exact_counts(spark, monkeypatch, n_frequent):
         assert found[k].ratio == pytest.approx(total / len(url.encode()), abs=1e-9)
 
 
+def test_url_threshold_has_the_fewest_errors_on_held_out_urls(spark):
+    rng = random.Random(3)
+    rows = [(v, rng.gauss(0.3 if v == "allow" else -0.5, 0.4), k % 5 == 0) for k in range(3000) for v in (rng.choice(["allow", "block", None]),)]
+    rows += [("block", 3.0, False)] * 5000  # in training, so without a say
+    found = urls.calibrate(spark.createDataFrame(rows, "verdict string, ratio double, held_out boolean"))
+    good, bad = ([x for v, x, held in rows if held and v == kind] for kind in ("allow", "block"))
+    error = lambda limit: sum(x < limit for x in good) / len(good) + sum(x >= limit for x in bad) / len(bad)
+    assert error(found) <= min(error(k / 50 - 4) for k in range(401)) + 1e-9
+    assert urls.calibrate(spark.createDataFrame([("allow", 0.9, True), ("block", -0.9, False)], "verdict string, ratio double, held_out boolean")) == 0
+    assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), []).count() == 0
+
+
 def test_long_and_empty_slices():
     texts = pa.array([None, "x" * 3_000_000, "a b", ""])
     assert sum(len(words(part).hashes) for part in slices(texts, 10)) == 3
