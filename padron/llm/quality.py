@@ -13,6 +13,7 @@ other. Without labels of both kinds every document scores 0.5 and is predicted g
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ _DIGIT[48:58] = True
 _OTHER[[ord(c) for c in "{}[]\\~^=+@_;:/"]] = True
 _OWN = 7
 N_FEATURES = 2 * _OWN + 1
+BLOCK_LINES = 1000
 
 
 class LineCrf(NamedTuple):
@@ -67,6 +69,39 @@ def line_features(part: T.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return split.rows, size, np.hstack([own, near, np.ones((n, 1))])
 
 
+def _messages(local: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, move: np.ndarray) -> np.ndarray:
+    """Label probabilities of every line given itself and the lines before it in its chain.
+
+    All chains advance together, one line a step. Long ones are cut into blocks that advance side by side
+    too: what a block makes of any start is worked out first, then where each block really starts.
+    """
+    size = max(BLOCK_LINES, math.isqrt(int(lengths.max(initial=0))))
+    n_blocks = -(-lengths // size)
+    chain = np.repeat(np.arange(len(firsts)), n_blocks)
+    number = np.arange(len(chain)) - np.repeat(np.cumsum(n_blocks) - n_blocks, n_blocks)
+    begins, sizes = firsts[chain] + number * size, np.minimum(lengths[chain] - number * size, size)
+    start = np.ones((len(chain), 2))
+    inner = np.flatnonzero(number + 1 < n_blocks[chain])  # full blocks that another one follows
+    if len(inner):
+        through = np.tile(np.eye(2), (len(inner), 1, 1))
+        for t in range(size):
+            through = (through * local[begins[inner] + t][:, None, :]) @ move
+            through /= through.sum((1, 2), keepdims=True)
+        for k in range(number.max()):
+            at = np.flatnonzero(number[inner] == k)
+            value = (start[inner[at]][:, None, :] @ through[at])[:, 0]
+            start[inner[at] + 1] = value / value.sum(1, keepdims=True)
+    order = np.argsort(-sizes, kind="stable")
+    begins, sizes, start = begins[order], sizes[order], start[order]
+    found = np.empty((len(local), 2))
+    for t in range(int(sizes.max(initial=0))):
+        at = begins[: np.searchsorted(-sizes, -t, "left")] + t
+        value = local[at] * start[: len(at)]
+        found[at] = value / value.sum(1, keepdims=True)
+        start = found[at] @ move
+    return found
+
+
 def chain_marginals(scores: np.ndarray, rows: np.ndarray, changes: np.ndarray,
                     pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
     """Probability of 'good' per line by forward-backward, all documents of a slice at once.
@@ -77,28 +112,17 @@ def chain_marginals(scores: np.ndarray, rows: np.ndarray, changes: np.ndarray,
     """
     n = len(scores)
     firsts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]]) if n else np.empty(0, int)
-    lengths = np.diff(np.r_[firsts, n])
-    order = np.argsort(-lengths, kind="stable")
-    firsts, lengths = firsts[order], lengths[order]
+    lengths = np.diff(np.r_[firsts, n]) if n else firsts
     move = np.exp(changes)
     good = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
     local = np.stack([1 - good, good], 1)
-    ahead, back = np.empty((n, 2)), np.ones((n, 2))
-    longest = int(lengths[0]) if n else 0
-    active = [int(np.searchsorted(-lengths, -t, "left")) for t in range(longest)]
-    for t in range(longest):
-        at = firsts[: active[t]] + t
-        value = local[at] if t == 0 else local[at] * (ahead[at - 1] @ move)
-        ahead[at] = value / value.sum(1, keepdims=True)
-    for t in range(longest - 1, 0, -1):
-        at = firsts[: active[t]] + t
-        value = (local[at] * back[at]) @ move.T
-        back[at - 1] = value / value.sum(1, keepdims=True)
-    both = ahead * back
+    ahead = _messages(local, firsts, lengths, move)
+    back = _messages(local[::-1], n - firsts - lengths, lengths, move.T)[::-1]
+    both = ahead * back / local  # each has the line itself
     joint = None
     if pairs:
         inner = np.flatnonzero(rows[1:] == rows[:-1])
-        each = ahead[inner][:, :, None] * move * (local[inner + 1] * back[inner + 1])[:, None, :]
+        each = ahead[inner][:, :, None] * move * back[inner + 1][:, None, :]
         joint = (each / each.sum((1, 2), keepdims=True)).sum(0)
     return both[:, 1] / both.sum(1), joint
 

@@ -344,6 +344,33 @@ def test_url_threshold_has_the_fewest_errors_on_held_out_urls(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), []).count() == 0
 
 
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_line_probabilities_equal_those_of_all_labellings(monkeypatch, block):
+    monkeypatch.setattr(quality, "BLOCK_LINES", block)
+    rng = np.random.default_rng(5)
+    rows = np.repeat(np.arange(5), [1, 9, 4, 1, 7])
+    scores, changes = rng.normal(0, 2, len(rows)), rng.normal(0, 1, (2, 2))
+    found, joint = quality.chain_marginals(scores, rows, changes, pairs=True)
+    pairs = np.zeros((2, 2))
+    for row in range(5):
+        own = scores[rows == row]
+        labels = np.array(list(product((0, 1), repeat=len(own))))
+        weight = np.exp(labels @ own + changes[labels[:, :-1], labels[:, 1:]].sum(1))
+        weight /= weight.sum()
+        assert found[rows == row] == pytest.approx(weight @ labels)
+        for k in range(len(own) - 1):
+            np.add.at(pairs, (labels[:, k], labels[:, k + 1]), weight)
+    assert joint == pytest.approx(pairs)
+    assert len(quality.chain_marginals(scores[:0], rows[:0], changes)[0]) == 0
+
+
+def test_quality_of_very_many_lines_and_of_an_empty_table(spark):
+    model = quality.LineCrf(np.full(quality.N_FEATURES, 0.1), np.eye(2), 8.0, -4.0)
+    rows = spark.createDataFrame([(1, "\n" * 300_000), (2, None)], "doc_id long, text string")
+    assert {r.doc_id for r in quality.score_documents(rows, model).collect() if 0 <= r.score <= 1} == {1, 2}
+    assert quality.score_documents(rows.limit(0), model).count() == 0
+
+
 def test_long_and_empty_slices():
     texts = pa.array([None, "x" * 3_000_000, "a b", ""])
     assert sum(len(words(part).hashes) for part in slices(texts, 10)) == 3
