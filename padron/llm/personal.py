@@ -117,18 +117,20 @@ def propose_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         *[value.cast("double").alias(name) for name, value in zip(_FEATURES, features)])
 
 
-def train(spans: DataFrame, max_train_spans: int = 20_000, missed: float = MISSED) -> SpanModel:
-    """Trees and thresholds from at most ``max_train_spans`` of the proposed spans, chosen by a hash."""
-    order = F.xxhash64("doc_id", "kind", "start")
-    sample = stored(spans.withColumn("order", order).orderBy("order", "end").limit(max_train_spans)
-                    .select((F.pmod("order", F.lit(2)) == 0).alias("learn"), "kind", F.col("known").cast("double").alias("label"), *_FEATURES),
-                    "spans").coalesce(1)
-    if sample.where("learn").select("label").distinct().count() < 2:
+def train(spans: DataFrame, missed: float = MISSED) -> SpanModel:
+    """Trees and thresholds from all proposed spans: one half, by a hash, trains the trees, and the known data of the
+    other half sets the thresholds. Spans with equal features are one row, weighted by their number."""
+    learn = F.pmod(F.xxhash64("doc_id", "kind", "start"), F.lit(2)) == 0
+    counted = stored(spans.groupBy(learn.alias("learn"), "kind", F.col("known").cast("double").alias("label"), *_FEATURES)
+                     .agg(F.count(F.lit(1)).cast("double").alias("weight")), "spans")
+    if counted.where("learn").select("label").distinct().count() < 2:
         return SpanModel(None, {})
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(sample)
-    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1, checkpointInterval=-1).fit(vectors.where("learn"))
-    known = _scored(sample.where("not learn and label = 1"), trees)
-    lowest = known.groupBy("kind").agg(F.percentile("score", F.lit(missed)).alias("score")).collect()
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(counted)
+    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1, checkpointInterval=-1,
+                          weightCol="weight").fit(vectors.where("learn"))
+    known = _scored(counted.where("not learn and label = 1"), trees)
+    lowest = (known.groupBy("kind").agg(F.percentile("score", F.lit(missed), F.col("weight").cast("long")).alias("score"))
+              .collect())
     return SpanModel(trees, {row.kind: row.score for row in lowest})
 
 

@@ -5,6 +5,8 @@ import random
 import re
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from padron.llm import personal
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -65,6 +67,15 @@ def test_trees_add_similar_spans_and_leave_other_numbers(spark):
     assert sorted((r.doc_id, r.kind, r.start, r.end, r.known) for r in found) == [(k, "card", 13, 29, k % 2 == 0) for k in range(300)]
 
 
+def test_every_proposal_counts_in_training(spark):
+    place = F.xxhash64("doc_id", "kind", "start")
+    rows = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("card").alias("kind"), F.lit(0).alias("start"), F.lit(1).alias("end"))
+    rare = rows.withColumn("kind", F.lit("ip")).where(place > 2**62)
+    spans = rows.union(rare).select("*", (F.col("doc_id") % 2 == 0).alias("known"),
+                                    *[(F.col("doc_id") % 2).cast("double").alias(name) for name in personal._FEATURES])
+    assert set(personal.train(spans).thresholds) == {"card", "ip"}
+
+
 def test_one_span_of_an_island_is_added(spark):
     rng = random.Random(6)
     rows = [(k, f"tel +1 (017) 555-{1000 + k} o 1 (017) 555-{2000 + k} y {card(rng, True)}") for k in range(200)]
