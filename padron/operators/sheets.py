@@ -48,6 +48,12 @@ def first_sheet(grid: DataFrame, sheet_index: int = 0) -> DataFrame:
     return grid.where(F.col("sheet_index") == F.lit(sheet_index))
 
 
+def spread_workbooks(grid: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """The grid with each workbook in one partition, and about ``rows_per_task`` rows in each: the memory that
+    sorting them takes does not grow with the number of workbooks. Counts the grid, so pass a stored one."""
+    return grid.repartition(grid.count() // rows_per_task + 1, "path")
+
+
 def section_markers(grid: DataFrame, marker: str = defaults.SECTION_MARKER,
                     sheet_index: int = 0) -> DataFrame:
     """One row per section marker: ``path, section_row, provincia, nombre, seq``.

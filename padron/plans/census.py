@@ -27,6 +27,7 @@ from padron.operators.sheets import (
     cell,
     section_markers,
     section_rows,
+    spread_workbooks,
 )
 from padron.operators.tables import pivot_periods
 
@@ -53,7 +54,8 @@ def census_block_rows(grid: DataFrame, **layout) -> DataFrame:
 def census_block_labels(grid: DataFrame, **layout) -> DataFrame:
     """Coverage label of each block of each sheet, from the first section:
     ``path, block, anio, cobertura_medica``."""
-    return block_labels(annotate_sheet_rows(grid, **layout))
+    narrow = grid.withColumn("cells", F.slice("cells", 1, 3))
+    return block_labels(annotate_sheet_rows(spread_workbooks(narrow), **layout))
 
 
 def flatten_census(grid: DataFrame, sexes: Sequence[str] = defaults.SEX_COLUMNS,
