@@ -221,8 +221,10 @@ def curated_tables_as_csv(spark: SparkSession, data_dir: str, out_dir: str | Non
                                            read_raw(spark, data_dir, "cause_categories"), recorded_as=_RECORDED_CODE)
     checks = []
     for name, order in CSV_ORDER.items():
-        rows = tables[name].orderBy(*[F.asc_nulls_last(c) for c in order]) if order else tables[name]
         schema = schemas.CURATED_TABLES[name]
+        # The other columns break ties, so that the rows of one frequent value spread over several tasks.
+        keys = dict.fromkeys([*order, *schema.fieldNames()]) if order else []
+        rows = tables[name].orderBy(*[F.asc_nulls_last(c) for c in keys]) if order else tables[name]
         write_csv(rows.select(*schema.fieldNames()), f"{out_dir}/{name}")
         checks.append(_values_per_column(name, read_csv(spark, f"{out_dir}/{name}", schema)))
     first, *others = checks
