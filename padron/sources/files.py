@@ -70,7 +70,7 @@ def open_file(path: str):
         filesystem, name = pafs.LocalFileSystem(), SCHEME.sub("", path)
     else:
         filesystem, name = pafs.FileSystem.from_uri(quote(path, safe=":/@"))
-    return filesystem.open_input_stream(name)
+    return filesystem.open_input_stream(name, compression=None)
 
 
 def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
