@@ -260,14 +260,17 @@ def fit(training: DataFrame) -> tuple[Model, DataFrame, DataFrame, DataFrame]:
     return model, frequent, words, T.stored(gains, "pair-gains")
 
 
-def _block_gains(asked: DataFrame, pairs: DataFrame, shared) -> DataFrame:
-    """``row, gain``: what the frequent pairs of each text gain.
+def _answered(made: DataFrame, pairs: DataFrame, shared) -> DataFrame:
+    """``made`` with blocks of gains in place of those of pairs; its rows of texts pass unchanged.
 
-    ``asked`` has blocks ``base, bucket, size, keys, rows, ns``: the pairs of some texts in one bucket. Each
-    meets its bucket's pairs once; the sums per text then go back to the block's texts.
+    Blocks ``base, bucket, size, keys, rows, ns`` are the pairs of some texts in one bucket. Each meets its
+    bucket's pairs once and leaves ``base, size, rows, gains``. Texts travel in buckets below 0, so that
+    the blocks of all texts are written once only, for this shuffle.
     """
     def look_up(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
+        if table["bucket"][0].as_py() < 0:
+            return table
+        rows = table.select(["base", "size", "keys", "rows", "ns"]).to_pylist()
         out = {"base": [], "size": [], "rows": [], "gains": []}
         for own in (r for r in rows if r["base"] is None):
             keys = unpack_keys(own["keys"], own["size"])
@@ -279,18 +282,21 @@ def _block_gains(asked: DataFrame, pairs: DataFrame, shared) -> DataFrame:
                     row, place = np.unique(unpack(r["rows"], r["size"], np.uint16), return_inverse=True)
                     for name, value in zip(out, (r["base"], len(row), pack(row), pack(np.bincount(place, gain)))):
                         out[name].append(value)
-        kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
-        return pa.table({name: pa.array(out[name], kind) for name, kind in zip(out, kinds)})
+        return pa.Table.from_batches([_rows(table.schema, **out)])
+
+    both = made.unionByName(pairs, allowMissingColumns=True)
+    return both.groupBy("bucket").applyInArrow(look_up, both.schema)
+
 
+def _sums_per_text(blocks: DataFrame) -> DataFrame:
+    """``row, gain``: the gains of each text, added up over its blocks."""
     def add_up(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         row = np.concatenate([unpack(r["rows"], r["size"], np.uint16) for r in rows])
         total = np.bincount(row, np.concatenate([unpack(r["gains"], r["size"], np.float64) for r in rows]))
         return pa.table({"row": rows[0]["base"] + np.arange(len(total)), "gain": total})
 
-    both = asked.unionByName(pairs, allowMissingColumns=True)
-    return (both.groupBy("bucket").applyInArrow(look_up, "base long, size int, rows binary, gains binary")
-            .groupBy("base").applyInArrow(add_up, "row long, gain double"))
+    return blocks.select("base", "size", "rows", "gains").groupBy("base").applyInArrow(add_up, "row long, gain double")
 
 
 def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -308,7 +314,8 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     longs = pa.list_(pa.int64())
     kinds = {"row": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "single": pa.float64(), "more": pa.float64(), "rare": longs,
-             "rare_pairs": longs, "base": pa.int64(), "bucket": pa.int32(), "size": pa.int32(), "keys": pa.binary(), "rows": pa.binary(), "ns": pa.binary()}
+             "rare_pairs": longs, "base": pa.int64(), "bucket": pa.int64(), "size": pa.int32(), "keys": pa.binary(), "rows": pa.binary(), "ns": pa.binary(),
+             "gains": pa.binary()}
 
     def run(batches):
         own, next_id = shared.value, TaskContext.get().partitionId() << 33
@@ -327,6 +334,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
                     rest = lambda values, missing: pa.ListArray.from_arrays(
                         pa.array(np.searchsorted(rows[missing], np.arange(n_rows + 1)).astype(np.int32)), pa.array(values[missing].view(np.int64)))
                     yield _rows(schema, doc_id=some.column(0).slice(part.first, n_rows), row=np.arange(next_id, next_id + n_rows),
+                                bucket=np.full(n_rows, -1 - next_id),
                                 n_tokens=np.bincount(rows, minlength=n_rows), n_known=np.bincount(rows, found, n_rows).astype(np.int64),
                                 single=np.bincount(rows, single, n_rows), more=np.bincount(rows, more, n_rows),
                                 rare=rest(hashes, ~found), rare_pairs=rest(others, ~common))
@@ -338,16 +346,16 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
                     next_id += n_rows
 
     columns = ("row long, n_tokens long, n_known long, single double, more double, rare array<long>, rare_pairs array<long>, "
-               "base long, bucket int, size int, keys binary, rows binary, ns binary")
-    made = T.stored(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-                    .mapInArrow(run, f"doc_id {id_type}, {columns}"), "token-scores")
+               "base long, bucket long, size int, keys binary, rows binary, ns binary, gains binary")
+    asked = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+             .mapInArrow(run, f"doc_id {id_type}, {columns}"))
+    made = T.stored(_answered(asked, pairs, shared), "token-scores")
     scored = made.where("row is not null")
     rare = (scored.select("row", F.explode("rare").alias("token")).join(known, "token", "left")
             .groupBy("row").agg(F.count("n").alias("rare_known"), F.sum("weight").alias("rare_weight"),
                                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_sum")))
-    asked = made.where("base is not null").select("base", "bucket", "size", "keys", "rows", "ns")
     gained = (scored.select("row", F.explode("rare_pairs").alias("pair")).join(gains, "pair").select("row", "gain")
-              .union(_block_gains(asked, pairs, shared)).groupBy("row").agg(F.sum("gain").alias("gain")))
+              .union(_sums_per_text(made.where("base is not null"))).groupBy("row").agg(F.sum("gain").alias("gain")))
     or_0 = lambda name: F.coalesce(name, F.lit(0.0))
     base = F.col("single") + or_0("rare_sum") - F.col("n_tokens") * float(np.log10(model.everything))
     return (scored.join(rare, "row", "left").join(gained, "row", "left").select(

@@ -292,6 +292,23 @@ def test_language_model(spark, docs, monkeypatch, n_frequent, bucket_pairs):
     assert {r.score for r in katz.score_documents(docs, empty(docs)).collect()} == {0.0}
 
 
+def test_language_model_stores_no_pairs_of_the_scored_texts(docs, monkeypatch):
+    tables, stored = {}, katz.T.stored
+    monkeypatch.setattr(katz.T, "stored", lambda frame, name: tables.setdefault(name, stored(frame, name)))
+    assert katz.score_documents(docs, docs).count() == docs.count()
+    assert tables["token-scores"].where("keys is not null").count() == 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, docs):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {x for x in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in x}
+    counts = docs.groupBy("text").count()
+    counts.write.format("noop").mode("overwrite").save()
+    others = files()
+    katz.T.stored(counts, "counts")
+    assert others and files() <= others
+
+
 def test_url_rules_and_ratio(spark):
     rows = [(0, None), (1, "no scheme"), (2, "http://A.Example.org/es/1?x"), (3, "http://b.org/x#/es/"), (4, "http://org?/"),
             (5, "x://y.net/a://b/c"), (6, "http://xorg/a"), (7, "")]
