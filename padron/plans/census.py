@@ -70,16 +70,16 @@ def flatten_census(grid: DataFrame, sexes: Sequence[str] = defaults.SEX_COLUMNS,
     rows = (annotate_sheet_rows(grid, **layout)
             .where(F.col("keep"))
             .select("path", "row_idx", "anio", "provincia",
-                    cell(2).alias("_edad"),
+                    parse_int(cell(2), "age").alias("edad"),
                     F.col("label").alias("cobertura_medica"),
                     cell(3).alias(men), cell(4).alias(women)))
-    long = rows.unpivot(["path", "row_idx", "anio", "provincia", "_edad", "cobertura_medica"],
+    long = rows.unpivot(["path", "row_idx", "anio", "provincia", "edad", "cobertura_medica"],
                         [men, women], "sexo", "_cantidad")
     return long.select(
         "path", "row_idx", "sexo",
         F.col("anio").cast("int").alias("anio"),
         F.col("provincia").cast("int").alias("provincia"),
-        parse_int("_edad", "age").alias("edad"),
+        "edad",
         "cobertura_medica",
         parse_count("_cantidad", zero_token).alias("cantidad"),
     )

@@ -25,6 +25,8 @@ _TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
 }
+# Packing by gzip at its usual level takes as long as all the rest of writing.
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 def _reader(spark: SparkSession, schema: StructType, multiline: bool) -> DataFrameReader:
@@ -61,7 +63,7 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     Row order within the files follows the order of ``df``: a sorted DataFrame is written as
     range-partitioned files whose concatenation in name order is sorted.
     """
-    writer = df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("quoteAll", "false")
+    writer = df.write.mode("overwrite").options(**_TEXT_OPTIONS, **_FAST_GZIP).option("quoteAll", "false")
     writer = writer.option("maxRecordsPerFile", rows_per_file).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

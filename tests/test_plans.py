@@ -2,6 +2,7 @@
 evaluation, and filters and column choices reaching the Parquet scans."""
 
 import os
+import re
 
 import pytest
 
@@ -74,3 +75,8 @@ def test_flattening_shuffles_once_by_workbook(spark, small_dir, capsys):
     assert len(exchanges) == 1
     assert exchanges[0].startswith("Arguments: hashpartitioning(path#")
     assert ", anio#" in exchanges[0]
+
+
+def test_ages_are_read_once_per_sheet_row(spark, small_dir, capsys):
+    plan = _plan(run.flatten_census(spark, small_dir), capsys)
+    assert plan.index("malformed age") < re.search(r"^\(\d+\) Expand", plan, re.MULTILINE).start()

@@ -3,6 +3,7 @@
 The cell values and texts here are made up for the tests.
 """
 
+import gzip
 import io
 import os
 import zipfile
@@ -187,6 +188,14 @@ def test_written_csv_files_are_bounded_and_packed_ones_are_read(spark, tmp_path)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_files_are_packed_at_the_fast_level(spark, tmp_path):
+    df = spark.range(50_000).select(F.concat(F.lit("I"), F.col("id") * 7919 % 10_007).alias("codigo_def"), F.lit("Circulatorio").alias("categorias"))
+    write_csv(df.coalesce(1), str(tmp_path / "categorias"), compression="gzip")
+    packed = next((tmp_path / "categorias").glob("*.gz")).read_bytes()
+    fast, usual = (len(gzip.compress(gzip.decompress(packed), level)) for level in (1, 6))
+    assert abs(len(packed) - fast) < abs(len(packed) - usual)
+
+
 def test_columns_of_a_sheet_render_like_its_rows():
     columns = [["a&b", None, "a&b", "_x0041_"], [1, 2, None, 2], [True, None, False, True], [0.5, float("nan"), None, 1e22]]
     rows = [(k + 3, [column[k] for column in columns]) for k in range(4)]
